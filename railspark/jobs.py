@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.model import TABLES
-from railspark.plans import integrity, reports
+from railspark.plans import integrity, reports, staff
 from railspark.session import new_output_dir
-from railspark.sources.tables import load_change_input, load_table, load_tables, row_counts, write_snapshot
+from railspark.sources.tables import conform, load_change_input, load_table, load_tables, row_counts, write_snapshot
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -169,3 +169,72 @@ def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
         )
         parts.append(k.crossJoin(q).select(F.lit(name).alias("table_name"), "kept_rows", "quarantined_rows"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Staff counters and the staff change feed ------------------------------------
+
+
+def staff_count_deltas(spark: SparkSession, base: str) -> DataFrame:
+    return staff.staff_count_deltas(load_change_input(spark, base, "staff_changes"))
+
+
+def maintain_staff_count(spark: SparkSession, base: str) -> DataFrame:
+    """Add the feed's net deltas to the stored counters and write stations."""
+    (stations,) = _t(spark, base, "stations")
+    deltas = staff.staff_count_deltas(load_change_input(spark, base, "staff_changes"))
+    counts = staff.apply_deltas(stations, deltas)
+    return _write_stations_counter(spark, stations, counts, "maintained_stations")
+
+
+def _write_stations_counter(spark: SparkSession, stations: DataFrame, counts: DataFrame, job: str) -> DataFrame:
+    path = f"{new_output_dir(spark, job)}/stations.parquet"
+    updated = stations.drop("staff_count").join(
+        counts.select("station_id", F.col("staff_count").cast("int").alias("staff_count")), "station_id"
+    )
+    conform(updated, "stations").write.parquet(path)
+    return spark.read.parquet(path).select("station_id", "staff_count")
+
+
+def recount_staff_count(spark: SparkSession, base: str) -> DataFrame:
+    """Recompute counters from staff and write stations with them."""
+    stations, staff_t = _t(spark, base, "stations", "staff")
+    counts = staff.recount_staff_count(stations, staff_t)
+    out = _write_stations_counter(spark, stations, counts, "recounted_stations")
+    return out.select("station_id", F.col("staff_count").cast("bigint"))
+
+
+def staff_count_drift(spark: SparkSession, base: str) -> DataFrame:
+    stations, staff_t = _t(spark, base, "stations", "staff")
+    return staff.staff_count_drift(stations, staff_t)
+
+
+def merge_staff_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the feed into staff by inn and write the merged table."""
+    (staff_t,) = _t(spark, base, "staff")
+    merged = staff.merge_staff_changes(staff_t, load_change_input(spark, base, "staff_changes"))
+    path = f"{new_output_dir(spark, 'merged_staff')}/staff.parquet"
+    conform(merged, "staff").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_staff_batches_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the feed per arrival day, all or nothing; write staff after accepted days."""
+    staff_t, stations, positions, crews = _t(spark, base, "staff", "stations", "positions", "crews")
+    changes = load_change_input(spark, base, "staff_changes")
+    out = new_output_dir(spark, "staff_batches")
+    days, merged = staff.daily_batches(staff_t, changes, stations, positions, crews)
+    days.write.parquet(f"{out}/batches.parquet")
+    conform(merged, "staff").write.parquet(f"{out}/staff.parquet")
+    return spark.read.parquet(f"{out}/batches.parquet")
+
+
+def validate_staff_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Problems of the feed; flagged change rows are written to a quarantine."""
+    changes = load_change_input(spark, base, "staff_changes")
+    out = new_output_dir(spark, "staff_change_checks")
+    problems = staff.validate_staff_changes(changes)
+    problems.write.parquet(f"{out}/problems.parquet")
+    found = spark.read.parquet(f"{out}/problems.parquet")
+    flagged = found.groupBy("change_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
+    changes.join(flagged, "change_id").write.parquet(f"{out}/quarantine.parquet")
+    return found
