@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.model import TABLES
-from railspark.plans import integrity, reports, staff
+from railspark.plans import deletes, integrity, marks, reports, route_changes, staff, stations_changes
 from railspark.session import new_output_dir
 from railspark.sources.tables import conform, load_change_input, load_table, load_tables, row_counts, write_snapshot
 
@@ -238,3 +238,142 @@ def validate_staff_changes(spark: SparkSession, base: str) -> DataFrame:
     flagged = found.groupBy("change_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
     changes.join(flagged, "change_id").write.parquet(f"{out}/quarantine.parquet")
     return found
+
+
+# Station requests ----------------------------------------------------------------
+
+
+def insert_stations_with_defaults(spark: SparkSession, base: str) -> DataFrame:
+    (stations,) = _t(spark, base, "stations")
+    return stations_changes.insert_with_defaults(stations, load_change_input(spark, base, "station_requests"))
+
+
+def insert_stations_skip_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    (stations,) = _t(spark, base, "stations")
+    return stations_changes.insert_skip_conflicts(stations, load_change_input(spark, base, "station_requests"))
+
+
+def _register(spark: SparkSession, base: str):
+    stations, trains, train_types = _t(spark, base, "stations", "trains", "train_types")
+    requests = load_change_input(spark, base, "station_requests")
+    outcomes, new_st, new_tr = stations_changes.register_with_trains(stations, trains, train_types, requests)
+    out = new_output_dir(spark, "registered")
+    outcomes.write.parquet(f"{out}/outcomes.parquet")
+    conform(stations.unionByName(new_st), "stations").write.parquet(f"{out}/stations.parquet")
+    conform(trains.unionByName(new_tr), "trains").write.parquet(f"{out}/trains.parquet")
+    return out
+
+
+def register_stations_with_trains(spark: SparkSession, base: str) -> DataFrame:
+    """Register stations with their trains; write the extended tables."""
+    return spark.read.parquet(f"{_register(spark, base)}/outcomes.parquet")
+
+
+def trains_per_station_after_registration(spark: SparkSession, base: str) -> DataFrame:
+    out = _register(spark, base)
+    return reports.trains_per_station(load_table(spark, out, "stations"), load_table(spark, out, "trains"))
+
+
+# Route edits -----------------------------------------------------------------------
+
+
+def _route_lookups(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {n: load_table(spark, base, n) for n in ("stations", "trains", "crews")}
+
+
+def coerce_route_edit_text(spark: SparkSession, base: str) -> DataFrame:
+    return route_changes.coerce_edits(load_change_input(spark, base, "route_edits"))
+
+
+def insert_routes_with_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted inserts with new ids; routes with them appended and the mark are written."""
+    (routes,) = _t(spark, base, "routes")
+    edits = load_change_input(spark, base, "route_edits")
+    out = new_output_dir(spark, "inserted_routes")
+    new = route_changes.insert_routes(edits, routes, _route_lookups(spark, base))
+    new.write.parquet(f"{out}/inserted.parquet")
+    inserted = spark.read.parquet(f"{out}/inserted.parquet")
+    conform(routes.unionByName(inserted.drop("edit_id")), "routes").write.parquet(f"{out}/routes.parquet")
+    marks.next_ids({"routes": load_table(spark, out, "routes")}).write.parquet(f"{out}/marks.parquet")
+    return inserted
+
+
+def update_routes_by_key(spark: SparkSession, base: str) -> DataFrame:
+    (routes,) = _t(spark, base, "routes")
+    patched = route_changes.patch_routes(load_change_input(spark, base, "route_edits"), routes)
+    path = f"{new_output_dir(spark, 'patched_routes')}/routes.parquet"
+    conform(patched, "routes").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def delete_routes_cascade(spark: SparkSession, base: str) -> DataFrame:
+    routes, route_data = _t(spark, base, "routes", "route_data")
+    edits = load_change_input(spark, base, "route_edits")
+    report, rest, stops = route_changes.delete_routes(edits, routes, route_data)
+    out = new_output_dir(spark, "deleted_routes")
+    report.write.parquet(f"{out}/report.parquet")
+    rest.write.parquet(f"{out}/routes.parquet")
+    stops.write.parquet(f"{out}/route_data.parquet")
+    return spark.read.parquet(f"{out}/report.parquet")
+
+
+def _apply_route_edits(spark: SparkSession, base: str) -> str:
+    routes, route_data = _t(spark, base, "routes", "route_data")
+    edits = load_change_input(spark, base, "route_edits")
+    outcomes, new_routes, new_stops, mark = route_changes.apply_edits(
+        edits, routes, route_data, _route_lookups(spark, base)
+    )
+    out = new_output_dir(spark, "route_edits")
+    outcomes.write.parquet(f"{out}/outcomes.parquet")
+    conform(new_routes, "routes").write.parquet(f"{out}/routes.parquet")
+    conform(new_stops, "route_data").write.parquet(f"{out}/route_data.parquet")
+    spark.createDataFrame([("routes", mark + 1)], "table_name string, next_id bigint").write.parquet(
+        f"{out}/marks.parquet"
+    )
+    return out
+
+
+def apply_route_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the route form's edits in entry order; write routes and stops."""
+    return spark.read.parquet(f"{_apply_route_edits(spark, base)}/outcomes.parquet")
+
+
+def departures_after_edits(spark: SparkSession, base: str) -> DataFrame:
+    out = _apply_route_edits(spark, base)
+    (stations,) = _t(spark, base, "stations")
+    return reports.routes_per_departure(stations, load_table(spark, out, "routes"))
+
+
+# Deletes, marks and truncation -------------------------------------------------------
+
+
+def lookup_requested_rows(spark: SparkSession, base: str) -> DataFrame:
+    parsed = deletes.parse_requests(load_change_input(spark, base, "delete_requests"))
+    return deletes.matched_rows(parsed, load_tables(spark, base))
+
+
+def apply_delete_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Judge and apply delete requests; write the tables without deleted rows."""
+    tables = load_tables(spark, base)
+    out = new_output_dir(spark, "delete_requests")
+    judged = deletes.judge_requests(load_change_input(spark, base, "delete_requests"), tables)
+    judged.write.parquet(f"{out}/judged.parquet")
+    judged = spark.read.parquet(f"{out}/judged.parquet")
+    write_snapshot(deletes.apply_deletes(judged, tables), f"{out}/tables")
+    return judged.select("request_id", "outcome", "rows_removed")
+
+
+def resync_key_marks(spark: SparkSession, base: str) -> DataFrame:
+    """Next id of each generated key, stored beside the snapshot."""
+    path = f"{new_output_dir(spark, 'marks')}/marks.parquet"
+    marks.next_ids(load_tables(spark, base, marks.generated_key_tables())).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def truncate_cascade(spark: SparkSession, base: str, names: tuple[str, ...] = ("crews",)) -> DataFrame:
+    """Empty the named tables and all that reference them; write the tables."""
+    after, report = marks.truncate(load_tables(spark, base), set(names))
+    out = new_output_dir(spark, "truncated")
+    write_snapshot(after, out)
+    report.write.parquet(f"{out}/_report.parquet")
+    return spark.read.parquet(f"{out}/_report.parquet")
