@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from railspark.model import TABLES
 from railspark.plans import deletes, integrity, marks, reports, route_changes, staff, stations_changes
 from railspark.session import new_output_dir
-from railspark.sources.tables import conform, load_change_input, load_table, load_tables, row_counts, write_snapshot
+from railspark.streaming import feeds
+from railspark.sources.tables import (
+    conform,
+    load_change_input,
+    load_table,
+    load_tables,
+    row_counts,
+    table_path,
+    write_snapshot,
+)
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -377,3 +386,33 @@ def truncate_cascade(spark: SparkSession, base: str, names: tuple[str, ...] = ("
     write_snapshot(after, out)
     report.write.parquet(f"{out}/_report.parquet")
     return spark.read.parquet(f"{out}/_report.parquet")
+
+
+# Streams -----------------------------------------------------------------------------
+
+
+def staff_count_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Counters kept current over the staff feed read as a stream."""
+    (stations,) = _t(spark, base, "stations")
+    root = new_output_dir(spark, "staff_count_stream")
+    feeds.staff_count_stream(spark, stations, table_path(base, "staff_changes"), root, max_files)
+    return feeds.latest_counts(spark, stations, root)
+
+
+def merge_staff_changes_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Staff upserted from the feed read as a stream."""
+    (staff_t,) = _t(spark, base, "staff")
+    root = new_output_dir(spark, "staff_merge_stream")
+    feeds.merge_staff_stream(spark, staff_t, table_path(base, "staff_changes"), root, max_files)
+    return feeds.latest_staff(spark, staff_t, root)
+
+
+def apply_route_edits_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Route edits applied as they arrive; outcomes of every committed batch."""
+    routes, route_data = _t(spark, base, "routes", "route_data")
+    root = new_output_dir(spark, "route_edits_stream")
+    feeds.route_edits_stream(
+        spark, routes, route_data, _route_lookups(spark, base), table_path(base, "route_edits"), root, max_files
+    )
+    outcomes, _ = feeds.route_stream_results(spark, root)
+    return outcomes
