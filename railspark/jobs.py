@@ -9,11 +9,13 @@ directory, so a job never overwrites what it reads.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.model import TABLES
-from railspark.plans import deletes, integrity, marks, reports, route_changes, staff, stations_changes
+from railspark.plans import deletes, generate, integrity, marks, reports, route_changes, staff, stations_changes
 from railspark.session import new_output_dir
 from railspark.streaming import feeds
 from railspark.sources.tables import (
@@ -23,6 +25,7 @@ from railspark.sources.tables import (
     load_tables,
     row_counts,
     table_path,
+    write_clustered,
     write_snapshot,
 )
 
@@ -416,3 +419,68 @@ def apply_route_edits_stream(spark: SparkSession, base: str, max_files: int | No
     )
     outcomes, _ = feeds.route_stream_results(spark, root)
     return outcomes
+
+
+# Layout and synthetic data -------------------------------------------------------------
+
+
+def write_clustered_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Copies of trains and staff laid out by station and routes by departure time."""
+    trains, staff_t, routes = _t(spark, base, "trains", "staff", "routes")
+    out = new_output_dir(spark, "clustered")
+    write_clustered(trains, "station_id", table_path(out, "trains"))
+    write_clustered(staff_t, "station_id", table_path(out, "staff"))
+    write_clustered(routes, "departure_time", table_path(out, "routes"))
+    return load_table(spark, out, "routes")
+
+
+# Generated timetables start from this hour unless a base time is given.
+DEFAULT_BASE_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def _count(spark: SparkSession, base: str, name: str) -> int:
+    return load_table(spark, base, name).count()
+
+
+def generate_stations(spark: SparkSession, base: str) -> DataFrame:
+    """As many generated stations as ``base`` stores, cycling the city list."""
+    return generate.generate_stations(spark, generate.CITIES, _count(spark, base, "stations"))
+
+
+def generate_crews(spark: SparkSession, base: str) -> DataFrame:
+    return generate.generate_crews(spark, _count(spark, base, "crews"))
+
+
+def generate_trains(spark: SparkSession, base: str) -> DataFrame:
+    c = {n: _count(spark, base, n) for n in ("trains", "stations", "train_types")}
+    return generate.generate_trains(spark, c["trains"], c["stations"], c["train_types"])
+
+
+def generate_staff(spark: SparkSession, base: str) -> DataFrame:
+    c = {n: _count(spark, base, n) for n in ("staff", "stations", "positions", "crews")}
+    return generate.generate_staff(spark, c["staff"], c["stations"], c["positions"], c["crews"])
+
+
+def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+    c = {n: _count(spark, base, n) for n in ("routes", "stations", "trains", "crews")}
+    return generate.generate_routes(spark, base_time, c["routes"], c["stations"], c["trains"], c["crews"])
+
+
+def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+    c = {n: _count(spark, base, n) for n in ("routes", "stations")}
+    return generate.generate_stops(spark, base_time, c["routes"], c["stations"])
+
+
+def seed_database(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+    """Recreate the eight tables with only the seed network; report row counts.
+
+    The stored tables' schemas are checked, their rows are never read. The
+    new tables and the station key mark are written to a fresh folder.
+    """
+    for name in TABLES:
+        load_table(spark, base, name)
+    out = new_output_dir(spark, "seed")
+    write_snapshot(generate.seed_tables(spark, base_time), out)
+    seeded = load_tables(spark, out)
+    marks.next_ids({"stations": seeded["stations"]}).write.parquet(f"{out}/_marks.parquet")
+    return row_counts(spark, seeded)
