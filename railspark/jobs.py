@@ -484,3 +484,10 @@ def seed_database(spark: SparkSession, base: str, base_time: dt.datetime = DEFAU
     seeded = load_tables(spark, out)
     marks.next_ids({"stations": seeded["stations"]}).write.parquet(f"{out}/_marks.parquet")
     return row_counts(spark, seeded)
+
+
+def staff_by_position_after_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Report 2 on the staff table left by merging the change feed."""
+    stations, positions = _t(spark, base, "stations", "positions")
+    merged = merge_staff_changes(spark, base)
+    return reports.staff_by_position(stations, merged, positions)

@@ -345,3 +345,88 @@ def apply_edits(
     new_stops = route_data.join(deleted, "route_id", "left_anti")
     new_mark = inserted.agg(F.max("route_id")).first()[0]
     return outcomes, new_routes, new_stops, max(mark, int(new_mark) if new_mark is not None else mark)
+
+
+# Oracle SQL over views named after the tables.
+COERCED_ROUTE_EDITS_SQL = r"""
+WITH p AS (
+  SELECT edit_id, action,
+    CASE WHEN regexp_full_match(trim(route_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(route_id) AS BIGINT) END AS route_id,
+    CASE WHEN regexp_full_match(trim(owner_station_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(owner_station_id) AS BIGINT) END AS owner_station_id,
+    CASE WHEN regexp_full_match(trim(train_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(train_id) AS BIGINT) END AS train_id,
+    CASE WHEN regexp_full_match(trim(departure_station_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(departure_station_id) AS BIGINT) END AS departure_station_id,
+    CASE WHEN regexp_full_match(trim(arrival_station_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(arrival_station_id) AS BIGINT) END AS arrival_station_id,
+    CASE WHEN regexp_full_match(trim(departure_time), '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?')
+         THEN TRY_CAST(replace(trim(departure_time), 'T', ' ') AS TIMESTAMP) END AS departure_time,
+    CASE WHEN regexp_full_match(trim(arrival_time), '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?')
+         THEN TRY_CAST(replace(trim(arrival_time), 'T', ' ') AS TIMESTAMP) END AS arrival_time,
+    CASE WHEN regexp_full_match(trim(crew_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(crew_id) AS BIGINT) END AS crew_id,
+    route_id AS t_route_id, owner_station_id AS t_owner, train_id AS t_train, departure_station_id AS t_dep,
+    arrival_station_id AS t_arr, departure_time AS t_dt, arrival_time AS t_at, crew_id AS t_crew
+  FROM route_edits
+)
+SELECT edit_id, action, route_id, owner_station_id, train_id, departure_station_id, arrival_station_id,
+  departure_time, arrival_time, crew_id,
+  list_filter([
+    CASE WHEN t_route_id <> '' AND route_id IS NULL THEN 'route_id' END,
+    CASE WHEN t_owner <> '' AND owner_station_id IS NULL THEN 'owner_station_id' END,
+    CASE WHEN t_train <> '' AND train_id IS NULL THEN 'train_id' END,
+    CASE WHEN t_dep <> '' AND departure_station_id IS NULL THEN 'departure_station_id' END,
+    CASE WHEN t_arr <> '' AND arrival_station_id IS NULL THEN 'arrival_station_id' END,
+    CASE WHEN t_dt <> '' AND departure_time IS NULL THEN 'departure_time' END,
+    CASE WHEN t_at <> '' AND arrival_time IS NULL THEN 'arrival_time' END,
+    CASE WHEN t_crew <> '' AND crew_id IS NULL THEN 'crew_id' END
+  ], lambda x: x IS NOT NULL) AS bad_fields
+FROM p
+"""
+
+INSERTED_ROUTES_SQL = f"""
+WITH c AS ({COERCED_ROUTE_EDITS_SQL}),
+ok AS (
+  SELECT c.* FROM c JOIN route_edits e USING (edit_id)
+  WHERE c.action = 'insert' AND e.route_id = '' AND len(c.bad_fields) = 0
+    AND c.owner_station_id IN (SELECT station_id FROM stations)
+    AND c.departure_station_id IN (SELECT station_id FROM stations)
+    AND c.arrival_station_id IN (SELECT station_id FROM stations)
+    AND c.train_id IN (SELECT train_id FROM trains)
+    AND (c.crew_id IS NULL OR c.crew_id IN (SELECT crew_id FROM crews))
+    AND c.arrival_time > c.departure_time
+)
+SELECT edit_id, (SELECT COALESCE(MAX(route_id), 0) FROM routes) + row_number() OVER (ORDER BY edit_id) AS route_id,
+  owner_station_id, train_id, departure_station_id, arrival_station_id, departure_time, arrival_time, crew_id
+FROM ok
+"""
+
+PATCHED_ROUTES_SQL = f"""
+WITH c AS ({COERCED_ROUTE_EDITS_SQL}),
+u AS (SELECT * FROM c WHERE action = 'update' AND len(bad_fields) = 0 AND route_id IS NOT NULL),
+p AS (
+  SELECT route_id,
+    arg_max(owner_station_id, edit_id) FILTER (WHERE owner_station_id IS NOT NULL) AS owner_station_id,
+    arg_max(train_id, edit_id) FILTER (WHERE train_id IS NOT NULL) AS train_id,
+    arg_max(departure_station_id, edit_id) FILTER (WHERE departure_station_id IS NOT NULL) AS departure_station_id,
+    arg_max(arrival_station_id, edit_id) FILTER (WHERE arrival_station_id IS NOT NULL) AS arrival_station_id,
+    arg_max(departure_time, edit_id) FILTER (WHERE departure_time IS NOT NULL) AS departure_time,
+    arg_max(arrival_time, edit_id) FILTER (WHERE arrival_time IS NOT NULL) AS arrival_time,
+    arg_max(crew_id, edit_id) FILTER (WHERE crew_id IS NOT NULL) AS crew_id
+  FROM u GROUP BY route_id
+)
+SELECT r.route_id,
+  COALESCE(p.owner_station_id, r.owner_station_id) AS owner_station_id,
+  COALESCE(p.train_id, r.train_id) AS train_id,
+  COALESCE(p.departure_station_id, r.departure_station_id) AS departure_station_id,
+  COALESCE(p.arrival_station_id, r.arrival_station_id) AS arrival_station_id,
+  COALESCE(p.departure_time, r.departure_time) AS departure_time,
+  COALESCE(p.arrival_time, r.arrival_time) AS arrival_time,
+  COALESCE(p.crew_id, r.crew_id) AS crew_id
+FROM routes r LEFT JOIN p ON r.route_id = p.route_id
+"""
+
+DELETED_ROUTES_SQL = f"""
+WITH c AS ({COERCED_ROUTE_EDITS_SQL}),
+ids AS (SELECT DISTINCT route_id FROM c WHERE action = 'delete' AND route_id IS NOT NULL),
+rr AS (SELECT route_id, COUNT(*) AS n FROM routes WHERE route_id IN (SELECT route_id FROM ids) GROUP BY route_id),
+sr AS (SELECT route_id, COUNT(*) AS n FROM route_data WHERE route_id IN (SELECT route_id FROM rr) GROUP BY route_id)
+SELECT rr.route_id, CAST(rr.n AS BIGINT) AS route_rows, CAST(COALESCE(sr.n, 0) AS BIGINT) AS stop_rows
+FROM rr LEFT JOIN sr ON rr.route_id = sr.route_id
+"""

@@ -217,3 +217,87 @@ def validate_staff_changes(changes: DataFrame) -> DataFrame:
         .select("change_id", F.lit("conflicting_copies").alias("problem"))
     )
     return per_row.unionByName(conflicting).distinct()
+
+
+# Oracle SQL over views named after the tables. Copies of a change are reduced
+# to one row per change_id first; they agree on everything but arrival time.
+_DISTINCT_CHANGES_SQL = """
+WITH c AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS rn FROM staff_changes
+  ) WHERE rn = 1
+)"""
+
+STAFF_COUNT_DELTAS_SQL = _DISTINCT_CHANGES_SQL + """, d AS (
+  SELECT "after".station_id AS station_id, 1 AS delta FROM c
+  WHERE op = 'INSERT' AND "after".station_id IS NOT NULL
+  UNION ALL SELECT "before".station_id, -1 FROM c WHERE op = 'DELETE' AND "before".station_id IS NOT NULL
+  UNION ALL SELECT "before".station_id, -1 FROM c
+  WHERE op = 'UPDATE' AND "before".station_id IS NOT NULL AND "after".station_id IS NOT NULL
+    AND "before".station_id <> "after".station_id
+  UNION ALL SELECT "after".station_id, 1 FROM c
+  WHERE op = 'UPDATE' AND "before".station_id IS NOT NULL AND "after".station_id IS NOT NULL
+    AND "before".station_id <> "after".station_id
+)
+SELECT station_id, CAST(SUM(delta) AS BIGINT) AS delta FROM d GROUP BY station_id
+"""
+
+MAINTAINED_STAFF_COUNT_SQL = f"""
+WITH deltas AS ({STAFF_COUNT_DELTAS_SQL})
+SELECT s.station_id, CAST(s.staff_count + COALESCE(d.delta, 0) AS INTEGER) AS staff_count
+FROM stations s LEFT JOIN deltas d ON s.station_id = d.station_id
+"""
+
+RECOUNTED_STAFF_COUNT_SQL = """
+SELECT s.station_id, CAST(COUNT(DISTINCT st.inn) AS BIGINT) AS staff_count
+FROM stations s LEFT JOIN staff st ON st.station_id = s.station_id
+GROUP BY s.station_id
+"""
+
+STAFF_COUNT_DRIFT_SQL = f"""
+WITH r AS ({RECOUNTED_STAFF_COUNT_SQL})
+SELECT s.station_id, s.staff_count AS stored, r.staff_count AS actual
+FROM stations s JOIN r ON s.station_id = r.station_id
+WHERE s.staff_count IS NULL OR s.staff_count <> r.staff_count
+"""
+
+MERGED_STAFF_SQL = _DISTINCT_CHANGES_SQL + """, ev AS (
+  SELECT "after".inn AS inn, change_id AS ord, FALSE AS gone, "after".station_id AS station_id,
+         "after".full_name AS full_name, "after".position_id AS position_id, "after".crew_id AS crew_id
+  FROM c WHERE op IN ('INSERT', 'UPDATE') AND "after".inn IS NOT NULL
+  UNION ALL SELECT "before".inn, change_id, TRUE, NULL, NULL, NULL, NULL FROM c
+  WHERE op = 'DELETE' AND "before".inn IS NOT NULL
+  UNION ALL SELECT "before".inn, change_id, TRUE, NULL, NULL, NULL, NULL FROM c
+  WHERE op = 'UPDATE' AND "before".inn IS NOT NULL AND "after".inn IS NOT NULL AND "before".inn <> "after".inn
+), stored AS (
+  SELECT DISTINCT inn, CAST(-9223372036854775808 AS BIGINT) AS ord, FALSE AS gone, station_id, full_name, position_id, crew_id
+  FROM staff
+), allev AS (SELECT * FROM stored UNION ALL SELECT * FROM ev),
+last AS (
+  SELECT *, row_number() OVER (PARTITION BY inn ORDER BY ord DESC) AS rn FROM allev
+)
+SELECT inn, station_id, full_name, position_id, crew_id FROM last WHERE rn = 1 AND NOT gone
+"""
+
+STAFF_CHANGE_PROBLEMS_SQL = """
+SELECT DISTINCT change_id, problem FROM (
+  SELECT change_id, 'unknown_op' AS problem FROM staff_changes WHERE op IS NULL OR op NOT IN ('INSERT', 'UPDATE', 'DELETE')
+  UNION ALL SELECT change_id, 'missing_before' FROM staff_changes
+  WHERE op IN ('UPDATE', 'DELETE') AND ("before" IS NULL OR "before".inn IS NULL OR "before".station_id IS NULL)
+  UNION ALL SELECT change_id, 'missing_after' FROM staff_changes
+  WHERE op IN ('INSERT', 'UPDATE') AND ("after" IS NULL OR "after".inn IS NULL OR "after".station_id IS NULL)
+  UNION ALL SELECT change_id, 'unexpected_before' FROM staff_changes WHERE op = 'INSERT' AND "before" IS NOT NULL
+  UNION ALL SELECT change_id, 'unexpected_after' FROM staff_changes WHERE op = 'DELETE' AND "after" IS NOT NULL
+  UNION ALL SELECT change_id, 'key_changed' FROM staff_changes WHERE op = 'UPDATE' AND "before".inn <> "after".inn
+  UNION ALL SELECT change_id, 'conflicting_copies' FROM (
+    SELECT DISTINCT change_id, op, changed_at, "before", "after" FROM staff_changes
+  ) GROUP BY change_id HAVING COUNT(*) > 1
+)
+"""
+
+STAFF_BY_POSITION_AFTER_MERGE_SQL = f"""
+WITH merged AS ({MERGED_STAFF_SQL})
+SELECT s.name AS station_name, p.position_name, CAST(COUNT(*) AS BIGINT) AS staff_total
+FROM merged m JOIN stations s ON m.station_id = s.station_id JOIN positions p ON m.position_id = p.position_id
+GROUP BY s.name, p.position_name
+"""

@@ -123,3 +123,59 @@ def register_with_trains(
         F.col("t.name").alias("name"),
     )
     return outcomes, new_stations, new_trains
+
+
+# Oracle SQL over views named after the tables.
+_CANDIDATES_SQL = """
+WITH cand AS (
+  SELECT request_id, NULLIF(name, '') AS name, NULLIF(inn, '') AS inn,
+    CASE WHEN address = '' THEN 'Адрес не указан' ELSE address END AS address, CAST(0 AS INTEGER) AS staff_count
+  FROM station_requests WHERE NOT (name = '' AND inn = '' AND address = '')
+)"""
+
+STATIONS_INSERTED_WITH_DEFAULTS_SQL = _CANDIDATES_SQL + """
+SELECT request_id, (SELECT COALESCE(MAX(station_id), 0) FROM stations) + row_number() OVER (ORDER BY request_id) AS station_id,
+  name, inn, address, staff_count
+FROM cand
+"""
+
+STATIONS_INSERTED_SKIPPING_CONFLICTS_SQL = _CANDIDATES_SQL + """, kept AS (
+  SELECT * FROM cand c
+  WHERE c.inn IS NULL OR (
+    c.inn NOT IN (SELECT inn FROM stations WHERE inn IS NOT NULL)
+    AND c.request_id = (SELECT MIN(request_id) FROM cand d WHERE d.inn = c.inn)
+  )
+)
+SELECT request_id, (SELECT COALESCE(MAX(station_id), 0) FROM stations) + row_number() OVER (ORDER BY request_id) AS station_id,
+  name, inn, address, staff_count
+FROM kept
+"""
+
+REGISTERED_STATIONS_SQL = """
+WITH r AS (
+  SELECT request_id, name, inn, list_filter(trains, lambda t: t.train_type_id <> 0 AND t.name <> '') AS kept
+  FROM station_requests
+), ok AS (
+  SELECT * FROM r
+  WHERE name <> '' AND len(kept) > 0 AND length(inn) IN (10, 12)
+    AND length(rtrim(name, ' ')) <= 150
+    AND len(list_filter(kept, lambda t: length(rtrim(t.name, ' ')) > 100)) = 0
+    AND NOT EXISTS (
+      SELECT 1 FROM (SELECT request_id AS rid, unnest(kept) AS t FROM r) x
+      WHERE x.rid = r.request_id AND x.t.train_type_id NOT IN (SELECT train_type_id FROM train_types)
+    )
+    AND inn NOT IN (SELECT inn FROM stations WHERE inn IS NOT NULL)
+), acc AS (
+  SELECT * FROM ok o WHERE o.request_id = (SELECT MIN(request_id) FROM ok p WHERE p.inn = o.inn)
+), numbered AS (
+  SELECT request_id,
+    (SELECT COALESCE(MAX(station_id), 0) FROM stations) + row_number() OVER (ORDER BY request_id) AS station_id,
+    (SELECT COALESCE(MAX(train_id), 0) FROM trains) + 1
+      + COALESCE(SUM(len(kept)) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_train_id,
+    CAST(len(kept) AS INTEGER) AS train_count
+  FROM acc
+)
+SELECT q.request_id, n.request_id IS NOT NULL AS accepted, n.station_id, n.first_train_id,
+  CAST(COALESCE(n.train_count, 0) AS INTEGER) AS train_count
+FROM station_requests q LEFT JOIN numbered n ON q.request_id = n.request_id
+"""

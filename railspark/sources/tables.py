@@ -112,3 +112,25 @@ def write_clustered(df: DataFrame, column: str, path: str, partitions: int | Non
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df.repartitionByRange(n, F.col(column)).sortWithinPartitions(column).write.parquet(path)
+
+
+# Oracle SQL over views named after the tables.
+STORED_ROW_COUNTS_SQL = """
+SELECT 'stations' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM stations
+UNION ALL SELECT 'train_types', COUNT(*) FROM train_types
+UNION ALL SELECT 'positions', COUNT(*) FROM positions
+UNION ALL SELECT 'crews', COUNT(*) FROM crews
+UNION ALL SELECT 'trains', COUNT(*) FROM trains
+UNION ALL SELECT 'staff', COUNT(*) FROM staff
+UNION ALL SELECT 'routes', COUNT(*) FROM routes
+UNION ALL SELECT 'route_data', COUNT(*) FROM route_data
+"""
+
+CHANGE_INPUT_COUNTS_SQL = """
+SELECT 'staff_changes' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(COUNT(DISTINCT change_id) AS BIGINT) AS distinct_ids FROM staff_changes
+UNION ALL SELECT 'station_requests', COUNT(*), COUNT(DISTINCT request_id) FROM station_requests
+UNION ALL SELECT 'route_edits', COUNT(*), COUNT(DISTINCT edit_id) FROM route_edits
+UNION ALL SELECT 'delete_requests', COUNT(*), COUNT(DISTINCT request_id) FROM delete_requests
+"""
+
+CLUSTERED_ROUTES_SQL = "SELECT * FROM routes"
