@@ -371,7 +371,11 @@ def apply_delete_requests(spark: SparkSession, base: str) -> DataFrame:
     judged = deletes.judge_requests(load_change_input(spark, base, "delete_requests"), tables)
     judged.write.parquet(f"{out}/judged.parquet")
     judged = spark.read.parquet(f"{out}/judged.parquet")
-    write_snapshot(deletes.apply_deletes(judged, tables), f"{out}/tables")
+    changed = deletes.changed_tables(judged)
+    written = write_snapshot(deletes.apply_deletes(judged, tables, changed), f"{out}/tables")
+    # Tables that lose no rows are not copied: the manifest points at their input.
+    manifest = [(n, written.get(n, table_path(base, n))) for n in TABLES]
+    spark.createDataFrame(manifest, "table_name string, path string").write.parquet(f"{out}/manifest.parquet")
     return judged.select("request_id", "outcome", "rows_removed")
 
 

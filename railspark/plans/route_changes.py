@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from railspark.functions.expressions import parse_id, parse_time
 from railspark.model import ROUTE_EDIT_FIELDS, ROUTES
 from railspark.operators.keys import broadcast_if_small, max_key, running_offsets
-from railspark.session import new_output_dir
+from railspark.session import materialize, new_output_dir
 
 ID_FIELDS = ("route_id", "owner_station_id", "train_id", "departure_station_id", "arrival_station_id", "crew_id")
 TIME_FIELDS = ("departure_time", "arrival_time")
@@ -65,11 +65,13 @@ def with_lookups(df: DataFrame, lookups: dict[str, DataFrame], prefix: str = "ok
     and crews grow with the data and are joined by key.
     """
     out = df
+    keysets = {}
     for field, table in LOOKUPS:
-        key = {"stations": "station_id", "trains": "train_id", "crews": "crew_id"}[table]
-        keys = lookups[table].select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        if table == "stations":
-            keys = broadcast_if_small(keys)
+        if table not in keysets:
+            key = {"stations": "station_id", "trains": "train_id", "crews": "crew_id"}[table]
+            keys = lookups[table].select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
+            keysets[table] = broadcast_if_small(keys) if table == "stations" else keys
+        keys = keysets[table]
         out = (
             out.join(keys, out[field] == keys["_k"], "left")
             .withColumn(
@@ -276,11 +278,11 @@ def apply_edits(
     outcomes holds ``(edit_id, outcome, route_id)`` for every edit.
     """
     mark = max_key(routes, "route_id") if mark is None else mark
-    c = with_lookups(_coerced_with_raw(edits), lookups)
+    c = materialize(with_lookups(_coerced_with_raw(edits), lookups), "route_edits_read")
 
     # Inserts: judged alone, numbered set-wise in entry order.
     ins_ok = c.where(_insert_ok(c)).drop("route_id")
-    inserted = running_offsets(ins_ok, "edit_id", mark, out_col="route_id")
+    inserted = materialize(running_offsets(ins_ok, "edit_id", mark, out_col="route_id"), "route_inserts")
     ins_events = inserted.select(
         F.col("route_id").alias("key"), F.col("edit_id").alias("seq"), F.lit("insert").alias("event"),
         F.lit(None).cast("long").alias("copies"), *VALUE_FIELDS, *_OK,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from railspark.functions.expressions import over_length
 from railspark.model import ADDRESS_PLACEHOLDER
 from railspark.operators.keys import broadcast_if_small, max_key, running_offsets
+from railspark.session import materialize
 
 
 def _blank(c: str) -> Column:
@@ -101,6 +102,7 @@ def register_with_trains(
     numbered = running_offsets(
         numbered, "request_id", mt, size=F.size("kept"), out_col="first_train_id"
     ).withColumn("train_count", F.size("kept").cast("int"))
+    numbered = materialize(numbered, "registered_requests")
 
     outcomes = (
         requests.select("request_id")
