@@ -23,6 +23,7 @@ from railspark.sources.tables import (
     load_change_input,
     load_table,
     load_tables,
+    recreate_tables,
     row_counts,
     table_path,
     write_clustered,
@@ -484,7 +485,8 @@ def seed_database(spark: SparkSession, base: str, base_time: dt.datetime = DEFAU
     for name in TABLES:
         load_table(spark, base, name)
     out = new_output_dir(spark, "seed")
-    write_snapshot(generate.seed_tables(spark, base_time), out)
+    recreate_tables(spark, out)
+    write_snapshot(generate.seed_tables(spark, base_time), out, mode="overwrite")
     seeded = load_tables(spark, out)
     marks.next_ids({"stations": seeded["stations"]}).write.parquet(f"{out}/_marks.parquet")
     return row_counts(spark, seeded)

@@ -203,3 +203,15 @@ SELECT *, row_number() OVER (ORDER BY inn ASC NULLS LAST) AS row_pos FROM staff
 BROWSED_ROUTES_SQL = """
 SELECT *, row_number() OVER (ORDER BY route_id ASC NULLS LAST) AS row_pos FROM routes
 """
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Register the tables and the two named views as temp views of this snapshot.
+
+    Views are plain functions of the tables, so a new snapshot needs a new
+    registration; Catalyst inlines them into any query that reads them.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    known_address_stations(tables["stations"]).createOrReplaceTempView("v_known_address_stations")
+    station_train_stats(tables["stations"], tables["trains"]).createOrReplaceTempView("v_station_train_stats")

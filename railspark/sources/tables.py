@@ -79,12 +79,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_snapshot(tables: dict[str, DataFrame], base: str) -> dict[str, str]:
+def recreate_tables(spark: SparkSession, base: str, names=None) -> dict[str, str]:
+    """Write every named table empty and typed under ``base`` (a fresh folder)."""
+    names = list(TABLES) if names is None else list(names)
+    return write_snapshot({n: empty_table(spark, n) for n in names}, base, mode="overwrite")
+
+
+def write_snapshot(tables: dict[str, DataFrame], base: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write each table as ``base/<name>.parquet``; returns the paths written."""
     paths = {}
     for name, df in tables.items():
         p = table_path(base, name)
-        write_table(conform(df, name), p)
+        write_table(conform(df, name), p, mode)
         paths[name] = p
     return paths
 

@@ -59,3 +59,24 @@ def test_registered_stations_and_trains_keep_the_rules(spark):
     firsts = acc.orderBy("request_id").collect()
     for a, b in zip(firsts, firsts[1:]):
         assert b.first_train_id == a.first_train_id + a.train_count
+
+
+def test_all_or_nothing_rejects_a_change_that_breaks_a_rule(spark, tmp_path):
+    tables = generate.seed_tables(spark, dt.datetime(2026, 1, 1))
+    extra = spark.createDataFrame([(101, 999, 1, "Поезд")], tables["trains"].schema)  # unknown station
+    ok, v = integrity.apply_all_or_nothing(tables, {"trains": tables["trains"].unionByName(extra)}, str(tmp_path / "bad"))
+    assert not ok and {tuple(r) for r in v.collect()} == {("trains", "foreign_key:station_id", "101")}
+    assert not (tmp_path / "bad" / "trains.parquet").exists()
+    good = spark.createDataFrame([(101, 1, 1, "Поезд")], tables["trains"].schema)
+    ok, v = integrity.apply_all_or_nothing(tables, {"trains": tables["trains"].unionByName(good)}, str(tmp_path / "good"))
+    assert ok and spark.read.parquet(str(tmp_path / "good" / "trains.parquet")).count() == 101
+
+
+def test_views_are_registered_for_sql(spark):
+    from railspark.plans import reports
+
+    tables = generate.seed_tables(spark, dt.datetime(2026, 1, 1))
+    reports.register_views(tables)
+    n = spark.sql("SELECT COUNT(*) FROM v_known_address_stations").first()[0]
+    assert n == 20
+    assert spark.sql("SELECT SUM(total_trains) FROM v_station_train_stats").first()[0] <= 100
