@@ -80,3 +80,18 @@ def test_views_are_registered_for_sql(spark):
     n = spark.sql("SELECT COUNT(*) FROM v_known_address_stations").first()[0]
     assert n == 20
     assert spark.sql("SELECT SUM(total_trains) FROM v_station_train_stats").first()[0] <= 100
+
+
+def test_a_file_with_other_columns_or_types_is_refused(spark, tmp_path):
+    import pytest
+
+    from railspark.sources.tables import SchemaMismatch, load_table
+
+    base = data_dir("sf0.001")
+    crews = spark.read.parquet(f"{base}/crews.parquet")
+    crews.withColumn("crew_id", F.col("crew_id").cast("int")).write.parquet(str(tmp_path / "a" / "crews.parquet"))
+    crews.drop("crew_name").write.parquet(str(tmp_path / "b" / "crews.parquet"))
+    for folder in ("a", "b"):
+        with pytest.raises(SchemaMismatch):
+            load_table(spark, str(tmp_path / folder), "crews")
+    assert load_table(spark, base, "crews").count() == crews.count()
