@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from railspark.functions.expressions import parse_id, parse_time
 from railspark.model import ROUTE_EDIT_FIELDS, ROUTES
 from railspark.operators.keys import broadcast_if_small, max_key, running_offsets
+from railspark.operators.patch import patch_by_key
 from railspark.session import materialize, new_output_dir
 
 ID_FIELDS = ("route_id", "owner_station_id", "train_id", "departure_station_id", "arrival_station_id", "crew_id")
@@ -123,13 +124,7 @@ def patch_routes(edits: DataFrame, routes: DataFrame) -> DataFrame:
     c = coerce_edits(edits).where(
         (F.col("action") == "update") & (F.size("bad_fields") == 0) & F.col("route_id").isNotNull()
     )
-    last = [
-        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("edit_id"))).alias(f"_p_{f}") for f in VALUE_FIELDS
-    ]
-    patches = c.groupBy("route_id").agg(*last)
-    return routes.join(patches, "route_id", "left").select(
-        "route_id", *[F.coalesce(F.col(f"_p_{f}"), F.col(f)).alias(f) for f in VALUE_FIELDS]
-    )
+    return patch_by_key(routes, c.select("route_id", "edit_id", *VALUE_FIELDS), ["route_id"], "edit_id")
 
 
 def delete_routes(edits: DataFrame, routes: DataFrame, route_data: DataFrame):
