@@ -52,25 +52,40 @@ def running_offsets(
     takes one id, so the result is start + 1, start + 2, ... in order. Rows with
     a NULL ``order_col`` are not allowed.
     """
+    return running_offsets_many(df, order_col, [(out_col, start, size)], buckets)
+
+
+def running_offsets_many(
+    df: DataFrame,
+    order_col: str,
+    specs: list[tuple[str, int, Column | None]],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Several running offsets over one ordering, in one pass.
+
+    Each spec ``(out_col, start, size)`` adds ``out_col`` = start + 1 + the sum
+    of ``size`` (1 when None) over the rows before this one. The ordering
+    column is split into balanced ranges by its approximate quantiles; each
+    range is summed (one small row per range), the sums become range offsets,
+    and rows are numbered within their range by a window partitioned by range.
+    """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = df.withColumn("_b", _buckets(df, order_col, max(1, n))).withColumn(
-        "_s", (size if size is not None else F.lit(1)).cast("bigint")
-    )
-    totals = sized.groupBy("_b").agg(F.sum("_s").alias("_tot"))
+    sized = df.withColumn("_b", _buckets(df, order_col, max(1, n)))
+    for i, (_, _, size) in enumerate(specs):
+        sized = sized.withColumn(f"_s{i}", (size if size is not None else F.lit(1)).cast("bigint"))
+    totals = sized.groupBy("_b").agg(*[F.sum(f"_s{i}").alias(f"_t{i}") for i in range(len(specs))])
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     offsets = totals.select(
-        "_b",
-        (F.sum("_tot").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_tot")).alias("_off"),
-    )
-    within = F.sum("_s").over(
-        Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    ) - F.col("_s")
-    return (
-        sized.join(F.broadcast(offsets), "_b")
-        .withColumn(out_col, F.lit(start) + F.col("_off") + within + F.lit(1))
-        .drop("_b", "_s", "_off")
+        "_b", *[(F.sum(f"_t{i}").over(upto) - F.col(f"_t{i}")).alias(f"_o{i}") for i in range(len(specs))]
     )
+    within = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = sized.join(F.broadcast(offsets), "_b")
+    for i, (col, start, _) in enumerate(specs):
+        before = F.sum(f"_s{i}").over(within) - F.col(f"_s{i}")
+        out = out.withColumn(col, F.lit(start) + F.col(f"_o{i}") + before + F.lit(1))
+    drop = ["_b"] + [f"_s{i}" for i in range(len(specs))] + [f"_o{i}" for i in range(len(specs))]
+    return out.drop(*drop)
 
 
 def with_positions(sorted_df: DataFrame, out_col: str = "row_pos") -> DataFrame:

@@ -44,8 +44,11 @@ LOOKUPS = (
 )
 
 
-def coerce_edits(edits: DataFrame) -> DataFrame:
-    """Parse each field; ``bad_fields`` lists non-blank fields that did not read."""
+def coerce_edits(edits: DataFrame, keep_raw_id: bool = False) -> DataFrame:
+    """Parse each field; ``bad_fields`` lists non-blank fields that did not read.
+
+    With ``keep_raw_id`` the typed route id is kept as ``raw_route_id``.
+    """
     parsed = {c: (parse_time(F.col(c)) if c in TIME_FIELDS else parse_id(F.col(c))) for c in ROUTE_EDIT_FIELDS}
     bad = F.filter(
         F.array(*[F.when((F.col(c) != F.lit("")) & parsed[c].isNull(), F.lit(c)) for c in ROUTE_EDIT_FIELDS]),
@@ -56,22 +59,30 @@ def coerce_edits(edits: DataFrame) -> DataFrame:
         "action",
         *[parsed[c].alias(c) for c in ROUTE_EDIT_FIELDS],
         bad.alias("bad_fields"),
+        *([F.col("route_id").alias("raw_route_id")] if keep_raw_id else []),
     )
 
 
-def with_lookups(df: DataFrame, lookups: dict[str, DataFrame], prefix: str = "ok_") -> DataFrame:
+def lookup_keys(lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Distinct keys of the stations, trains and crews lookups, ready to join.
+
+    Each key set is broadcast when a row-count check proves it small, and
+    joined by a shuffle on the key otherwise.
+    """
+    out = {}
+    for table, key in (("stations", "station_id"), ("trains", "train_id"), ("crews", "crew_id")):
+        keys = lookups[table].select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
+        out[table] = broadcast_if_small(keys)
+    return out
+
+
+def with_lookups(df: DataFrame, keysets: dict[str, DataFrame], prefix: str = "ok_") -> DataFrame:
     """Add ``ok_<field>``: the field's value names an existing row (NULL if the value is NULL).
 
-    Stations are a bounded lookup and are broadcast after a size check; trains
-    and crews grow with the data and are joined by key.
+    ``keysets`` comes from :func:`lookup_keys`.
     """
     out = df
-    keysets = {}
     for field, table in LOOKUPS:
-        if table not in keysets:
-            key = {"stations": "station_id", "trains": "train_id", "crews": "crew_id"}[table]
-            keys = lookups[table].select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-            keysets[table] = broadcast_if_small(keys) if table == "stations" else keys
         keys = keysets[table]
         out = (
             out.join(keys, out[field] == keys["_k"], "left")
@@ -104,16 +115,10 @@ def _insert_ok(raw: DataFrame) -> Column:
     )
 
 
-def _coerced_with_raw(edits: DataFrame) -> DataFrame:
-    return coerce_edits(edits).join(
-        edits.select("edit_id", F.col("route_id").alias("raw_route_id")), "edit_id"
-    )
-
-
 def insert_routes(edits: DataFrame, routes: DataFrame, lookups: dict[str, DataFrame], mark: int | None = None):
     """Accepted inserts, numbered ``mark + 1, mark + 2, ...`` in ``edit_id`` order."""
     mark = max_key(routes, "route_id") if mark is None else mark
-    c = with_lookups(_coerced_with_raw(edits).where(F.col("action") == "insert"), lookups)
+    c = with_lookups(coerce_edits(edits, keep_raw_id=True).where(F.col("action") == "insert"), lookup_keys(lookups))
     ok = c.where(_insert_ok(c)).drop("route_id")
     out = running_offsets(ok, "edit_id", mark, out_col="route_id")
     return out.select("edit_id", *ROUTES.columns)
@@ -273,7 +278,8 @@ def apply_edits(
     outcomes holds ``(edit_id, outcome, route_id)`` for every edit.
     """
     mark = max_key(routes, "route_id") if mark is None else mark
-    c = materialize(with_lookups(_coerced_with_raw(edits), lookups), "route_edits_read")
+    keysets = lookup_keys(lookups)
+    c = materialize(with_lookups(coerce_edits(edits, keep_raw_id=True), keysets), "route_edits_read")
 
     # Inserts: judged alone, numbered set-wise in entry order.
     ins_ok = c.where(_insert_ok(c)).drop("route_id")
@@ -296,7 +302,7 @@ def apply_edits(
         .groupBy("route_id", *VALUE_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    stored = with_lookups(stored, lookups).select(
+    stored = with_lookups(stored, keysets).select(
         F.col("route_id").alias("key"), F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("event"),
         "copies", *VALUE_FIELDS, *_OK,
     )

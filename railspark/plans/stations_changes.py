@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions.expressions import over_length
 from railspark.model import ADDRESS_PLACEHOLDER
-from railspark.operators.keys import broadcast_if_small, max_key, running_offsets
+from railspark.operators.keys import broadcast_if_small, max_key, running_offsets, running_offsets_many
 from railspark.session import materialize
 
 
@@ -98,9 +98,8 @@ def register_with_trains(
 
     ms = max_key(stations, "station_id")
     mt = max_key(trains, "train_id")
-    numbered = running_offsets(accepted, "request_id", ms, out_col="station_id")
-    numbered = running_offsets(
-        numbered, "request_id", mt, size=F.size("kept"), out_col="first_train_id"
+    numbered = running_offsets_many(
+        accepted, "request_id", [("station_id", ms, None), ("first_train_id", mt, F.size("kept"))]
     ).withColumn("train_count", F.size("kept").cast("int"))
     numbered = materialize(numbered, "registered_requests")
 
