@@ -497,3 +497,15 @@ def staff_by_position_after_changes(spark: SparkSession, base: str) -> DataFrame
     stations, positions = _t(spark, base, "stations", "positions")
     merged = merge_staff_changes(spark, base)
     return reports.staff_by_position(stations, merged, positions)
+
+
+def stop_numbering_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Routes whose stop numbers are not 1..n without gaps or repeats."""
+    (route_data,) = _t(spark, base, "route_data")
+    return reports.stop_numbering_gaps(route_data)
+
+
+def departures_by_day(spark: SparkSession, base: str, term: str = "") -> DataFrame:
+    """Routes per departure station name and day of departure."""
+    stations, routes = _t(spark, base, "stations", "routes")
+    return reports.departures_by_day(stations, routes, term)

@@ -215,3 +215,64 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
     known_address_stations(tables["stations"]).createOrReplaceTempView("v_known_address_stations")
     station_train_stats(tables["stations"], tables["trains"]).createOrReplaceTempView("v_station_train_stats")
+
+
+def stop_numbering_gaps(route_data: DataFrame) -> DataFrame:
+    """Routes whose stops are not numbered 1, 2, ..., n without gaps or repeats.
+
+    One grouped aggregate per route: the count of stop rows, of distinct stop
+    numbers, and the lowest and highest number. A route is listed when its
+    distinct numbers are not exactly 1..highest or a number occurs twice.
+    """
+    per_route = route_data.where(F.col("route_id").isNotNull()).groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("stop_rows"),
+        F.count_distinct("stop_number").alias("distinct_numbers"),
+        F.min("stop_number").alias("first_number"),
+        F.max("stop_number").alias("last_number"),
+    )
+    gaps = (F.col("first_number") != 1) | (F.col("distinct_numbers") != F.col("last_number"))
+    repeats = F.col("stop_rows") != F.col("distinct_numbers")
+    return per_route.where(gaps | repeats).select(
+        "route_id",
+        F.col("stop_rows").cast("bigint"),
+        F.col("distinct_numbers").cast("bigint"),
+        "first_number",
+        "last_number",
+    )
+
+
+def departures_by_day(stations: DataFrame, routes: DataFrame, term: str | None = "") -> DataFrame:
+    """Routes per departure station name and calendar day of departure.
+
+    Routes are counted per (departure station id, day) first, then named from
+    the bounded stations lookup; namesakes merge as in the other reports.
+    Routes without a departure time or with an unknown station are left out.
+    """
+    st = stations_matching(stations, term)
+    per_id_day = (
+        routes.where(F.col("departure_time").isNotNull())
+        .groupBy(F.col("departure_station_id").alias("station_id"), F.to_date("departure_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_id_day.join(broadcast_if_small(st), "station_id")
+        .groupBy("station_name", "day")
+        .agg(F.sum("n").cast("bigint").alias("departures"))
+        .orderBy("day", "station_name")
+    )
+
+
+STOP_NUMBERING_GAPS_SQL = """
+SELECT route_id, CAST(COUNT(*) AS BIGINT) AS stop_rows, CAST(COUNT(DISTINCT stop_number) AS BIGINT) AS distinct_numbers,
+  MIN(stop_number) AS first_number, MAX(stop_number) AS last_number
+FROM route_data WHERE route_id IS NOT NULL
+GROUP BY route_id
+HAVING MIN(stop_number) <> 1 OR COUNT(DISTINCT stop_number) <> MAX(stop_number) OR COUNT(*) <> COUNT(DISTINCT stop_number)
+"""
+
+DEPARTURES_BY_DAY_SQL = """
+SELECT s.name AS station_name, CAST(r.departure_time AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS departures
+FROM routes r JOIN stations s ON r.departure_station_id = s.station_id
+WHERE r.departure_time IS NOT NULL
+GROUP BY s.name, CAST(r.departure_time AS DATE)
+"""

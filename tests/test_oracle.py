@@ -52,6 +52,8 @@ CASES = [
     (jobs.resync_key_marks, marks.NEXT_IDS_SQL),
     (jobs.truncate_cascade, marks.CREWS_TRUNCATED_SQL),
     (jobs.write_clustered_tables, tables.CLUSTERED_ROUTES_SQL),
+    (jobs.stop_numbering_gaps, reports.STOP_NUMBERING_GAPS_SQL),
+    (jobs.departures_by_day, reports.DEPARTURES_BY_DAY_SQL),
 ]
 
 
