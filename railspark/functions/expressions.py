@@ -65,13 +65,12 @@ def text_key(*cols: Column) -> Column:
 
 def over_length(col: Column, limit: int) -> Column:
     """True when the text is longer than ``limit`` beyond trailing ordinary spaces."""
-    return F.length(F.regexp_replace(col, " +$", "")) > F.lit(limit)
+    return F.length(F.rtrim(col)) > F.lit(limit)
 
 
-_ID_RE = r"^\s*[+-]?[0-9]+\s*$"
 _TIME_RE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 )
 
 
@@ -81,7 +80,7 @@ def parse_id(text: Column) -> Column:
     '' and unreadable text give NULL; use :func:`unreadable` to tell them apart.
     """
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_time(text: Column) -> Column:

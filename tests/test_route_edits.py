@@ -18,8 +18,8 @@ from railspark.streaming import feeds
 from railspark.sources.tables import load_change_input, load_table
 from tests.conftest import data_dir
 
-ID_RE = re.compile(r"^[+-]?[0-9]+$")
-TIME_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?$")
+ID_RE = re.compile(r"[+-]?[0-9]+")
+TIME_RE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?")
 FIELDS = ["route_id", "owner_station_id", "train_id", "departure_station_id", "arrival_station_id",
           "departure_time", "arrival_time", "crew_id"]
 VALUES = FIELDS[1:]
@@ -27,14 +27,14 @@ VALUES = FIELDS[1:]
 
 def read_id(text):
     t = text.strip(" ")
-    if not ID_RE.match(t):
+    if not ID_RE.fullmatch(t):
         return None
     v = int(t)
     return v if -(2**63) <= v < 2**63 else None
 
 
 def read_time(text):
-    m = TIME_RE.match(text.strip(" "))
+    m = TIME_RE.fullmatch(text.strip(" "))
     if not m:
         return None
     y, mo, d, h, mi, s, frac = m.groups()
