@@ -152,7 +152,7 @@ SELECT request_id, (SELECT COALESCE(MAX(station_id), 0) FROM stations) + row_num
 FROM kept
 """
 
-REGISTERED_STATIONS_SQL = """
+_REGISTRATION_SQL = """
 WITH r AS (
   SELECT request_id, name, inn, list_filter(trains, lambda t: t.train_type_id <> 0 AND t.name <> '') AS kept
   FROM station_requests
@@ -173,10 +173,23 @@ WITH r AS (
     (SELECT COALESCE(MAX(station_id), 0) FROM stations) + row_number() OVER (ORDER BY request_id) AS station_id,
     (SELECT COALESCE(MAX(train_id), 0) FROM trains) + 1
       + COALESCE(SUM(len(kept)) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_train_id,
-    CAST(len(kept) AS INTEGER) AS train_count
+    CAST(len(kept) AS INTEGER) AS train_count, name
   FROM acc
-)
+)"""
+
+REGISTERED_STATIONS_SQL = _REGISTRATION_SQL + """
 SELECT q.request_id, n.request_id IS NOT NULL AS accepted, n.station_id, n.first_train_id,
   CAST(COALESCE(n.train_count, 0) AS INTEGER) AS train_count
 FROM station_requests q LEFT JOIN numbered n ON q.request_id = n.request_id
 """
+
+TRAINS_PER_STATION_AFTER_REGISTRATION_SQL = _REGISTRATION_SQL + """,
+all_stations AS (SELECT station_id, name FROM stations UNION ALL SELECT station_id, name FROM numbered),
+all_trains AS (
+  SELECT station_id FROM trains
+  UNION ALL SELECT station_id FROM (SELECT station_id, unnest(range(train_count)) AS i FROM numbered)
+)
+SELECT s.name AS station_name, CAST(COUNT(t.station_id) AS BIGINT) AS total_trains
+FROM all_stations s LEFT JOIN all_trains t ON s.station_id = t.station_id
+GROUP BY s.name
+"""

@@ -43,6 +43,8 @@ CASES = [
     (jobs.insert_stations_with_defaults, stations_changes.STATIONS_INSERTED_WITH_DEFAULTS_SQL),
     (jobs.insert_stations_skip_conflicts, stations_changes.STATIONS_INSERTED_SKIPPING_CONFLICTS_SQL),
     (jobs.register_stations_with_trains, stations_changes.REGISTERED_STATIONS_SQL),
+    (jobs.trains_per_station_after_registration, stations_changes.TRAINS_PER_STATION_AFTER_REGISTRATION_SQL),
+    (jobs.quarantine_invalid_rows, integrity.QUARANTINE_COUNTS_SQL),
     (jobs.coerce_route_edit_text, route_changes.COERCED_ROUTE_EDITS_SQL),
     (jobs.insert_routes_with_keys, route_changes.INSERTED_ROUTES_SQL),
     (jobs.update_routes_by_key, route_changes.PATCHED_ROUTES_SQL),
