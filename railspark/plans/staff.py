@@ -301,3 +301,17 @@ SELECT s.name AS station_name, p.position_name, CAST(COUNT(*) AS BIGINT) AS staf
 FROM merged m JOIN stations s ON m.station_id = s.station_id JOIN positions p ON m.position_id = p.position_id
 GROUP BY s.name, p.position_name
 """
+
+STAFF_BATCH_DAYS_SQL = _DISTINCT_CHANGES_SQL + """, judged AS (
+  SELECT CAST(received_at AS DATE) AS batch_day,
+    op IN ('INSERT', 'UPDATE') AND "after" IS NOT NULL AND (
+      "after".inn IS NULL OR length("after".inn) <> 12
+      OR COALESCE(length(rtrim("after".full_name, ' ')) > 200, FALSE)
+      OR "after".station_id IS NULL OR "after".station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL)
+      OR "after".position_id IS NULL OR "after".position_id NOT IN (SELECT position_id FROM positions WHERE position_id IS NOT NULL)
+      OR ("after".crew_id IS NOT NULL AND "after".crew_id NOT IN (SELECT crew_id FROM crews WHERE crew_id IS NOT NULL))
+    ) AS bad
+  FROM c
+)
+SELECT batch_day, CAST(COUNT(*) AS BIGINT) AS changes, NOT bool_or(bad) AS accepted FROM judged GROUP BY batch_day
+"""

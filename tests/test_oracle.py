@@ -38,6 +38,7 @@ CASES = [
     (jobs.merge_staff_changes, staff.MERGED_STAFF_SQL),
     (jobs.staff_by_position_after_changes, staff.STAFF_BY_POSITION_AFTER_MERGE_SQL),
     (jobs.validate_staff_changes, staff.STAFF_CHANGE_PROBLEMS_SQL),
+    (jobs.apply_staff_batches_all_or_nothing, staff.STAFF_BATCH_DAYS_SQL),
     (jobs.staff_count_stream, staff.MAINTAINED_STAFF_COUNT_SQL),
     (jobs.merge_staff_changes_stream, staff.MERGED_STAFF_SQL),
     (jobs.insert_stations_with_defaults, stations_changes.STATIONS_INSERTED_WITH_DEFAULTS_SQL),
