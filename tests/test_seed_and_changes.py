@@ -95,3 +95,25 @@ def test_a_file_with_other_columns_or_types_is_refused(spark, tmp_path):
         with pytest.raises(SchemaMismatch):
             load_table(spark, str(tmp_path / folder), "crews")
     assert load_table(spark, base, "crews").count() == crews.count()
+
+
+def test_clustered_copies_equal_inputs_and_cover_narrow_ranges(spark, tmp_path):
+    from railspark.sources.tables import load_table, write_clustered
+
+    base = data_dir("sf0.01")
+    for name, col in (("trains", "station_id"), ("staff", "station_id"), ("routes", "departure_time")):
+        df = load_table(spark, base, name)
+        path = str(tmp_path / f"{name}.parquet")
+        write_clustered(df, col, path, partitions=4)
+        back = spark.read.parquet(path)
+        assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, df.collect())))
+        ranges = (
+            back.where(F.col(col).isNotNull())
+            .groupBy(F.input_file_name().alias("f"))
+            .agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+            .orderBy("lo")
+            .collect()
+        )
+        assert len(ranges) > 1
+        for a, b in zip(ranges, ranges[1:]):
+            assert a.hi <= b.lo
