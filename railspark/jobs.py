@@ -422,7 +422,7 @@ def apply_route_edits_stream(spark: SparkSession, base: str, max_files: int | No
     feeds.route_edits_stream(
         spark, routes, route_data, _route_lookups(spark, base), table_path(base, "route_edits"), root, max_files
     )
-    outcomes, _ = feeds.route_stream_results(spark, root)
+    outcomes, _, _ = feeds.route_stream_results(spark, root, route_data)
     return outcomes
 
 

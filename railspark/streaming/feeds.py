@@ -12,7 +12,9 @@ Three continuous jobs, each the streaming form of a batch job:
   batch re-run after a failure, a redelivered change or a late change with a
   lower ``change_id`` all end in the same table.
 * :func:`route_edits_stream` applies route edits batch by batch, carrying
-  routes, stops and the route key mark from one batch to the next.
+  routes, stops and the route key mark from one batch to the next. Stops,
+  the largest table, are rewritten only by a batch that deletes a route;
+  other batches leave the previous stop files current.
 
 The two upsert jobs keep versioned state under ``root``: batch ``k`` reads the
 last version committed before ``k`` and overwrites its own version, then
@@ -31,7 +33,15 @@ from railspark.plans import route_changes
 from railspark.plans.staff import apply_deltas, change_events, delta_rows
 from railspark.sources.tables import conform
 
-_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("mark", T.LongType())])
+# One row per committed micro-batch: its id, the route key mark after it, and
+# the batch whose files hold the current stops (-1: the stops read at start).
+_COMMITS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("mark", T.LongType()),
+        T.StructField("stops_batch", T.LongType()),
+    ]
+)
 
 
 def stream_path(path: str) -> str:
@@ -61,19 +71,21 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 
 def _last_commit(spark: SparkSession, root: str, before: int | None = None):
-    """(batch_id, mark) of the newest committed batch, before ``before`` if given."""
+    """(batch_id, mark, stops_batch) of the newest committed batch, before ``before`` if given."""
     try:
         commits = spark.read.schema(_COMMITS).parquet(f"{root}/commits")
     except Exception:  # no commit yet: the folder does not exist
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
-    row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "mark").first()
-    return None if row is None else (int(row[0]), row[1])
+    row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "mark", "stops_batch").first()
+    return None if row is None else (int(row[0]), row[1], row[2])
 
 
-def _commit(spark: SparkSession, root: str, batch_id: int, mark: int | None = None) -> None:
-    spark.createDataFrame([(batch_id, mark)], _COMMITS).write.mode("append").parquet(f"{root}/commits")
+def _commit(
+    spark: SparkSession, root: str, batch_id: int, mark: int | None = None, stops_batch: int | None = None
+) -> None:
+    spark.createDataFrame([(batch_id, mark, stops_batch)], _COMMITS).write.mode("append").parquet(f"{root}/commits")
 
 
 # Staff counters ------------------------------------------------------------------
@@ -188,32 +200,50 @@ def route_edits_stream(
     """
     edits = _read_stream(spark, source, ROUTE_EDITS_SCHEMA, max_files)
 
+    def stops_of(stops_batch: int) -> DataFrame:
+        if stops_batch < 0:
+            return route_data
+        return spark.read.parquet(f"{root}/tables/batch_id={stops_batch}/route_data.parquet")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         last = _last_commit(spark, root, before=batch_id)
         if last is None:
-            cur_routes, cur_stops, mark = routes, route_data, None
+            cur_routes, stops_batch, mark = routes, -1, None
         else:
-            v = f"{root}/tables/batch_id={last[0]}"
-            cur_routes = spark.read.parquet(f"{v}/routes.parquet")
-            cur_stops = spark.read.parquet(f"{v}/route_data.parquet")
-            mark = int(last[1])
+            cur_routes = spark.read.parquet(f"{root}/tables/batch_id={last[0]}/routes.parquet")
+            stops_batch, mark = int(last[2]), int(last[1])
         outcomes, new_routes, new_stops, new_mark = route_changes.apply_edits(
-            batch, cur_routes, cur_stops, lookups, mark
+            batch, cur_routes, stops_of(stops_batch), lookups, mark
         )
         v = f"{root}/tables/batch_id={batch_id}"
         outcomes.write.mode("overwrite").parquet(f"{root}/outcomes/batch_id={batch_id}")
         conform(new_routes, "routes").write.mode("overwrite").parquet(f"{v}/routes.parquet")
-        conform(new_stops, "route_data").write.mode("overwrite").parquet(f"{v}/route_data.parquet")
-        _commit(spark, root, batch_id, new_mark)
+        # Stops change only when a route is deleted; otherwise the previous files stay current.
+        applied = spark.read.parquet(f"{root}/outcomes/batch_id={batch_id}").where(F.col("outcome") == "applied")
+        deletes = batch.where(F.col("action") == "delete").select("edit_id")
+        if applied.join(deletes, "edit_id", "left_semi").limit(1).count() > 0:
+            conform(new_stops, "route_data").write.mode("overwrite").parquet(f"{v}/route_data.parquet")
+            stops_batch = batch_id
+        _commit(spark, root, batch_id, new_mark, stops_batch)
 
     return _run(edits.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now)
 
 
-def route_stream_results(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
-    """All outcomes of committed batches and the folder of the latest tables."""
+def route_stream_results(spark: SparkSession, root: str, route_data: DataFrame):
+    """Outcomes of all committed batches, and the current routes and stops.
+
+    Returns ``(outcomes, routes, route_data)``; before any commit the tables
+    are the ones the stream started from (routes as None).
+    """
     last = _last_commit(spark, root)
     if last is None:
-        return spark.createDataFrame([], "edit_id long, outcome string, route_id long"), None
+        return spark.createDataFrame([], "edit_id long, outcome string, route_id long"), None, route_data
     committed = spark.read.schema(_COMMITS).parquet(f"{root}/commits").select("batch_id").distinct()
     outcomes = spark.read.parquet(f"{root}/outcomes").join(committed, "batch_id", "left_semi").drop("batch_id")
-    return outcomes.dropDuplicates(["edit_id"]), f"{root}/tables/batch_id={last[0]}"
+    routes = spark.read.parquet(f"{root}/tables/batch_id={last[0]}/routes.parquet")
+    stops = (
+        route_data
+        if last[2] < 0
+        else spark.read.parquet(f"{root}/tables/batch_id={last[2]}/route_data.parquet")
+    )
+    return outcomes.dropDuplicates(["edit_id"]), routes, stops

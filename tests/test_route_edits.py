@@ -189,7 +189,10 @@ def test_stream_of_edits_matches_batch_and_survives_restart(spark, tmp_path):
         for k in run:
             parts.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(str(landing / f"part{k}"))
         feeds.route_edits_stream(spark, routes, stops, lookups, src, root, max_files=1)
-    got, tables_dir = feeds.route_stream_results(spark, root)
+    got, got_routes, got_stops = feeds.route_stream_results(spark, root, stops)
     want = jobs.apply_route_edits(spark, base)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{root}/commits").select("batch_id").distinct().count() == 4
+    _, want_routes, want_stops, _ = route_changes.apply_edits(edits, routes, stops, lookups)
+    for a, b in ((got_routes, want_routes), (got_stops, want_stops)):
+        assert sorted(map(repr, map(tuple, a.collect()))) == sorted(map(repr, map(tuple, b.collect())))
