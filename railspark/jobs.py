@@ -10,11 +10,12 @@ directory, so a job never overwrites what it reads.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.model import TABLES
+from railspark.model import CHANGE_INPUTS, TABLES
 from railspark.plans import deletes, generate, integrity, marks, reports, route_changes, staff, stations_changes
 from railspark.session import new_output_dir
 from railspark.streaming import feeds
@@ -48,10 +49,6 @@ def load_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def load_change_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Rows and distinct first-column ids of the four change inputs."""
-    from functools import reduce
-
-    from railspark.model import CHANGE_INPUTS
-
     parts = []
     for name, schema in CHANGE_INPUTS.items():
         df = load_change_input(spark, base, name)
@@ -92,31 +89,37 @@ def browse_routes(
 
 
 def trains_per_station(spark: SparkSession, base: str, term: str = "", descending: bool = True) -> DataFrame:
+    """Trains per station name, zero for names without trains, sorted by the count."""
     stations, trains = _t(spark, base, "stations", "trains")
     return reports.trains_per_station(stations, trains, term, descending)
 
 
 def staff_by_position(spark: SparkSession, base: str, term: str = "", descending: bool = True) -> DataFrame:
+    """Staff per station name and position name, sorted by the count."""
     stations, staff, positions = _t(spark, base, "stations", "staff", "positions")
     return reports.staff_by_position(stations, staff, positions, term, descending)
 
 
 def routes_per_departure(spark: SparkSession, base: str, term: str = "", descending: bool = True) -> DataFrame:
+    """Routes per departure station name, sorted by the count."""
     stations, routes = _t(spark, base, "stations", "routes")
     return reports.routes_per_departure(stations, routes, term, descending)
 
 
 def stops_per_station(spark: SparkSession, base: str, term: str = "", descending: bool = True) -> DataFrame:
+    """Stops per station name over the stops table, sorted by the count."""
     stations, route_data = _t(spark, base, "stations", "route_data")
     return reports.stops_per_station(stations, route_data, term, descending)
 
 
 def known_address_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations whose address is neither NULL nor the placeholder."""
     (stations,) = _t(spark, base, "stations")
     return reports.known_address_stations(stations)
 
 
 def station_train_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Station names with two or more trains."""
     stations, trains = _t(spark, base, "stations", "trains")
     return reports.station_train_stats(stations, trains)
 
@@ -125,31 +128,38 @@ def station_train_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Rows leaving a required column NULL."""
     return integrity.check_not_null(load_tables(spark, base))
 
 
 def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    """Key values held by more than one row."""
     return integrity.check_primary_key(load_tables(spark, base))
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """Rows sharing a value of a unique column."""
     return integrity.check_unique(load_tables(spark, base, ["stations", "train_types", "positions", "crews"]))
 
 
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose reference finds no parent."""
     return integrity.check_foreign_keys(load_tables(spark, base))
 
 
 def check_row_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rows failing one of the four row checks."""
     return integrity.check_row_rules(load_tables(spark, base, ["stations", "staff", "routes", "route_data"]))
 
 
 def check_max_length(spark: SparkSession, base: str) -> DataFrame:
+    """Text values over their length limit."""
     names = [n for n in TABLES if TABLES[n].max_length]
     return integrity.check_max_length(load_tables(spark, base, names))
 
 
 def check_delete_restrict(spark: SparkSession, base: str) -> DataFrame:
+    """For each delete request, the references that still hold its key."""
     return integrity.check_delete_restrict(
         load_change_input(spark, base, "delete_requests"), load_tables(spark, base)
     )
@@ -165,8 +175,6 @@ def validate_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
     """Write clean and quarantined copies of each table; report the two counts."""
-    from functools import reduce
-
     tables = load_tables(spark, base)
     out = new_output_dir(spark, "quarantine")
     vpath = f"{out}/violations"
@@ -188,6 +196,7 @@ def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_count_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """Net staff-count change per station from the staff feed."""
     return staff.staff_count_deltas(load_change_input(spark, base, "staff_changes"))
 
 
@@ -217,6 +226,7 @@ def recount_staff_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_count_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stations whose stored counter differs from the staff listed there."""
     stations, staff_t = _t(spark, base, "stations", "staff")
     return staff.staff_count_drift(stations, staff_t)
 
@@ -257,11 +267,13 @@ def validate_staff_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def insert_stations_with_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """New stations from requests, blanks taking the defaults, with new ids."""
     (stations,) = _t(spark, base, "stations")
     return stations_changes.insert_with_defaults(stations, load_change_input(spark, base, "station_requests"))
 
 
 def insert_stations_skip_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """New stations from requests, skipping repeated taxpayer numbers."""
     (stations,) = _t(spark, base, "stations")
     return stations_changes.insert_skip_conflicts(stations, load_change_input(spark, base, "station_requests"))
 
@@ -283,6 +295,7 @@ def register_stations_with_trains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trains_per_station_after_registration(spark: SparkSession, base: str) -> DataFrame:
+    """Trains per station name after registering the requested stations and trains."""
     out = _register(spark, base)
     return reports.trains_per_station(load_table(spark, out, "stations"), load_table(spark, out, "trains"))
 
@@ -295,6 +308,7 @@ def _route_lookups(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def coerce_route_edit_text(spark: SparkSession, base: str) -> DataFrame:
+    """The route form's text read as ids and times, naming unreadable fields."""
     return route_changes.coerce_edits(load_change_input(spark, base, "route_edits"))
 
 
@@ -312,6 +326,7 @@ def insert_routes_with_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def update_routes_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Routes patched by the form's updates; writes the patched table."""
     (routes,) = _t(spark, base, "routes")
     patched = route_changes.patch_routes(load_change_input(spark, base, "route_edits"), routes)
     path = f"{new_output_dir(spark, 'patched_routes')}/routes.parquet"
@@ -320,6 +335,7 @@ def update_routes_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_routes_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Routes deleted by the form with their stops; writes both tables."""
     routes, route_data = _t(spark, base, "routes", "route_data")
     edits = load_change_input(spark, base, "route_edits")
     report, rest, stops = route_changes.delete_routes(edits, routes, route_data)
@@ -352,6 +368,7 @@ def apply_route_edits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def departures_after_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Routes per departure station name after applying the route form's edits."""
     out = _apply_route_edits(spark, base)
     (stations,) = _t(spark, base, "stations")
     return reports.routes_per_departure(stations, load_table(spark, out, "routes"))
@@ -361,6 +378,7 @@ def departures_after_edits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_requested_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows named by each delete request's key."""
     parsed = deletes.parse_requests(load_change_input(spark, base, "delete_requests"))
     return deletes.matched_rows(parsed, load_tables(spark, base))
 
@@ -453,25 +471,30 @@ def generate_stations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generate_crews(spark: SparkSession, base: str) -> DataFrame:
+    """As many generated crews as ``base`` stores."""
     return generate.generate_crews(spark, _count(spark, base, "crews"))
 
 
 def generate_trains(spark: SparkSession, base: str) -> DataFrame:
+    """As many generated trains as ``base`` stores, at random stations and types."""
     c = {n: _count(spark, base, n) for n in ("trains", "stations", "train_types")}
     return generate.generate_trains(spark, c["trains"], c["stations"], c["train_types"])
 
 
 def generate_staff(spark: SparkSession, base: str) -> DataFrame:
+    """As many generated staff as ``base`` stores."""
     c = {n: _count(spark, base, n) for n in ("staff", "stations", "positions", "crews")}
     return generate.generate_staff(spark, c["staff"], c["stations"], c["positions"], c["crews"])
 
 
 def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+    """As many generated hourly routes as ``base`` stores."""
     c = {n: _count(spark, base, n) for n in ("routes", "stations", "trains", "crews")}
     return generate.generate_routes(spark, base_time, c["routes"], c["stations"], c["trains"], c["crews"])
 
 
 def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+    """A generated first stop for each stored route number."""
     c = {n: _count(spark, base, n) for n in ("routes", "stations")}
     return generate.generate_stops(spark, base_time, c["routes"], c["stations"])
 
