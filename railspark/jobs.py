@@ -69,10 +69,11 @@ def browse_table(
     term: str = "",
     sort_column: str = "inn",
     descending: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """The table browser on staff."""
     (staff,) = _t(spark, base, "staff")
-    return reports.browse(staff, ["inn"], search_column, term, sort_column, descending)
+    return reports.browse(staff, ["inn"], search_column, term, sort_column, descending, collation)
 
 
 def browse_routes(
@@ -82,10 +83,11 @@ def browse_routes(
     term: str = "",
     sort_column: str = "route_id",
     descending: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """The table browser on routes."""
     (routes,) = _t(spark, base, "routes")
-    return reports.browse(routes, ["route_id"], search_column, term, sort_column, descending)
+    return reports.browse(routes, ["route_id"], search_column, term, sort_column, descending, collation)
 
 
 def trains_per_station(spark: SparkSession, base: str, term: str = "", descending: bool = True) -> DataFrame:

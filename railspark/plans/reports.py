@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railspark.functions.expressions import matches_term
 from railspark.model import ADDRESS_PLACEHOLDER
@@ -26,9 +27,31 @@ def _count_order(count_col: str, descending: bool, *ties: str) -> list[Column]:
     return [c.desc() if descending else c.asc()] + [F.col(t).asc() for t in ties]
 
 
-def sort_key(column: str, descending: bool) -> Column:
-    """Typed sort on one column: NULLs last ascending and first descending."""
+# Display headers of the three count reports, in column order, as the station
+# staff know them: station, total trains; station, position, staff count;
+# departure station, route count.
+REPORT_LABELS = {
+    "trains_per_station": ("Вокзал", "Всего поездов"),
+    "staff_by_position": ("Вокзал", "Должность", "Кол-во сотрудников"),
+    "routes_per_departure": ("Станция отправления", "Кол-во маршрутов"),
+}
+
+
+def with_labels(report: DataFrame, name: str) -> DataFrame:
+    """The report with its columns renamed to the display headers (a projection only)."""
+    labels = REPORT_LABELS[name]
+    return report.select(*[F.col(c).alias(label) for c, label in zip(report.columns, labels)])
+
+
+def sort_key(column: str, descending: bool, collation: str | None = None) -> Column:
+    """Typed sort on one column: NULLs last ascending and first descending.
+
+    ``collation`` (for example ``"UNICODE_CI"`` or ``"ru"``) orders a text
+    column by that collation instead of binary order; searches never use it.
+    """
     c = F.col(column)
+    if collation is not None:
+        c = F.collate(c, collation)
     return c.desc_nulls_first() if descending else c.asc_nulls_last()
 
 
@@ -39,6 +62,7 @@ def browse(
     term: str | None = "",
     sort_column: str | None = None,
     descending: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Rows matching ``term`` on the text of ``search_column``, sorted, with ``row_pos``.
 
@@ -49,7 +73,9 @@ def browse(
     if search_column is not None:
         out = _filter_term(out, search_column, term)
     sort_column = sort_column or df.columns[0]
-    order = [sort_key(sort_column, descending)] + [F.col(k).asc_nulls_last() for k in key]
+    string_sort = isinstance(df.schema[sort_column].dataType, T.StringType)
+    order = [sort_key(sort_column, descending, collation if string_sort else None)]
+    order += [F.col(k).asc_nulls_last() for k in key]
     return with_positions(out.orderBy(*order), "row_pos")
 
 
