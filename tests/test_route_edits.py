@@ -196,3 +196,20 @@ def test_stream_of_edits_matches_batch_and_survives_restart(spark, tmp_path):
     _, want_routes, want_stops, _ = route_changes.apply_edits(edits, routes, stops, lookups)
     for a, b in ((got_routes, want_routes), (got_stops, want_stops)):
         assert sorted(map(repr, map(tuple, a.collect()))) == sorted(map(repr, map(tuple, b.collect())))
+
+
+def test_fold_carries_state_across_small_arrow_batches(spark):
+    """A route's events may span Arrow batches; tiny batches must not change the result."""
+    base = data_dir("odd")
+    routes, stops = load_table(spark, base, "routes"), load_table(spark, base, "route_data")
+    edits = load_change_input(spark, base, "route_edits")
+    lookups = {n: load_table(spark, base, n) for n in ("stations", "trains", "crews")}
+    results = []
+    for size in ("2", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            out, new_routes, _, _ = route_changes.apply_edits(edits, routes, stops, lookups)
+            results.append((sorted(map(tuple, out.collect())), sorted(map(repr, map(tuple, new_routes.collect())))))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert results[0] == results[1]
