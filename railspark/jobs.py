@@ -534,3 +534,9 @@ def departures_by_day(spark: SparkSession, base: str, term: str = "") -> DataFra
     """Routes per departure station name and day of departure."""
     stations, routes = _t(spark, base, "stations", "routes")
     return reports.departures_by_day(stations, routes, term)
+
+
+def stops_outside_route_times(spark: SparkSession, base: str) -> DataFrame:
+    """Stops whose times fall outside their route's departure and arrival."""
+    routes, route_data = _t(spark, base, "routes", "route_data")
+    return reports.stops_outside_route_times(routes, route_data)

@@ -302,3 +302,34 @@ FROM routes r JOIN stations s ON r.departure_station_id = s.station_id
 WHERE r.departure_time IS NOT NULL
 GROUP BY s.name, CAST(r.departure_time AS DATE)
 """
+
+
+def stops_outside_route_times(routes: DataFrame, route_data: DataFrame) -> DataFrame:
+    """Stops that arrive before their route departs or leave after it arrives.
+
+    A data-quality report, not a schema rule: NULL times pass, and stops of
+    routes that do not exist are left out. Routes are reduced to one row per
+    id (copies are exact) before the join on ``route_id``.
+    """
+    spans = routes.groupBy("route_id").agg(
+        F.min("departure_time").alias("route_departure"), F.max("arrival_time").alias("route_arrival")
+    )
+    early = F.coalesce(F.col("arrival_time") < F.col("route_departure"), F.lit(False))
+    late = F.coalesce(F.col("departure_time") > F.col("route_arrival"), F.lit(False))
+    return (
+        route_data.join(spans, "route_id")
+        .where(early | late)
+        .select("route_id", "stop_number", "station_id", early.alias("before_departure"), late.alias("after_arrival"))
+    )
+
+
+STOPS_OUTSIDE_ROUTE_TIMES_SQL = """
+WITH spans AS (
+  SELECT route_id, MIN(departure_time) AS dep, MAX(arrival_time) AS arr FROM routes GROUP BY route_id
+)
+SELECT d.route_id, d.stop_number, d.station_id,
+  COALESCE(d.arrival_time < s.dep, FALSE) AS before_departure,
+  COALESCE(d.departure_time > s.arr, FALSE) AS after_arrival
+FROM route_data d JOIN spans s ON d.route_id = s.route_id
+WHERE COALESCE(d.arrival_time < s.dep, FALSE) OR COALESCE(d.departure_time > s.arr, FALSE)
+"""

@@ -57,6 +57,7 @@ CASES = [
     (jobs.write_clustered_tables, tables.CLUSTERED_ROUTES_SQL),
     (jobs.stop_numbering_gaps, reports.STOP_NUMBERING_GAPS_SQL),
     (jobs.departures_by_day, reports.DEPARTURES_BY_DAY_SQL),
+    (jobs.stops_outside_route_times, reports.STOPS_OUTSIDE_ROUTE_TIMES_SQL),
 ]
 
 
