@@ -29,7 +29,7 @@ from railspark.functions.expressions import parse_id, parse_time
 from railspark.model import ROUTE_EDIT_FIELDS, ROUTES
 from railspark.operators.keys import broadcast_if_small, max_key, running_offsets
 from railspark.operators.patch import patch_by_key
-from railspark.session import materialize, new_output_dir
+from railspark.session import new_output_dir, reuse
 
 ID_FIELDS = ("route_id", "owner_station_id", "train_id", "departure_station_id", "arrival_station_id", "crew_id")
 TIME_FIELDS = ("departure_time", "arrival_time")
@@ -279,11 +279,11 @@ def apply_edits(
     """
     mark = max_key(routes, "route_id") if mark is None else mark
     keysets = lookup_keys(lookups)
-    c = materialize(with_lookups(coerce_edits(edits, keep_raw_id=True), keysets), "route_edits_read")
+    c = reuse(with_lookups(coerce_edits(edits, keep_raw_id=True), keysets))
 
     # Inserts: judged alone, numbered set-wise in entry order.
     ins_ok = c.where(_insert_ok(c)).drop("route_id")
-    inserted = materialize(running_offsets(ins_ok, "edit_id", mark, out_col="route_id"), "route_inserts")
+    inserted = reuse(running_offsets(ins_ok, "edit_id", mark, out_col="route_id"))
     ins_events = inserted.select(
         F.col("route_id").alias("key"), F.col("edit_id").alias("seq"), F.lit("insert").alias("event"),
         F.lit(None).cast("long").alias("copies"), *VALUE_FIELDS, *_OK,

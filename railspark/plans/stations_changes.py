@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from railspark.functions.expressions import over_length
 from railspark.model import ADDRESS_PLACEHOLDER
 from railspark.operators.keys import broadcast_if_small, max_key, running_offsets, running_offsets_many
-from railspark.session import materialize
+from railspark.session import reuse
 
 
 def _blank(c: str) -> Column:
@@ -101,7 +101,7 @@ def register_with_trains(
     numbered = running_offsets_many(
         accepted, "request_id", [("station_id", ms, None), ("first_train_id", mt, F.size("kept"))]
     ).withColumn("train_count", F.size("kept").cast("int"))
-    numbered = materialize(numbered, "registered_requests")
+    numbered = reuse(numbered)
 
     outcomes = (
         requests.select("request_id")

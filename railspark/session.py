@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
@@ -59,3 +60,15 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a frame that several later steps read, in memory and on local disk.
+
+    For intermediate frames of short, deterministic lineage: if an executor
+    is lost, Spark recomputes the lost blocks from that lineage. Long or
+    costly lineage is cut with :func:`materialize` instead. The frames kept
+    this way are change batches and requests, small next to the tables; the
+    block manager evicts them first when memory runs short.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
