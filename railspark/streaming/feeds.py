@@ -24,6 +24,7 @@ same version from the same input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,8 +75,10 @@ def _last_commit(spark: SparkSession, root: str, before: int | None = None):
     """(batch_id, mark, stops_batch) of the newest committed batch, before ``before`` if given."""
     try:
         commits = spark.read.schema(_COMMITS).parquet(f"{root}/commits")
-    except Exception:  # no commit yet: the folder does not exist
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":  # no batch committed yet
+            return None
+        raise
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)
     row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "mark", "stops_batch").first()
