@@ -186,11 +186,15 @@ def quarantine_invalid_rows(spark: SparkSession, base: str) -> DataFrame:
     for name, (kept, bad) in integrity.quarantine(tables, violations).items():
         kept.write.parquet(f"{out}/clean/{name}.parquet")
         bad.write.parquet(f"{out}/quarantined/{name}.parquet")
-        k = spark.read.parquet(f"{out}/clean/{name}.parquet").agg(F.count(F.lit(1)).alias("kept_rows"))
-        q = spark.read.parquet(f"{out}/quarantined/{name}.parquet").agg(
-            F.count(F.lit(1)).alias("quarantined_rows")
+        k = spark.read.parquet(f"{out}/clean/{name}.parquet").select(F.lit(1).alias("_k"), F.lit(0).alias("_q"))
+        q = spark.read.parquet(f"{out}/quarantined/{name}.parquet").select(F.lit(0).alias("_k"), F.lit(1).alias("_q"))
+        parts.append(
+            k.unionByName(q).agg(
+                F.lit(name).alias("table_name"),
+                F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("kept_rows"),
+                F.coalesce(F.sum("_q"), F.lit(0)).cast("bigint").alias("quarantined_rows"),
+            )
         )
-        parts.append(k.crossJoin(q).select(F.lit(name).alias("table_name"), "kept_rows", "quarantined_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
