@@ -463,10 +463,6 @@ def write_clustered_tables(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, out, "routes")
 
 
-# Generated timetables start from this hour unless a base time is given.
-DEFAULT_BASE_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
-
-
 def _count(spark: SparkSession, base: str, name: str) -> int:
     return load_table(spark, base, name).count()
 
@@ -493,19 +489,21 @@ def generate_staff(spark: SparkSession, base: str) -> DataFrame:
     return generate.generate_staff(spark, c["staff"], c["stations"], c["positions"], c["crews"])
 
 
-def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:
     """As many generated hourly routes as ``base`` stores."""
     c = {n: _count(spark, base, n) for n in ("routes", "stations", "trains", "crews")}
-    return generate.generate_routes(spark, base_time, c["routes"], c["stations"], c["trains"], c["crews"])
+    b = base_time or generate.read_clock(spark)
+    return generate.generate_routes(spark, b, c["routes"], c["stations"], c["trains"], c["crews"])
 
 
-def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:
     """A generated first stop for each stored route number."""
     c = {n: _count(spark, base, n) for n in ("routes", "stations")}
-    return generate.generate_stops(spark, base_time, c["routes"], c["stations"])
+    b = base_time or generate.read_clock(spark)
+    return generate.generate_stops(spark, b, c["routes"], c["stations"])
 
 
-def seed_database(spark: SparkSession, base: str, base_time: dt.datetime = DEFAULT_BASE_TIME) -> DataFrame:
+def seed_database(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:
     """Recreate the eight tables with only the seed network; report row counts.
 
     The stored tables' schemas are checked, their rows are never read. The
@@ -515,7 +513,7 @@ def seed_database(spark: SparkSession, base: str, base_time: dt.datetime = DEFAU
         load_table(spark, base, name)
     out = new_output_dir(spark, "seed")
     recreate_tables(spark, out)
-    write_snapshot(generate.seed_tables(spark, base_time), out, mode="overwrite")
+    write_snapshot(generate.seed_tables(spark, base_time or generate.read_clock(spark)), out, mode="overwrite")
     seeded = load_tables(spark, out)
     marks.next_ids({"stations": seeded["stations"]}).write.parquet(f"{out}/_marks.parquet")
     return row_counts(spark, seeded)
