@@ -8,6 +8,8 @@ import datetime as dt
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -213,3 +215,38 @@ def test_fold_carries_state_across_small_arrow_batches(spark):
         finally:
             spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert results[0] == results[1]
+
+
+_ID_TEXT = st.sampled_from(["", "1", "2", "7", " 1 ", "1.5"])
+_TIME_TEXT = st.sampled_from(["", "2026-05-01 10:00", "2026-05-01 12:00", "2026-05-01T09:00:00.5", "2026-13-01"])
+_EDIT = st.tuples(
+    st.sampled_from(["insert", "update", "delete"]),
+    st.sampled_from(["", "10", "11", "12", "13", "x"]),
+    _ID_TEXT, st.sampled_from(["", "5", "6"]), _ID_TEXT, _ID_TEXT, _TIME_TEXT, _TIME_TEXT,
+    st.sampled_from(["", "9", "8"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_EDIT, min_size=1, max_size=10))
+def test_random_edit_sequences_match_the_model(spark, edits_spec):
+    """Made-up edits over a tiny network with a repeated stored route."""
+    t0 = dt.datetime(2026, 5, 1, 8, 0)
+    stations = spark.createDataFrame([(1, "А", None, None, 0), (2, "Б", None, None, 0)], STATIONS.schema)
+    trains = spark.createDataFrame([(5, 1, 1, "Поезд")], TRAINS.schema)
+    crews = spark.createDataFrame([(9, "Бригада")], CREWS.schema)
+    stored = [(10, 1, 5, 1, 2, t0, t0 + dt.timedelta(hours=3), None)] * 2 + [(11, 2, 5, 2, 1, t0, None, 9)]
+    stop_rows = [(10, 1, 2, t0, t0 + dt.timedelta(minutes=5)), (11, 1, 1, None, None), (12, 1, 1, None, None)]
+    routes = spark.createDataFrame(stored, ROUTES.schema)
+    stops = spark.createDataFrame(stop_rows, ROUTE_DATA.schema)
+    rows = [(i + 1, *e, t0) for i, e in enumerate(edits_spec)]
+    edits = spark.createDataFrame(rows, ROUTE_EDITS_SCHEMA)
+    lookups = {"stations": stations, "trains": trains, "crews": crews}
+    outcomes, new_routes, new_stops, _ = route_changes.apply_edits(edits, routes, stops, lookups)
+    want_out, want_routes, want_stops = model(
+        _rows(routes), _rows(stops), _rows(edits), {1, 2}, {5}, {9}
+    )
+    assert {r["edit_id"]: (r["outcome"], r["route_id"]) for r in outcomes.collect()} == want_out
+    cols, scols = routes.columns, stops.columns
+    assert sorted(_key(r, cols) for r in _rows(new_routes)) == sorted(_key(r, cols) for r in want_routes)
+    assert sorted(_key(r, scols) for r in _rows(new_stops)) == sorted(_key(r, scols) for r in want_stops)
