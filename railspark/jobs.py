@@ -76,6 +76,21 @@ def browse_table(
     return reports.browse(staff, ["inn"], search_column, term, sort_column, descending, collation)
 
 
+def browse(
+    spark: SparkSession,
+    base: str,
+    table: str = "stations",
+    search_column: str | None = None,
+    term: str = "",
+    sort_column: str | None = None,
+    descending: bool = False,
+    collation: str | None = None,
+) -> DataFrame:
+    """The table browser on any of the eight tables; sorts on the first column by default."""
+    (df,) = _t(spark, base, table)
+    return reports.browse(df, list(TABLES[table].key), search_column, term, sort_column, descending, collation)
+
+
 def browse_routes(
     spark: SparkSession,
     base: str,
