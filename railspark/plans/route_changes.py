@@ -173,6 +173,7 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("exists", T.BooleanType()),
         T.StructField("deleted", T.BooleanType()),
         T.StructField("copies", T.LongType()),
+        T.StructField("inserted", T.BooleanType()),
         *[T.StructField(f, ROUTES.schema[f].dataType) for f in VALUE_FIELDS],
     ]
 )
@@ -200,6 +201,7 @@ def _fold_routes(batches):
                 "exists": state["exists"],
                 "deleted": state["deleted"],
                 "copies": state["copies"],
+                "inserted": state["inserted"],
                 **{f: state["row"].get(f) for f in VALUE_FIELDS},
             }
         return None
@@ -220,7 +222,8 @@ def _fold_routes(batches):
                 if f:
                     out.append(f)
                 cur_key = key
-                state = {"exists": False, "deleted": False, "copies": 0, "row": {}, "oks": {}, "touched": False}
+                state = {"exists": False, "deleted": False, "copies": 0, "row": {}, "oks": {}, "touched": False,
+                         "inserted": False}
             ev = r["event"]
             if ev == "stored":
                 state.update(
@@ -234,7 +237,8 @@ def _fold_routes(batches):
             outcome = "no_op"
             if ev == "insert":
                 state.update(
-                    exists=True, copies=1, row={f: r[f] for f in VALUE_FIELDS}, oks={k: r[k] for k in _OK}
+                    exists=True, copies=1, inserted=True, row={f: r[f] for f in VALUE_FIELDS},
+                    oks={k: r[k] for k in _OK},
                 )
                 outcome = "applied"
             elif ev == "update" and state["exists"]:
@@ -256,7 +260,8 @@ def _fold_routes(batches):
                 outcome = "applied"
             out.append(
                 {"kind": "edit", "edit_id": r["seq"], "outcome": outcome, "route_id": key,
-                 "exists": None, "deleted": None, "copies": None, **{f: None for f in VALUE_FIELDS}}
+                 "exists": None, "deleted": None, "copies": None, "inserted": None,
+                 **{f: None for f in VALUE_FIELDS}}
             )
         if out:
             yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
@@ -338,12 +343,21 @@ def apply_edits(
         F.coalesce(F.col("new_id"), F.col("route_id")).alias("route_id"),
     )
 
+    # Final tables: untouched routes as stored; every stored copy of a touched
+    # route that still exists takes the route's final values (a join, so any
+    # number of copies stays spread over tasks); inserted routes come from the fold.
     final = folded.where(F.col("kind") == "route")
-    kept_routes = routes.join(final.select(F.col("route_id").alias("_k")), routes["route_id"] == F.col("_k"), "left_anti")
-    changed = final.where("exists").select(
-        "route_id", *VALUE_FIELDS, F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_c")
-    ).drop("_c")
-    new_routes = kept_routes.unionByName(changed.select(*ROUTES.columns))
+    touched_ids = final.select(F.col("route_id").alias("_k"))
+    kept_routes = routes.join(touched_ids, routes["route_id"] == touched_ids["_k"], "left_anti")
+    alive = final.where(F.col("exists") & ~F.col("inserted")).select(
+        F.col("route_id").alias("_k"), *[F.col(f).alias(f"_v_{f}") for f in VALUE_FIELDS]
+    )
+    alive = broadcast_if_small(alive)
+    restated = routes.select("route_id").join(alive, F.col("route_id") == alive["_k"]).select(
+        "route_id", *[F.col(f"_v_{f}").alias(f) for f in VALUE_FIELDS]
+    )
+    created = final.where(F.col("exists") & F.col("inserted")).select(*ROUTES.columns)
+    new_routes = kept_routes.unionByName(restated).unionByName(created)
     deleted = final.where("deleted").select("route_id")
     new_stops = route_data.join(deleted, "route_id", "left_anti")
     new_mark = inserted.agg(F.max("route_id")).first()[0]
