@@ -279,6 +279,7 @@ def validate_staff_changes(spark: SparkSession, base: str) -> DataFrame:
     problems = staff.validate_staff_changes(changes)
     problems.write.parquet(f"{out}/problems.parquet")
     found = spark.read.parquet(f"{out}/problems.parquet")
+    # At most seven kinds of problem per change, so the per-change list stays small.
     flagged = found.groupBy("change_id").agg(F.array_sort(F.collect_set("problem")).alias("problems"))
     changes.join(flagged, "change_id").write.parquet(f"{out}/quarantine.parquet")
     return found
