@@ -250,3 +250,27 @@ def test_random_edit_sequences_match_the_model(spark, edits_spec):
     cols, scols = routes.columns, stops.columns
     assert sorted(_key(r, cols) for r in _rows(new_routes)) == sorted(_key(r, cols) for r in want_routes)
     assert sorted(_key(r, scols) for r in _rows(new_stops)) == sorted(_key(r, scols) for r in want_stops)
+
+
+def test_every_copy_of_an_edited_route_takes_the_patch(spark):
+    """Made-up network: one stored route repeated 2,000 times, then patched."""
+    t0 = dt.datetime(2026, 5, 1, 8, 0)
+    stations = spark.createDataFrame([(1, "А", None, None, 0), (2, "Б", None, None, 0)], STATIONS.schema)
+    trains = spark.createDataFrame([(5, 1, 1, "Поезд")], TRAINS.schema)
+    crews = spark.createDataFrame([(9, "Бригада")], CREWS.schema)
+    values = (10, 1, 5, 1, 2, t0, t0 + dt.timedelta(hours=3), None)
+    copies = spark.range(2000).select(
+        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, ROUTES.schema.fields)]
+    )
+    routes = copies.unionByName(
+        spark.createDataFrame([(11, 2, 5, 2, 1, t0, t0 + dt.timedelta(hours=1), 9)], ROUTES.schema)
+    )
+    stops = spark.createDataFrame([], ROUTE_DATA.schema)
+    edits = spark.createDataFrame(
+        [(1, "update", "10", "2", "", "", "", "", "", "9", t0)], ROUTE_EDITS_SCHEMA
+    )
+    lookups = {"stations": stations, "trains": trains, "crews": crews}
+    outcomes, new_routes, _, _ = route_changes.apply_edits(edits, routes, stops, lookups)
+    assert [tuple(r) for r in outcomes.collect()] == [(1, "applied", 10)]
+    got = new_routes.groupBy("route_id", "owner_station_id", "crew_id").count().orderBy("route_id").collect()
+    assert [tuple(r) for r in got] == [(10, 2, 9, 2000), (11, 2, 9, 1)]
