@@ -274,3 +274,26 @@ def test_every_copy_of_an_edited_route_takes_the_patch(spark):
     assert [tuple(r) for r in outcomes.collect()] == [(1, "applied", 10)]
     got = new_routes.groupBy("route_id", "owner_station_id", "crew_id").count().orderBy("route_id").collect()
     assert [tuple(r) for r in got] == [(10, 2, 9, 2000), (11, 2, 9, 1)]
+
+
+def test_departures_after_edits_match_the_model(spark):
+    base = data_dir("sf0.01")
+    routes, stops = load_table(spark, base, "routes"), load_table(spark, base, "route_data")
+    edits = load_change_input(spark, base, "route_edits")
+    stations = load_table(spark, base, "stations")
+    lookups = {n: load_table(spark, base, n) for n in ("stations", "trains", "crews")}
+    _, want_routes, _ = model(
+        _rows(routes), _rows(stops), _rows(edits),
+        {r[0] for r in stations.select("station_id").collect()},
+        {r[0] for r in lookups["trains"].select("train_id").collect()},
+        {r[0] for r in lookups["crews"].select("crew_id").collect()},
+    )
+    names = {r.station_id: r.name for r in stations.collect()}
+    counts = {}
+    for r in want_routes:
+        name = names.get(r["departure_station_id"])
+        if name is not None:
+            counts[name] = counts.get(name, 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    got = [tuple(r) for r in jobs.departures_after_edits(spark, base).collect()]
+    assert got == want
