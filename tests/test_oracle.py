@@ -68,3 +68,20 @@ def test_job_matches_sql(spark, folder, job, sql):
     got = norm_rows(job(spark, base).collect())
     want = norm_rows(duck(base).execute(sql).fetchall())
     assert got == want
+
+
+ORDERED = [
+    (jobs.trains_per_station, reports.TRAINS_PER_STATION_SQL, "total_trains DESC, station_name"),
+    (jobs.staff_by_position, reports.STAFF_BY_POSITION_SQL, "staff_total DESC, station_name, position_name"),
+    (jobs.routes_per_departure, reports.ROUTES_PER_DEPARTURE_SQL, "total_routes DESC, station_name"),
+    (jobs.stops_per_station, reports.STOPS_PER_STATION_SQL, "total_stops DESC, station_name"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,order", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_report_order(spark, folder, job, sql, order):
+    base = data_dir(folder)
+    got = [tuple(r) for r in job(spark, base).collect()]
+    want = duck(base).execute(f"SELECT * FROM ({sql}) ORDER BY {order}").fetchall()
+    assert got == [tuple(r) for r in want]
