@@ -85,3 +85,17 @@ def test_report_order(spark, folder, job, sql, order):
     got = [tuple(r) for r in job(spark, base).collect()]
     want = duck(base).execute(f"SELECT * FROM ({sql}) ORDER BY {order}").fetchall()
     assert got == [tuple(r) for r in want]
+
+
+@pytest.mark.parametrize("term", ["вокзал", "ВОКЗАЛ", "_а", "ск%й", "1"])
+def test_report_terms_match_ilike(spark, term):
+    base = data_dir("sf0.01")
+    got = [tuple(r) for r in jobs.trains_per_station(spark, base, term=term).collect()]
+    sql = f"""
+        SELECT s.name, CAST(COUNT(t.train_id) AS BIGINT) AS n
+        FROM stations s LEFT JOIN trains t ON s.station_id = t.station_id
+        WHERE s.name ILIKE '%' || ? || '%' ESCAPE '\\'
+        GROUP BY s.name ORDER BY n DESC, s.name
+    """
+    want = [tuple(r) for r in duck(base).execute(sql, [term]).fetchall()]
+    assert got == want
