@@ -1,7 +1,7 @@
 """Distributed numbering: consecutive keys, running offsets and row positions.
 
 A global ``row_number()`` over an unpartitioned window moves every row into one
-task. These helpers instead split the ordering column into balanced ranges,
+task. These helpers instead deal the rows into balanced ranges of the ordering,
 count each range (one small row per range), turn the counts into offsets and
 number the rows of each range independently.
 """
@@ -11,36 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.session import shared_dir
+from railspark.session import materialize, shared_dir
 
 # Upper bound for a broadcast side given only a row count check.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting at most ``max_rows + 1`` rows.
+    """Hint a broadcast only after counting the rows.
 
     Beyond the bound the frame is returned unchanged and Spark plans a
     shuffled join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
-def _buckets(df: DataFrame, order_col: str, n: int) -> Column:
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, 0.001) if b is not None))
-    c = F.col(order_col)
-    b = F.lit(0)
-    for x in bounds:
-        b = b + F.when(c > F.lit(x), 1).otherwise(0)
-    return b
-
-
 def running_offsets(
     df: DataFrame,
-    order_col: str,
+    order_col: str | list[str],
     start: int,
     size: Column | None = None,
     out_col: str = "first_id",
@@ -48,43 +38,46 @@ def running_offsets(
 ) -> DataFrame:
     """Add ``out_col`` = start + 1 + sum of ``size`` over all rows before this one.
 
-    ``order_col`` must be numeric and unique. With ``size`` left out every row
-    takes one id, so the result is start + 1, start + 2, ... in order. Rows with
-    a NULL ``order_col`` are not allowed.
+    ``order_col`` (one column or several) must be unique. With ``size`` left out
+    every row takes one id, so the result is start + 1, start + 2, ... in order.
     """
     return running_offsets_many(df, order_col, [(out_col, start, size)], buckets)
 
 
 def running_offsets_many(
     df: DataFrame,
-    order_col: str,
+    order_col: str | list[str],
     specs: list[tuple[str, int, Column | None]],
     buckets: int | None = None,
 ) -> DataFrame:
     """Several running offsets over one ordering, in one pass.
 
     Each spec ``(out_col, start, size)`` adds ``out_col`` = start + 1 + the sum
-    of ``size`` (1 when None) over the rows before this one. The ordering
-    column is split into balanced ranges by its approximate quantiles; each
-    range is summed (one small row per range), the sums become range offsets,
-    and rows are numbered within their range by a window partitioned by range.
+    of ``size`` (1 when None) over the rows before this one. Rows are dealt into
+    balanced ranges of the ordering and written once with their range's number,
+    so that a task run again cannot move a row to another range. Each range is
+    summed (one small row per range), the sums become range offsets, and rows
+    are numbered within their range.
     """
     spark = df.sparkSession
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = df.withColumn("_b", _buckets(df, order_col, max(1, n)))
+    sized = df
     for i, (_, _, size) in enumerate(specs):
         sized = sized.withColumn(f"_s{i}", (size if size is not None else F.lit(1)).cast("bigint"))
-    totals = sized.groupBy("_b").agg(*[F.sum(f"_s{i}").alias(f"_t{i}") for i in range(len(specs))])
-    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = sized.repartitionByRange(max(1, n), *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    totals = ranged.groupBy("_range").agg(*[F.sum(f"_s{i}").alias(f"_t{i}") for i in range(len(specs))])
+    upto = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
     offsets = totals.select(
-        "_b", *[(F.sum(f"_t{i}").over(upto) - F.col(f"_t{i}")).alias(f"_o{i}") for i in range(len(specs))]
+        "_range", *[(F.sum(f"_t{i}").over(upto) - F.col(f"_t{i}")).alias(f"_o{i}") for i in range(len(specs))]
     )
-    within = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    out = sized.join(F.broadcast(offsets), "_b")
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offsets), "_range")  # one row per range
     for i, (col, start, _) in enumerate(specs):
         before = F.sum(f"_s{i}").over(within) - F.col(f"_s{i}")
         out = out.withColumn(col, F.lit(start) + F.col(f"_o{i}") + before + F.lit(1))
-    drop = ["_b"] + [f"_s{i}" for i in range(len(specs))] + [f"_o{i}" for i in range(len(specs))]
+    drop = ["_range"] + [f"_s{i}" for i in range(len(specs))] + [f"_o{i}" for i in range(len(specs))]
     return out.drop(*drop)
 
 
