@@ -72,7 +72,8 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     chunks = materialize(found.mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, end int"), "chunks")
     kept = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    kept = kept.where(F.col("kept_in") < F.col("last")).select("digest", "kept_in")
+    # Written first, so that the join shuffles both sides itself and can split a very common chunk.
+    kept = materialize(kept.where(F.col("kept_in") < F.col("last")).select("digest", "kept_in"), "repeated-chunks")
     repeated = chunks.join(kept, "digest").where(F.col("doc_id") > F.col("kept_in"))
     along = Window.partitionBy("doc_id").orderBy("start", "end")
     follows = (F.lag("end").over(along) == F.col("start")) & (F.lag("kept_in").over(along) == F.col("kept_in"))

@@ -190,6 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     classes = firsts.join(grouped, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")
     )
+    # Written first, so that the join shuffles both sides itself and can split a large group of equal texts.
+    classes = materialize(classes, "simhash-classes")
     return prints.join(classes, "fingerprint", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
