@@ -33,7 +33,7 @@ KNOWN_WORDS = 500_000
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     return Tokenizer.from_str(definition), {}
 
@@ -41,17 +41,25 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def token_ids(texts: list[str], definition: str) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
-    The vocabulary drops white space and never joins words across it, so each
-    distinct word between spaces is tokenized once and remembered.
+    The vocabulary ignores case, drops white space, never joins words across it
+    and splits punctuation off. So each distinct word is tokenized once and
+    remembered, without the full stop or comma behind it. Texts that may hold a
+    special token, where case counts, are tokenized whole.
     """
     tokenizer, known = _tokenizer(definition)
-    split = [text.replace("\n", " ").split(" ") for text in texts]
+    encode = lambda parts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    new = list(set().union(*split) - known.keys())
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    split = [[] if "<|" in text else text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+    new = set().union(*split).difference(known)
+    marked = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+    plain = list(new.difference(marked).union(marked.values(), (b".", b",")).difference(known))
+    known.update(zip(plain, encode([w.decode() for w in plain])))
+    known.update((w, known[stem] + known[w[-1:]]) for w, stem in marked.items())
+    return [
+        encode([text])[0] if "<|" in text else b"".join(map(known.__getitem__, words))
+        for text, words in zip(texts, split)
+    ]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
