@@ -483,40 +483,30 @@ def _count(spark: SparkSession, base: str, name: str) -> int:
     return load_table(spark, base, name).count()
 
 
-def generate_stations(spark: SparkSession, base: str) -> DataFrame:
-    """As many generated stations as ``base`` stores, cycling the city list."""
-    return generate.generate_stations(spark, generate.CITIES, _count(spark, base, "stations"))
+def generate_trains(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """``n`` generated trains (as many as ``base`` stores by default), at random stations and types."""
+    c = {t: _count(spark, base, t) for t in ("trains", "stations", "train_types")}
+    return generate.generate_trains(spark, c["trains"] if n is None else n, c["stations"], c["train_types"])
 
 
-def generate_crews(spark: SparkSession, base: str) -> DataFrame:
-    """As many generated crews as ``base`` stores."""
-    return generate.generate_crews(spark, _count(spark, base, "crews"))
+def generate_staff(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """``n`` generated staff, as many as ``base`` stores by default."""
+    c = {t: _count(spark, base, t) for t in ("staff", "stations", "positions", "crews")}
+    return generate.generate_staff(spark, c["staff"] if n is None else n, c["stations"], c["positions"], c["crews"])
 
 
-def generate_trains(spark: SparkSession, base: str) -> DataFrame:
-    """As many generated trains as ``base`` stores, at random stations and types."""
-    c = {n: _count(spark, base, n) for n in ("trains", "stations", "train_types")}
-    return generate.generate_trains(spark, c["trains"], c["stations"], c["train_types"])
-
-
-def generate_staff(spark: SparkSession, base: str) -> DataFrame:
-    """As many generated staff as ``base`` stores."""
-    c = {n: _count(spark, base, n) for n in ("staff", "stations", "positions", "crews")}
-    return generate.generate_staff(spark, c["staff"], c["stations"], c["positions"], c["crews"])
-
-
-def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:
-    """As many generated hourly routes as ``base`` stores."""
-    c = {n: _count(spark, base, n) for n in ("routes", "stations", "trains", "crews")}
+def generate_routes(spark: SparkSession, base: str, base_time: dt.datetime | None = None, n: int | None = None) -> DataFrame:
+    """``n`` generated hourly routes, as many as ``base`` stores by default."""
+    c = {t: _count(spark, base, t) for t in ("routes", "stations", "trains", "crews")}
     b = base_time or generate.read_clock(spark)
-    return generate.generate_routes(spark, b, c["routes"], c["stations"], c["trains"], c["crews"])
+    return generate.generate_routes(spark, b, c["routes"] if n is None else n, c["stations"], c["trains"], c["crews"])
 
 
-def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:
-    """A generated first stop for each stored route number."""
-    c = {n: _count(spark, base, n) for n in ("routes", "stations")}
+def generate_stops(spark: SparkSession, base: str, base_time: dt.datetime | None = None, n: int | None = None) -> DataFrame:
+    """A generated first stop for routes 1 to ``n``, as many as ``base`` stores by default."""
+    c = {t: _count(spark, base, t) for t in ("routes", "stations")}
     b = base_time or generate.read_clock(spark)
-    return generate.generate_stops(spark, b, c["routes"], c["stations"])
+    return generate.generate_stops(spark, b, c["routes"] if n is None else n, c["stations"])
 
 
 def seed_database(spark: SparkSession, base: str, base_time: dt.datetime | None = None) -> DataFrame:

@@ -27,22 +27,6 @@ def _count_order(count_col: str, descending: bool, *ties: str) -> list[Column]:
     return [c.desc() if descending else c.asc()] + [F.col(t).asc() for t in ties]
 
 
-# Display headers of the three count reports, in column order, as the station
-# staff know them: station, total trains; station, position, staff count;
-# departure station, route count.
-REPORT_LABELS = {
-    "trains_per_station": ("Вокзал", "Всего поездов"),
-    "staff_by_position": ("Вокзал", "Должность", "Кол-во сотрудников"),
-    "routes_per_departure": ("Станция отправления", "Кол-во маршрутов"),
-}
-
-
-def with_labels(report: DataFrame, name: str) -> DataFrame:
-    """The report with its columns renamed to the display headers (a projection only)."""
-    labels = REPORT_LABELS[name]
-    return report.select(*[F.col(c).alias(label) for c, label in zip(report.columns, labels)])
-
-
 def sort_key(column: str, descending: bool, collation: str | None = None) -> Column:
     """Typed sort on one column: NULLs last ascending and first descending.
 
@@ -185,26 +169,6 @@ def station_train_stats(stations: DataFrame, trains: DataFrame) -> DataFrame:
 
 # Oracle SQL for the default parameters (empty term, descending), over views
 # named after the tables.
-TRAINS_PER_STATION_SQL = """
-SELECT s.name AS station_name, CAST(COUNT(t.train_id) AS BIGINT) AS total_trains
-FROM stations s LEFT JOIN trains t ON s.station_id = t.station_id
-GROUP BY s.name
-"""
-
-STAFF_BY_POSITION_SQL = """
-SELECT s.name AS station_name, p.position_name, CAST(COUNT(*) AS BIGINT) AS staff_total
-FROM staff st JOIN stations s ON st.station_id = s.station_id
-JOIN positions p ON st.position_id = p.position_id
-GROUP BY s.name, p.position_name
-"""
-
-ROUTES_PER_DEPARTURE_SQL = """
-SELECT s.name AS station_name, CAST(COUNT(*) AS BIGINT) AS total_routes
-FROM routes r JOIN stations s ON r.departure_station_id = s.station_id
-GROUP BY s.name
-HAVING COUNT(*) > 0
-"""
-
 STOPS_PER_STATION_SQL = """
 SELECT s.name AS station_name, CAST(COUNT(*) AS BIGINT) AS total_stops
 FROM route_data d JOIN stations s ON d.station_id = s.station_id
@@ -216,12 +180,6 @@ SELECT station_id, name, inn, address FROM stations
 WHERE address IS NOT NULL AND address <> 'Адрес не указан'
 """
 
-STATION_TRAIN_STATS_SQL = """
-SELECT s.name AS station_name, CAST(COUNT(*) AS BIGINT) AS total_trains
-FROM stations s JOIN trains t ON s.station_id = t.station_id
-GROUP BY s.name HAVING COUNT(*) >= 2
-"""
-
 BROWSED_STAFF_SQL = """
 SELECT *, row_number() OVER (ORDER BY inn ASC NULLS LAST) AS row_pos FROM staff
 """

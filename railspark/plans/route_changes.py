@@ -10,7 +10,7 @@ earlier ones left. Inserts depend only on the lookup tables, so they are
 judged and numbered set-wise first. Updates and deletes depend on earlier
 edits of the same route only, so the edits are shuffled by route id, sorted by
 entry order within each partition, and folded per route in a streaming
-``mapInPandas`` pass that carries one small state per route and never holds a
+``mapInArrow`` pass that carries one small state per route and never holds a
 whole route's edits in memory. The lookups the fold needs (does this station,
 train or crew exist?) are joined in beforehand, so the fold itself only
 compares values.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,9 +181,18 @@ _FOLD_SCHEMA = T.StructType(
 _OK = [f"ok_{f}" for f, _ in LOOKUPS]
 
 
+def _folded_schema(events: pa.Schema) -> pa.Schema:
+    """Arrow form of the fold's result; route values keep the types they came with."""
+    own = {"kind": pa.string(), "edit_id": pa.int64(), "outcome": pa.string(), "route_id": pa.int64(), "exists": pa.bool_(),
+           "deleted": pa.bool_(), "copies": pa.int64(), "inserted": pa.bool_()}
+    return pa.schema([(n, own[n] if n in own else events.field(n).type) for n in _FOLD_SCHEMA.fieldNames()])
+
+
 def _fold_routes(batches):
     """Fold the sorted events of each route; emits outcomes and final states.
 
+    Values stay in Arrow's types, which hold every id and every time exactly.
+
     Input rows are sorted by (key, seq): the stored state of a route (seq -1)
     comes first, then its edits in entry order. State survives across Arrow
     batches, so a route's events may span several of them.
@@ -212,10 +221,10 @@ def _fold_routes(batches):
         dep, arr = row["departure_time"], row["arrival_time"]
         return refs and crew and dep is not None and arr is not None and arr > dep
 
-    for pdf in batches:
+    for batch in batches:
         out = []
-        recs = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-        for r in recs:
+        schema = _folded_schema(batch.schema)
+        for r in batch.to_pylist():
             key = r["key"]
             if key != cur_key:
                 f = flush()
@@ -264,10 +273,10 @@ def _fold_routes(batches):
                  **{f: None for f in VALUE_FIELDS}}
             )
         if out:
-            yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
     f = flush()
     if f:
-        yield pd.DataFrame([f], columns=_FOLD_SCHEMA.fieldNames())
+        yield pa.RecordBatch.from_pylist([f], schema=schema)
 
 
 def apply_edits(
@@ -315,7 +324,7 @@ def apply_edits(
     folded = (
         events.repartition("key")
         .sortWithinPartitions("key", "seq")
-        .mapInPandas(_fold_routes, _FOLD_SCHEMA)
+        .mapInArrow(_fold_routes, _FOLD_SCHEMA)
     )
     spark = edits.sparkSession
     fold_path = new_output_dir(spark, "route_edit_fold")

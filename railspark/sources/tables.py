@@ -6,6 +6,8 @@ columns or types differ from the declaration is refused before any row is read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +47,17 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table with its declared schema after checking the file's own."""
+    """Read one table with its declared schema after checking that of every part file.
+
+    Only file footers are read for the check, several at a time.
+    """
     declared = schema_of(name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    files = table.inputFiles() or [path]
+    with ThreadPoolExecutor(16) as pool:
+        for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(name, found, declared)
+    return table
 
 
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:

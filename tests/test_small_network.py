@@ -1,89 +1,124 @@
-"""A small hand-checked network: four stations, eight trains, twelve staff, seven routes.
+"""A branch line made up for the test: every expected row is worked out by hand.
 
-The stations, names, addresses and times are made up for the test; the keys
-and references follow a small seed network whose results were worked out by hand.
+Two of its five stations share a name, one has no trains and one no address.
 """
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
+from railspark import jobs
 from railspark.model import DELETE_REQUESTS_SCHEMA, ROUTE_EDITS_SCHEMA, TABLES
+from railspark.operators.keys import running_offsets
 from railspark.plans import deletes, integrity, reports, route_changes, staff
+from railspark.sources.tables import SchemaMismatch, load_table
 
-T0 = dt.datetime(2026, 4, 1, 8, 0)
+DAY = dt.datetime(2026, 9, 14)
+
+
+def at(hour: int) -> dt.datetime:
+    return DAY + dt.timedelta(hours=hour)
 
 
 @pytest.fixture(scope="module")
 def net(spark):
-    h = dt.timedelta(hours=1)
     rows = {
-        "stations": [(1, "S1", "1234567890", "г. Тула, ул. Путейская, 1", 0),
-                     (2, "S2", "2234567890", "г. Орёл, ул. Вокзальная, 2", 0),
-                     (3, "S3", "3234567890", "г. Курск, пл. Привокзальная, 3", 0),
-                     (4, "S4", "4234567890", "г. Брянск, ул. Станционная, 4", 0)],
-        "train_types": [(i, f"Тип {i}") for i in range(1, 5)],
-        "positions": [(i, f"Должность {i}") for i in range(1, 10)],
-        "crews": [(i, f"Бригада {i}") for i in range(1, 4)],
-        "trains": [(i + 1, s, t, f"Поезд {i + 1}") for i, (s, t) in
-                   enumerate([(1, 3), (2, 4), (3, 3), (2, 1), (1, 2), (1, 2), (2, 4), (4, 1)])],
-        "staff": [(f"{100000000000 + i + 1}", s, f"Сотрудник {i + 1}", p, c) for i, (s, p, c) in enumerate(
-            [(1, 1, 1), (1, 3, 1), (1, 5, None), (2, 1, 2), (2, 4, 2), (3, 1, 3), (1, 2, 1), (1, 2, 1),
-             (1, 3, 1), (1, 4, 1), (1, 5, None), (1, 1, None)])],
-        "routes": [(i + 1, o, t, a, b, T0 + i * h, T0 + (i + 5) * h, c) for i, (o, t, a, b, c) in enumerate(
-            [(1, 1, 1, 2, 1), (3, 3, 3, 4, 3), (1, 5, 1, 3, 1), (1, 6, 1, 4, 1), (1, 1, 1, 2, 1),
-             (2, 2, 2, 4, 2), (2, 7, 2, 3, 2)])],
-        "route_data": [(r, n, s, T0 + 2 * h, T0 + 2 * h + dt.timedelta(minutes=30)) for r, n, s in
-                       [(1, 1, 4), (2, 1, 1), (3, 1, 4), (4, 1, 1)]],
+        "stations": [(10, "Ключи", "7700000010", "ул. Лесная, 1", 0), (20, "Разъезд", "7700000020", "ул. Речная, 4", 0),
+                     (30, "Разъезд", "7700000030", None, 0), (40, "Устье", "7700000040", "Адрес не указан", 0),
+                     (50, "Холмы", "7700000050", "пл. Труда, 2", 0)],
+        "train_types": [(1, "Рельсобус"), (2, "Грузовой")],
+        "positions": [(1, "Дежурный"), (2, "Машинист"), (3, "Кассир")],
+        "crews": [(5, "Утро"), (6, "Вечер")],
+        "trains": [(101, 20, 1, "А"), (102, 30, 1, "Б"), (103, 30, 2, "В"), (104, 40, 2, "Г"), (105, 10, 1, "Д")],
+        "staff": [("770000000001", 20, "Первый", 1, None), ("770000000002", 30, "Второй", 1, None),
+                  ("770000000003", 40, "Третий", 2, 5), ("770000000004", 40, "Четвёртый", 2, 6), ("770000000005", 40, "Пятый", 1, None)],
+        "routes": [(201, 20, 101, 20, 50, at(6), at(8), 5), (202, 30, 102, 30, 10, at(7), at(9), 5),
+                   (203, 40, 104, 40, 20, at(8), at(12), 6)],
+        "route_data": [(201, 1, 20, None, at(6)), (201, 2, 40, at(7), at(7) + dt.timedelta(minutes=5)), (201, 3, 50, at(8), None),
+                       (203, 1, 40, None, at(8)), (203, 2, 20, at(12), None)],
     }
     return {n: spark.createDataFrame(v, TABLES[n].schema) for n, v in rows.items()}
 
 
-def _rows(df):
+def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_reports(net):
-    assert _rows(reports.trains_per_station(net["stations"], net["trains"])) == [
-        ("S1", 3), ("S2", 3), ("S3", 1), ("S4", 1)]
-    got = _rows(reports.staff_by_position(net["stations"], net["staff"], net["positions"]))
-    want = sorted([("S1", f"Должность {p}", n) for p, n in [(1, 2), (2, 2), (3, 2), (5, 2), (4, 1)]]
-                  + [("S2", "Должность 1", 1), ("S2", "Должность 4", 1), ("S3", "Должность 1", 1)])
-    assert got == want
-    assert _rows(reports.routes_per_departure(net["stations"], net["routes"])) == [("S1", 4), ("S2", 2), ("S3", 1)]
-    assert [r.station_id for r in reports.known_address_stations(net["stations"]).orderBy("station_id").collect()] == [1, 2, 3, 4]
-    assert _rows(reports.station_train_stats(net["stations"], net["trains"])) == [("S1", 3), ("S2", 3)]
-    counts = staff.recount_staff_count(net["stations"], net["staff"]).orderBy("station_id")
-    assert [r.staff_count for r in counts.collect()] == [9, 2, 1, 0]
-    assert integrity.validate_snapshot(net).count() == 0
+def test_reports_merge_namesakes(net):
+    assert [tuple(r) for r in reports.trains_per_station(net["stations"], net["trains"]).collect()] == [
+        ("Разъезд", 3), ("Ключи", 1), ("Устье", 1), ("Холмы", 0)]
+    assert rows_of(reports.staff_by_position(net["stations"], net["staff"], net["positions"])) == [
+        ("Разъезд", "Дежурный", 2), ("Устье", "Дежурный", 1), ("Устье", "Машинист", 2)]
+    assert rows_of(reports.routes_per_departure(net["stations"], net["routes"])) == [("Разъезд", 2), ("Устье", 1)]
+    assert rows_of(reports.station_train_stats(net["stations"], net["trains"])) == [("Разъезд", 3)]
+    assert sorted(r.station_id for r in reports.known_address_stations(net["stations"]).collect()) == [10, 20, 50]
 
 
-def test_deletes(spark, net):
-    t = dt.datetime(2026, 4, 2)
-    reqs = spark.createDataFrame(
-        [(1, "routes", "1", "", t), (2, "trains", "1", "", t), (3, "crews", "1", "", t),
-         (4, "stations", "4", "", t), (5, "trains", "4", "", t), (6, "positions", "9", "", t)],
-        DELETE_REQUESTS_SCHEMA,
-    )
-    judged = deletes.judge_requests(reqs, net)
-    got = {r.request_id: r.outcome for r in judged.collect()}
-    assert got == {1: "deleted", 2: "blocked", 3: "blocked", 4: "blocked", 5: "deleted", 6: "deleted"}
+def test_counters_and_rules(spark, net):
+    counts = staff.recount_staff_count(net["stations"], net["staff"]).orderBy("station_id").collect()
+    assert [r.staff_count for r in counts] == [0, 1, 1, 3, 0]
+    assert integrity.validate_snapshot(net).count() == 0
+    wrong = spark.createDataFrame([(204, 10, 999, 10, 20, at(9), at(9), None)], TABLES["routes"].schema)
+    found = integrity.validate_snapshot(net | {"routes": net["routes"].union(wrong)})
+    assert found.count() == 2  # an unknown train, and an arrival at the time of departure
+
+
+def test_deletes_respect_references(spark, net):
+    asked = [("stations", "50", ""), ("trains", "103", ""), ("trains", "104", ""), ("crews", "6", ""), ("positions", "3", ""),
+             ("routes", "203", ""), ("route_data", "201", "2")]
+    requests = spark.createDataFrame([(i, *a, DAY) for i, a in enumerate(asked)], DELETE_REQUESTS_SCHEMA)
+    judged = deletes.judge_requests(requests, net)
+    outcomes = {r.request_id: r.outcome for r in judged.collect()}
+    assert outcomes == {0: "blocked", 1: "deleted", 2: "blocked", 3: "blocked", 4: "deleted", 5: "deleted", 6: "deleted"}
     after = deletes.apply_deletes(judged, net)
-    assert after["routes"].count() == 6 and after["route_data"].count() == 3
-    assert after["trains"].count() == 7 and after["positions"].count() == 8
+    assert {n: after[n].count() for n in ("trains", "positions", "routes", "route_data")} == {
+        "trains": 4, "positions": 2, "routes": 2, "route_data": 2}
+
+
+def test_edits_keep_far_times_and_large_ids(spark, net):
+    big = 2**53 + 1
+    station = spark.createDataFrame([(big, "Даль", "7700000099", "", 0)], TABLES["stations"].schema)
+    stored = spark.createDataFrame([(900, big, 101, big, 10, at(1), at(2), None)], TABLES["routes"].schema)
+    typed = [("900", "", "2300-01-01 00:00", ""), ("900", "", "9999-12-31 23:59", ""), ("201", "0001-01-01 00:00", "", "")]
+    edits = spark.createDataFrame(
+        [(i, "update", r, "", "", "", "", start, end, crew, DAY) for i, (r, start, end, crew) in enumerate(typed)], ROUTE_EDITS_SCHEMA)
+    lookups = {n: net[n] for n in ("trains", "crews")} | {"stations": net["stations"].union(station)}
+    outcomes, routes, _, _ = route_changes.apply_edits(edits, net["routes"].union(stored), net["route_data"], lookups)
+    assert {r.outcome for r in outcomes.collect()} == {"applied"}
+    found = {r[0]: r[1:] for r in routes.selectExpr(
+        "route_id", "owner_station_id", "CAST(departure_time AS STRING)", "CAST(arrival_time AS STRING)").collect()}
+    assert found[900] == (big, "2026-09-14 01:00:00", "9999-12-31 23:59:00")
+    assert found[201][1] == "0001-01-01 00:00:00"
 
 
 def test_deleted_highest_id_is_not_reused(spark, net):
     edits = spark.createDataFrame(
-        [(1, "delete", "7", "", "", "", "", "", "", "", T0),
-         (2, "insert", "", "1", "1", "1", "2", "2026-05-01 10:00", "2026-05-01 12:00", "", T0)],
-        ROUTE_EDITS_SCHEMA,
-    )
+        [(1, "delete", "203", "", "", "", "", "", "", "", DAY),
+         (2, "insert", "", "10", "105", "10", "50", "2026-10-01 10:00", "2026-10-01 12:00", "", DAY)], ROUTE_EDITS_SCHEMA)
     lookups = {n: net[n] for n in ("stations", "trains", "crews")}
-    outcomes, routes, _, mark = route_changes.apply_edits(edits, net["routes"], net["route_data"], lookups)
-    assert {r.edit_id: (r.outcome, r.route_id) for r in outcomes.collect()} == {1: ("applied", 7), 2: ("applied", 8)}
-    assert sorted(r.route_id for r in routes.collect()) == [1, 2, 3, 4, 5, 6, 8]
-    assert mark == 8
-    assert routes.where(F.col("route_id") == 7).count() == 0
+    outcomes, routes, stops, mark = route_changes.apply_edits(edits, net["routes"], net["route_data"], lookups)
+    assert {r.edit_id: (r.outcome, r.route_id) for r in outcomes.collect()} == {1: ("applied", 203), 2: ("applied", 204)}
+    assert sorted(r.route_id for r in routes.collect()) == [201, 202, 204] and mark == 204 and stops.count() == 3
+
+
+def test_numbering_with_many_ranges(spark):
+    numbered = running_offsets(spark.range(5000).withColumnRenamed("id", "o"), "o", 7, buckets=600)
+    assert numbered.where("first_id != o + 8").count() == 0 and numbered.count() == 5000
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("crew_name"), lambda df: df.selectExpr("CAST(crew_id AS INT) crew_id", "crew_name")])
+@pytest.mark.parametrize("first", [True, False])
+def test_one_different_part_file_is_refused(spark, net, tmp_path, change, first):
+    parts = [change(net["crews"]), net["crews"]]
+    for df in parts if first else parts[::-1]:
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/crews.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, str(tmp_path), "crews")
+
 
+def test_generators_take_a_number(spark, net, tmp_path):
+    for name, df in net.items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.generate_trains(spark, str(tmp_path), n=12).count() == 12
+    assert jobs.generate_trains(spark, str(tmp_path)).count() == 5
+    assert jobs.generate_stops(spark, str(tmp_path), base_time=DAY, n=4).count() == 4
