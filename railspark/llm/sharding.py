@@ -38,8 +38,10 @@ def _gathered(groups: DataFrame, quota: list[int], rounds: int) -> DataFrame:
         room = [max(0, q - x) for q, x in zip(quota, load)]
         votes = groups.withColumn("votes", F.sum("n").over(Window.partitionBy("digest", "shard")))
         votes = votes.withColumn("rank", F.struct("votes", F.xxhash64("digest", "shard").alias("tie"), "shard"))
-        best = F.max(F.when(_by_shard(room) > 0, F.col("rank"))).over(same)
-        wishes = materialize(votes.withColumn("best", best).drop("votes"), "shard-wishes")
+        # Only shards that can take any part of the text are wished for.
+        votes = votes.withColumn("most", F.max("n").over(same))
+        best = F.max(F.when(_by_shard(room) >= F.col("most"), F.col("rank"))).over(same)
+        wishes = materialize(votes.withColumn("best", best).drop("votes", "most"), "shard-wishes")
         moving = wishes.where(F.col("best") > F.col("rank")).select("digest", "origin", "n", F.col("best.shard").alias("shard"), F.col("best.votes").alias("votes"))
         asked = _per_shard(moving, F.col("n"), shards)
         if not sum(asked):
