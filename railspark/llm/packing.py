@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ END_ID = 1
 GROUP_PIECES = 8192
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 500_000
+PUNCTUATION = string.punctuation.encode()
 
 
 @lru_cache(maxsize=1)
@@ -43,19 +46,29 @@ def token_ids(texts: list[str], definition: str) -> list[bytes]:
 
     The vocabulary ignores case, drops white space, never joins words across it
     and splits punctuation off. So each distinct word is tokenized once and
-    remembered, without the full stop or comma behind it. Texts that may hold a
+    remembered, apart from the punctuation behind it. Texts that may hold a
     special token, where case counts, are tokenized whole.
     """
     tokenizer, known = _tokenizer(definition)
-    encode = lambda parts: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def encode(parts: list[str]) -> list[bytes]:
+        ids = [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [0, *accumulate(4 * len(x) for x in ids)]
+        return [joined[a:b] for a, b in zip(ends, ends[1:])]
+
     if len(known) > KNOWN_WORDS:
         known.clear()
     split = [[] if "<|" in text else text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
     new = set().union(*split).difference(known)
-    marked = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-    plain = list(new.difference(marked).union(marked.values(), (b".", b",")).difference(known))
+    marked = {}
+    for word in new:
+        stem = word.rstrip(PUNCTUATION)
+        if len(stem) < len(word) and stem.decode().lower()[-1:].isalpha():
+            marked[word] = stem, word[len(stem) :]
+    plain = list(new.difference(marked).union(*marked.values()).difference(known))
     known.update(zip(plain, encode([w.decode() for w in plain])))
-    known.update((w, known[stem] + known[w[-1:]]) for w, stem in marked.items())
+    known.update((word, known[stem] + known[marks]) for word, (stem, marks) in marked.items())
     return [
         encode([text])[0] if "<|" in text else b"".join(map(known.__getitem__, words))
         for text, words in zip(texts, split)
