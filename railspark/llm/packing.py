@@ -41,6 +41,10 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(definition), {}
 
 
+def _plain(word: str) -> bool:
+    return word.isascii() and word.isalpha() and word.islower()
+
+
 def token_ids(texts: list[str], definition: str) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
@@ -51,8 +55,11 @@ def token_ids(texts: list[str], definition: str) -> list[bytes]:
     """
     tokenizer, known = _tokenizer(definition)
 
+    letters = tokenizer.model.tokenize  # plain lower-case letters need no normalizing or splitting, only the merges
+
     def encode(parts: list[str]) -> list[bytes]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        whole = iter(tokenizer.encode_batch_fast([x for x in parts if not _plain(x)], add_special_tokens=False))
+        ids = [[t.id for t in letters(x)] if _plain(x) else next(whole).ids for x in parts]
         joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         ends = [0, *accumulate(4 * len(x) for x in ids)]
         return [joined[a:b] for a, b in zip(ends, ends[1:])]
