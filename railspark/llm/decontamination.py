@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.operators.keys import broadcast_if_small
+from railspark.operators.keys import BROADCAST_MAX_ROWS, broadcast_if_small
 
 #: Five words decide in each mask. With a fifth of the words changed at random, over 99 % of 25-word passages still hit.
 MASKS = ("111011", "1101101", "10110011")
@@ -33,7 +33,9 @@ def _seeds(words: str, at: Column) -> Column:
     ])
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP, max_broadcast: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Benchmark passages that documents contain: one row per document and item.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
@@ -41,18 +43,28 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_overlap: float
     first words may be cut off, the position is then negative), ``overlap`` the
     share of the passage's words found in place, at least ``min_overlap``. Null
     and empty texts match nothing, and so do passages shorter than the shortest
-    mask. Repeated rows give one result.
+    mask. Repeated rows give one result. A benchmark with more than
+    ``max_broadcast`` seeds is joined by a shuffle.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("passage")).where(F.size("passage") >= len(MASKS[0])).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "passage"))
     places = items.select("item", "passage", F.posexplode("passage").alias("item_at", "_"))
     places = places.where(F.col("item_at") <= F.size("passage") - len(MASKS[0]))
-    seeds = broadcast_if_small(places.select("item", "item_at", F.explode(_seeds("passage", F.col("item_at"))).alias("seed")))
+    seeds = places.select("item", "item_at", F.explode(_seeds("passage", F.col("item_at"))).alias("seed"))
 
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    spots = texts.select("doc_id", "words", F.posexplode("words").alias("at", "_"))
-    hits = spots.select("doc_id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed")).join(seeds, "seed")
-    hits = hits.join(broadcast_if_small(items), "item").withColumn("start_word", F.col("at") - F.col("item_at"))
+    start = (F.col("at") - F.col("item_at")).alias("start_word")
+    if seeds.count() <= max_broadcast:
+        spots = texts.select("doc_id", "words", F.posexplode("words").alias("at", "_"))
+        spots = spots.select("doc_id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
+        hits = spots.join(F.broadcast(seeds), "seed").select("doc_id", "words", "item", start)
+    else:  # positions are shuffled without their text, which only documents with a hit get back
+        texts = texts.withColumn("text_hash", F.xxhash64("doc_id", "words"))
+        spots = texts.select("text_hash", "words", F.posexplode("words").alias("at", "_"))
+        spots = spots.select("text_hash", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
+        places_hit = spots.join(seeds, "seed").select("text_hash", "item", start).distinct()
+        hits = texts.join(places_hit, "text_hash").select("doc_id", "words", "item", "start_word")
+    hits = hits.join(broadcast_if_small(items), "item")
     same = F.filter("passage", lambda w, k: F.when(F.col("start_word") + k >= 0, F.get("words", F.col("start_word") + k) == w))
     found = hits.select("doc_id", "item_id", "start_word", (F.size(same) / F.size("passage")).alias("overlap"))
     best = F.max(F.struct("overlap", (-F.col("start_word")).alias("before")))

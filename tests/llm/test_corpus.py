@@ -93,14 +93,15 @@ def test_near_links_of_a_crowded_key(spark, monkeypatch):
     assert near and all(groups[a] == groups[b] for a, b in near)
 
 
-def test_benchmark_passages_with_changed_words(spark):
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_benchmark_passages_with_changed_words(spark, max_broadcast):
     rng = random.Random(9)
     items = [prose(rng, 25) for _ in range(4)]
     changed = items[1].split(" ")
     changed[4], changed[12], changed[20] = "X", "Y", "Z"
     rows = [(0, prose(rng, 60)), (1, prose(rng, 30) + " " + items[0] + "! " + prose(rng, 9)), (2, " ".join(changed).upper()), (3, None), (4, " ".join(items[2].split(" ")[:12]))]
     found = decontamination.benchmark_overlaps(
-        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items), (9, None), (None, "short")], "item_id long, text string"))
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items), (9, None), (None, "short")], "item_id long, text string"), max_broadcast=max_broadcast)
     assert {(r.doc_id, r.item_id, r.start_word, round(r.overlap, 2)) for r in found.collect()} == {(1, 0, 30, 1.0), (2, 1, 0, 0.88)}
 
 
