@@ -16,7 +16,7 @@ from railspark.session import materialize
 
 #: ASCII white space, between which words stand.
 WHITE = "\t\n\x0b\f\r "
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
 #: Fewest documents from which a source's own estimate is made; smaller sources of a language are pooled.
@@ -42,8 +42,7 @@ CHI2_MEDIAN = 4.351
 
 def words_of(text: Column) -> Column:
     """The words of a text: its longest runs without ASCII white space."""
-    trimmed = F.btrim(text, F.lit(WHITE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -53,16 +52,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     more than once in the text. Windows are told apart by 64-bit hashes.
     """
     text = F.coalesce("text", F.lit(""))
-    df = docs.select(F.col("doc_id"), F.col("lang"), F.col("source"), text.alias("text"))
-    solid = F.translate("text", WHITE, "")
+    df = docs.select("doc_id", "lang", "source", text.alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(WHITE)) != "")
-    df = df.select("doc_id", "lang", "source", "text", solid.alias("solid"), words_of(F.col("text")).alias("words"), lines.alias("lines"))
+    df = df.select("doc_id", "lang", "source", words_of(F.col("text")).alias("words"), lines.alias("lines"))
+    df = df.withColumn("solid", F.array_join("words", ""))
     window = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)])
     df = df.select(
         "doc_id", "lang", "source", "words",
         F.size("words").cast("bigint").alias("n_words"),
         F.length("solid").cast("bigint").alias("word_chars"),
-        (F.length("solid") - F.length(F.translate("solid", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.regexp_count("solid", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         (F.length("solid") - F.length(F.regexp_replace("solid", r"\p{Lu}+", ""))).cast("bigint").alias("n_upper"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
     )
