@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.model import CHANGE_INPUTS, TABLES
-from railspark.plans import deletes, generate, integrity, marks, reports, route_changes, staff, stations_changes
+from railspark.plans import deletes, generate, integrity, marks, reports, route_changes, staff, stations_changes, timetable
 from railspark.session import new_output_dir
 from railspark.streaming import feeds
 from railspark.sources.tables import (
@@ -473,9 +473,9 @@ def write_clustered_tables(spark: SparkSession, base: str) -> DataFrame:
     """Copies of trains and staff laid out by station and routes by departure time."""
     trains, staff_t, routes = _t(spark, base, "trains", "staff", "routes")
     out = new_output_dir(spark, "clustered")
-    write_clustered(trains, "station_id", table_path(out, "trains"))
-    write_clustered(staff_t, "station_id", table_path(out, "staff"))
-    write_clustered(routes, "departure_time", table_path(out, "routes"))
+    write_clustered(trains, "station_id", "train_id", table_path(out, "trains"))
+    write_clustered(staff_t, "station_id", "inn", table_path(out, "staff"))
+    write_clustered(routes, "departure_time", "route_id", table_path(out, "routes"))
     return load_table(spark, out, "routes")
 
 
@@ -532,6 +532,27 @@ def staff_by_position_after_changes(spark: SparkSession, base: str) -> DataFrame
     return reports.staff_by_position(stations, merged, positions)
 
 
+def staff_history(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of every person's row through the change feed."""
+    (staff_t,) = _t(spark, base, "staff")
+    return staff.staff_history(staff_t, load_change_input(spark, base, "staff_changes"))
+
+
+def route_crew_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Routes that depart while their crew is still on its previous route."""
+    return timetable.route_crew_overlaps(*_t(spark, base, "routes"))
+
+
+def station_peak_load(spark: SparkSession, base: str) -> DataFrame:
+    """The most trains at each station at once, and since when."""
+    return timetable.station_peak_load(*_t(spark, base, "route_data"))
+
+
+def station_timetable(spark: SparkSession, base: str) -> DataFrame:
+    """Arrivals and departures of every station."""
+    return timetable.station_timetable(*_t(spark, base, "routes", "route_data", "stations", "trains", "train_types"))
+
+
 def stop_numbering_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Routes whose stop numbers are not 1..n without gaps or repeats."""
     (route_data,) = _t(spark, base, "route_data")

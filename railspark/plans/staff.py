@@ -16,7 +16,7 @@ aggregation, however many times one person changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.expressions import over_length
@@ -139,10 +139,32 @@ def merge_staff_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_events(staff, events)
 
 
+def staff_history(staff: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each person's row, from the change that began it to the one that ended it.
+
+    Stored staff is the state before the feed, and distinct changes apply in
+    ``change_id`` order. A change that leaves all values equal begins no version.
+    """
+    events = change_events(distinct_changes(changes), F.struct("change_id", "changed_at"))
+    stored = staff.where(F.col("inn").isNotNull()).groupBy("inn").agg(F.min(F.struct(*STAFF_COLUMNS)).alias("image"))
+    stored = stored.select("inn", F.lit(None).cast(events.schema["ord"].dataType).alias("ord"), "image")
+    along = Window.partitionBy("inn").orderBy(F.col("ord").asc_nulls_first())
+    states = stored.unionByName(events).withColumn("_before", F.lag("image").over(along))
+    turns = states.where(~F.col("image").eqNullSafe(F.col("_before"))).withColumn("valid_to", F.lead("ord.changed_at").over(along))
+    versions = turns.where(F.col("image").isNotNull()).withColumn("version", F.row_number().over(along).cast("bigint"))
+    values = [F.col(f"image.{c}").alias(c) for c in STAFF_COLUMNS if c != "inn"]
+    return versions.select("inn", "version", *values, F.col("ord.changed_at").alias("valid_from"), "valid_to")
+
+
 def _writes(changes: DataFrame) -> Column:
     return (_op("INSERT") | _op("UPDATE")) & F.col("after").isNotNull()
 
 
+def _spread() -> Column:
+    """A value per change that stands in for a missing reference, so that those rows don't share a join key."""
+    return F.xxhash64("change_id")
+
+
 def image_breaks_rules(stations: DataFrame, positions: DataFrame, crews: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes whose written after image breaks a staff rule, with a ``bad`` flag."""
     st = broadcast_if_small(stations.select(F.col("station_id").alias("_st")).distinct())
@@ -152,7 +174,7 @@ def image_breaks_rules(stations: DataFrame, positions: DataFrame, crews: DataFra
     j = (
         a.join(st, F.col("after.station_id") == st["_st"], "left")
         .join(pos, F.col("after.position_id") == pos["_pos"], "left")
-        .join(cr, F.col("after.crew_id") == cr["_cr"], "left")
+        .join(cr, F.coalesce("after.crew_id", _spread()) == cr["_cr"], "left")
     )
     bad = F.col("_w") & (
         F.coalesce(F.length("after.inn") != 12, F.lit(True))

@@ -118,15 +118,18 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_clustered(df: DataFrame, column: str, path: str, partitions: int | None = None) -> None:
+def write_clustered(df: DataFrame, column: str, key: str, path: str, partitions: int | None = None) -> None:
     """Write ``df`` so that each file covers a narrow range of ``column``.
 
+    Rows with equal values are dealt on by ``key``, so that a very common value
+    spans several files.
+
     A range shuffle on the column followed by a sort within each partition
     gives files with tight min/max statistics, which lets a reader filtering
     on the column skip whole files and row groups.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, F.col(column)).sortWithinPartitions(column).write.parquet(path)
+    df.repartitionByRange(n, column, key).sortWithinPartitions(column, key).write.parquet(path)
 
 
 # Oracle SQL over views named after the tables.

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from railspark import jobs
-from railspark.plans import deletes, integrity, marks, reports, route_changes, staff, stations_changes
+from railspark.plans import deletes, integrity, marks, reports, route_changes, staff, stations_changes, timetable
 from railspark.sources import tables
 from tests.conftest import data_dir, duck, norm_rows
 
@@ -52,6 +52,9 @@ CASES = [
     (jobs.resync_key_marks, marks.NEXT_IDS_SQL),
     (jobs.truncate_cascade, marks.CREWS_TRUNCATED_SQL),
     (jobs.write_clustered_tables, tables.CLUSTERED_ROUTES_SQL),
+    (jobs.route_crew_overlaps, timetable.ROUTE_CREW_OVERLAPS_SQL),
+    (jobs.station_peak_load, timetable.STATION_PEAK_LOAD_SQL),
+    (jobs.station_timetable, timetable.STATION_TIMETABLE_SQL),
     (jobs.stop_numbering_gaps, reports.STOP_NUMBERING_GAPS_SQL),
     (jobs.departures_by_day, reports.DEPARTURES_BY_DAY_SQL),
     (jobs.stops_outside_route_times, reports.STOPS_OUTSIDE_ROUTE_TIMES_SQL),

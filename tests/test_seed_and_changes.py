@@ -101,10 +101,10 @@ def test_clustered_copies_equal_inputs_and_cover_narrow_ranges(spark, tmp_path):
     from railspark.sources.tables import load_table, write_clustered
 
     base = data_dir("sf0.01")
-    for name, col in (("trains", "station_id"), ("staff", "station_id"), ("routes", "departure_time")):
+    for name, col, key in (("trains", "station_id", "train_id"), ("staff", "station_id", "inn"), ("routes", "departure_time", "route_id")):
         df = load_table(spark, base, name)
         path = str(tmp_path / f"{name}.parquet")
-        write_clustered(df, col, path, partitions=4)
+        write_clustered(df, col, key, path, partitions=4)
         back = spark.read.parquet(path)
         assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, map(tuple, df.collect())))
         ranges = (

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railspark import jobs
+from railspark.model import STAFF_CHANGES_SCHEMA
 from railspark.plans import staff
 from railspark.sources.tables import load_change_input, load_table
 from railspark.streaming import feeds
@@ -124,3 +125,52 @@ def test_counter_deltas_follow_the_trigger_rule(spark):
     assert got == {1: 0, 2: 0}
     problems = {tuple(r) for r in staff.validate_staff_changes(df).collect()}
     assert problems == {(5, "unknown_op")}
+
+
+def test_history_matches_changes_applied_one_by_one(spark):
+    base = data_dir("sf0.01")
+    stored = load_table(spark, base, "staff").where("inn IS NOT NULL").distinct()
+    changes = staff.distinct_changes(load_change_input(spark, base, "staff_changes"))
+    now = {r.inn: (tuple(r), None) for r in stored.collect()}
+    closed = []
+
+    def turn(inn, image, at):
+        old = now.get(inn)
+        if old and old[0] == image or not old and image is None:
+            return
+        if old:
+            closed.append((*old[0], old[1], at))
+            del now[inn]
+        if image is not None:
+            now[inn] = (image, at)
+
+    for c in changes.orderBy("change_id").collect():
+        new, old = c.after and c.after.inn, c.before and c.before.inn
+        if c.op == "DELETE" and old is not None:
+            turn(old, None, c.changed_at)
+        if c.op in ("INSERT", "UPDATE") and new is not None:
+            if c.op == "UPDATE" and old not in (None, new):
+                turn(old, None, c.changed_at)
+            turn(new, tuple(c.after), c.changed_at)
+    want = closed + [(*image, since, None) for image, since in now.values()]
+    found = jobs.staff_history(spark, base).collect()
+    columns = (*staff.STAFF_COLUMNS, "valid_from", "valid_to")
+    assert sorted([tuple(r[c] for c in columns) for r in found], key=repr) == sorted(want, key=repr)
+    numbers = {}
+    for r in found:
+        numbers.setdefault(r.inn, []).append(r.version)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in numbers.values()) and max(map(len, numbers.values())) > 1
+
+
+def test_history_has_a_gap_between_leaving_and_returning(spark):
+    day = lambda n: dt.datetime(2026, 3, n)
+    clerk, driver = ("770000000001", 1, "A", 2, None), ("770000000001", 1, "A", 3, 5)
+    rows = [
+        (1, "UPDATE", day(1), day(1), clerk, clerk), (2, "DELETE", day(2), day(9), clerk, None), (4, "UPDATE", day(6), day(6), driver, clerk),
+        (3, "INSERT", day(5), day(5), None, driver), (3, "INSERT", day(5), day(7), None, driver), (5, "DELETE", day(8), day(8), None, None),
+    ]
+    found = staff.staff_history(
+        spark.createDataFrame([clerk, clerk], staff.STAFF.schema), spark.createDataFrame(rows, STAFF_CHANGES_SCHEMA)
+    ).orderBy("version").collect()
+    assert [(r.version, r.position_id, r.valid_from, r.valid_to) for r in found] == [
+        (1, 2, None, day(2)), (2, 3, day(5), day(6)), (3, 2, day(6), None)]
