@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.model import CHANGE_INPUTS, TABLES
-from railspark.plans import deletes, generate, integrity, marks, reports, route_changes, staff, stations_changes, timetable
-from railspark.session import new_output_dir
+from railspark.plans import (
+    deletes, generate, integrity, journeys, lookup_names, marks, rebuild, reports, route_changes, staff, stations_changes, timetable,
+)
+from railspark.session import materialize, new_output_dir
 from railspark.streaming import feeds
 from railspark.sources.tables import (
     conform,
@@ -225,25 +227,19 @@ def maintain_staff_count(spark: SparkSession, base: str) -> DataFrame:
     """Add the feed's net deltas to the stored counters and write stations."""
     (stations,) = _t(spark, base, "stations")
     deltas = staff.staff_count_deltas(load_change_input(spark, base, "staff_changes"))
-    counts = staff.apply_deltas(stations, deltas)
-    return _write_stations_counter(spark, stations, counts, "maintained_stations")
+    return _write_counted(spark, staff.apply_deltas(stations, deltas), "maintained_stations")
 
 
-def _write_stations_counter(spark: SparkSession, stations: DataFrame, counts: DataFrame, job: str) -> DataFrame:
-    path = f"{new_output_dir(spark, job)}/stations.parquet"
-    updated = stations.drop("staff_count").join(
-        counts.select("station_id", F.col("staff_count").cast("int").alias("staff_count")), "station_id"
-    )
-    conform(updated, "stations").write.parquet(path)
+def _write_counted(spark: SparkSession, stations: DataFrame, job: str) -> DataFrame:
+    path = table_path(new_output_dir(spark, job), "stations")
+    conform(stations, "stations").write.parquet(path)
     return spark.read.parquet(path).select("station_id", "staff_count")
 
 
 def recount_staff_count(spark: SparkSession, base: str) -> DataFrame:
     """Recompute counters from staff and write stations with them."""
-    stations, staff_t = _t(spark, base, "stations", "staff")
-    counts = staff.recount_staff_count(stations, staff_t)
-    out = _write_stations_counter(spark, stations, counts, "recounted_stations")
-    return out.select("station_id", F.col("staff_count").cast("bigint"))
+    counted = staff.recount_staff_count(*_t(spark, base, "stations", "staff"))
+    return _write_counted(spark, counted, "recounted_stations").select("station_id", F.col("staff_count").cast("bigint"))
 
 
 def staff_count_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -553,6 +549,71 @@ def station_timetable(spark: SparkSession, base: str) -> DataFrame:
     return timetable.station_timetable(*_t(spark, base, "routes", "route_data", "stations", "trains", "train_types"))
 
 
+def earliest_arrivals(
+    spark: SparkSession, base: str, start_station: int = 7, start_time: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """When a passenger leaving ``start_station`` at ``start_time`` can be at every other station."""
+    return journeys.earliest_arrivals(*_t(spark, base, "routes", "route_data"), start_station, start_time)
+
+
+def merge_repeated_lookup_names(spark: SparkSession, base: str) -> DataFrame:
+    """Keep one row per name in the lookup tables; write them and the tables that refer to them."""
+    tables = load_tables(spark, base, lookup_names.TABLES_INVOLVED)
+    merges = materialize(lookup_names.repeated_names(tables), "repeated_names")
+    moved = materialize(lookup_names.moved_references(tables, merges), "moved_references")
+    write_snapshot(lookup_names.merge_names(tables, merges), new_output_dir(spark, "merged_names"))
+    return moved
+
+
+def rebuild_valid_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Load the stored rows anew under all rules; write the loaded and the rejected rows."""
+    out = new_output_dir(spark, "rebuilt")
+    loaded, counts = {}, []
+    for name in rebuild.LOAD_ORDER:
+        (stored,) = _t(spark, base, name)
+        good, rejected = rebuild.load_valid_rows(name, stored, loaded)
+        write_snapshot({name: good}, out)
+        rejected.write.parquet(table_path(f"{out}/rejected", name))
+        loaded[name] = load_table(spark, out, name)
+        kept, bad = loaded[name].count(), spark.read.parquet(table_path(f"{out}/rejected", name)).count()
+        counts.append((name, kept, stored.count() - kept - bad, bad))
+    return spark.createDataFrame(counts, "table_name string, loaded_rows bigint, skipped_rows bigint, rejected_rows bigint")
+
+
+def apply_all_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all change inputs, recount staff and check the result; write tables and violations.
+
+    Each step works on what the one before left: registrations, the staff feed,
+    route edits, delete requests, and last the recount.
+    """
+    stored = load_tables(spark, base)
+    inputs = {n: load_change_input(spark, base, n) for n in CHANGE_INPUTS}
+    t, out = dict(stored), new_output_dir(spark, "all_changes")
+
+    def keep(step: str, changed: dict[str, DataFrame]) -> None:
+        write_snapshot(changed, f"{out}/{step}")
+        t.update(load_tables(spark, f"{out}/{step}", changed))
+
+    _, stations, trains = stations_changes.register_with_trains(
+        t["stations"], t["trains"], t["train_types"], inputs["station_requests"]
+    )
+    keep("registered", {"stations": t["stations"].unionByName(stations), "trains": t["trains"].unionByName(trains)})
+    keep("merged", {"staff": staff.merge_staff_changes(t["staff"], inputs["staff_changes"])})
+    lookups = {n: t[n] for n in ("stations", "trains", "crews")}
+    _, routes, stops, _ = route_changes.apply_edits(inputs["route_edits"], t["routes"], t["route_data"], lookups)
+    keep("edited", {"routes": routes, "route_data": stops})
+    judged = materialize(deletes.judge_requests(inputs["delete_requests"], t), "judged_deletes")
+    t.update(deletes.apply_deletes(judged, t))
+    t["stations"] = staff.recount_staff_count(t["stations"], t["staff"])
+    keep("tables", t)
+
+    integrity.validate_snapshot(t).write.parquet(f"{out}/violations.parquet")
+    found = spark.read.parquet(f"{out}/violations.parquet").groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    before = row_counts(spark, stored).withColumnRenamed("row_count", "rows_before")
+    after = row_counts(spark, t).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name").join(found, "table_name", "left").fillna(0, "violations")
+
+
 def stop_numbering_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Routes whose stop numbers are not 1..n without gaps or repeats."""
     (route_data,) = _t(spark, base, "route_data")

@@ -60,36 +60,34 @@ def staff_count_deltas(changes: DataFrame) -> DataFrame:
 
 
 def apply_deltas(stations: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Stored counter plus delta; a NULL counter stays NULL, unknown ids are dropped."""
-    return stations.join(deltas, "station_id", "left").select(
-        "station_id",
-        (F.col("staff_count") + F.coalesce("delta", F.lit(0))).cast("int").alias("staff_count"),
-    )
+    """Stations with stored counter plus delta; a NULL counter stays NULL, unknown ids are dropped."""
+    counted = (F.col("staff_count") + F.coalesce("delta", F.lit(0))).cast("int")
+    return stations.join(deltas, "station_id", "left").withColumn("staff_count", counted).select(stations.columns)
 
 
-def recount(stations: DataFrame, staff: DataFrame) -> DataFrame:
-    """Distinct staff ``inn`` per station; stations without staff get 0."""
-    per_station = (
+def staff_per_station(staff: DataFrame) -> DataFrame:
+    """``(station_id, actual)``: distinct staff ``inn`` per station that has any."""
+    return (
         staff.where(F.col("inn").isNotNull())
         .select("station_id", "inn")
         .distinct()
         .groupBy("station_id")
         .agg(F.count(F.lit(1)).alias("actual"))
     )
-    return stations.select("station_id", "staff_count").join(per_station, "station_id", "left").select(
-        "station_id",
-        F.col("staff_count").alias("stored"),
-        F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
-    )
 
 
 def recount_staff_count(stations: DataFrame, staff: DataFrame) -> DataFrame:
-    return recount(stations, staff).select("station_id", F.col("actual").alias("staff_count"))
+    """Stations with the staff listed there as counter; stations without staff get 0."""
+    counted = F.coalesce("actual", F.lit(0)).cast("int")
+    return stations.join(staff_per_station(staff), "station_id", "left").withColumn("staff_count", counted).select(stations.columns)
 
 
 def staff_count_drift(stations: DataFrame, staff: DataFrame) -> DataFrame:
-    r = recount(stations, staff)
-    return r.where(F.col("stored").isNull() | (F.col("stored") != F.col("actual")))
+    """Stations whose stored counter is missing or differs from the staff listed there."""
+    counts = stations.join(staff_per_station(staff), "station_id", "left").select(
+        "station_id", F.col("staff_count").alias("stored"), F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual")
+    )
+    return counts.where(F.col("stored").isNull() | (F.col("stored") != F.col("actual")))
 
 
 # Merging ---------------------------------------------------------------------

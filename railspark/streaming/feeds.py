@@ -109,7 +109,7 @@ def staff_count_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_deltas(stations, batch).write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        apply_deltas(stations, batch).select("station_id", "staff_count").write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
         _commit(spark, root, batch_id)
 
     return _run(sums.writeStream.outputMode("complete").foreachBatch(write), f"{root}/checkpoint", available_now)
