@@ -110,7 +110,7 @@ def _distances(points: DataFrame, model: DataFrame, names: list[str]) -> DataFra
 def _core_model(points: DataFrame, names: list[str]) -> DataFrame:
     """Mean and covariance per group of the share of points with the smallest ``d2``."""
     cuts = points.groupBy("lang", "cell").agg(F.percentile_approx("d2", CORE).alias("cut"))
-    cuts = cuts.withColumnsRenamed({"lang": "_lang", "cell": "_cell"})
+    cuts = materialize(cuts.withColumnsRenamed({"lang": "_lang", "cell": "_cell"}), "quality-cuts")
     core = points.join(cuts, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("cell").eqNullSafe(F.col("_cell"))).where("d2 <= cut")
     floor = [FEATURES[x][1] ** 2 for x in names]
     return core.groupBy("lang", "cell").agg(
@@ -134,6 +134,8 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
     names = list(FEATURES)
     sizes = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), (F.col("n") >= MIN_GROUP).alias("own"))
+    # Tables with a row per group are written before a join: Spark then knows their size and broadcasts only small ones.
+    sizes = materialize(sizes, "quality-groups")
     points = stats.join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "lang", F.when(F.col("own"), F.struct("source")).alias("cell"), *[F.expr(f).alias(x) for x, (f, _) in FEATURES.items()]
     )
@@ -142,12 +144,12 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)]
     ).where(F.col("n") >= MIN_GROUP)
     spread = [F.lit(FEATURES[x][1] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j in range(i, len(names))]
-    model = _whitened(start.select("*", *spread), names)
+    model = materialize(_whitened(start.select("*", *spread), names), "quality-model")
     for _ in range(STEPS):
         model = materialize(_whitened(_core_model(_distances(points, model, names).where("d2 IS NOT NULL"), names), names), "quality-model")
     far = _distances(points, model, names)
     scale = far.groupBy("lang", "cell").agg(F.percentile_approx("d2", 0.5).alias("middle"))
-    scale = scale.withColumnsRenamed({"lang": "_lang", "cell": "_cell"})
+    scale = materialize(scale.withColumnsRenamed({"lang": "_lang", "cell": "_cell"}), "quality-scale")
     far = far.join(scale, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("cell").eqNullSafe(F.col("_cell")), "left")
     return far.select("doc_id", (F.col("d2") * CHI2_MEDIAN / F.greatest("middle", F.lit(CHI2_MEDIAN))).alias("distance"))
 
