@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railspark.model import CHANGE_INPUTS, TABLES
 from railspark.plans import (
-    deletes, generate, integrity, journeys, lookup_names, marks, rebuild, reports, route_changes, staff, stations_changes, timetable,
+    deletes, entries, generate, integrity, journeys, lookup_names, marks, rebuild, reports, route_changes, staff, stations_changes, timetable,
 )
 from railspark.session import materialize, new_output_dir
 from railspark.streaming import feeds
@@ -580,6 +580,29 @@ def rebuild_valid_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, loaded_rows bigint, skipped_rows bigint, rejected_rows bigint")
 
 
+def apply_form_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Add requested stations, then add, edit and delete staff by the change feed, one entry at a time; write both tables."""
+    t = load_tables(spark, base, ["stations", "staff", "positions", "crews"])
+    out = new_output_dir(spark, "form_entries")
+    typed = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("name", "inn", "address")]
+    requests = load_change_input(spark, base, "station_requests").select(
+        F.col("request_id").alias("entry_id"), *typed, F.lit(None).cast("int").alias("staff_count")
+    )
+    station_outcomes, added = entries.add_rows("stations", requests, t)
+    write_snapshot({"stations": t["stations"].unionByName(added)}, out)
+    t["stations"] = load_table(spark, out, "stations")
+
+    action = F.create_map(*map(F.lit, ("INSERT", "add", "UPDATE", "edit", "DELETE", "delete")))[F.col("op")]
+    columns = [F.col(f"after.{c}").alias(c) for c in TABLES["staff"].columns if c != "inn"]
+    inn = F.when(F.col("op") == "INSERT", F.col("after.inn")).otherwise(F.col("before.inn")).alias("inn")
+    changes = staff.distinct_changes(load_change_input(spark, base, "staff_changes"))
+    changes = changes.select(F.col("change_id").alias("entry_id"), action.alias("action"), inn, *columns).where("action IS NOT NULL")
+    staff_outcomes, after = entries.change_rows("staff", changes, t)
+    write_snapshot({"staff": after}, out)
+    outcomes = {"stations": station_outcomes, "staff": staff_outcomes}
+    return reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("table_name"), "*") for n, df in outcomes.items()])
+
+
 def apply_all_changes(spark: SparkSession, base: str) -> DataFrame:
     """Take in all change inputs, recount staff and check the result; write tables and violations.
 
