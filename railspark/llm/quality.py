@@ -4,7 +4,8 @@ Each text is described by a few statistics. Within every language and source
 the minimum-covariance-determinant estimate finds the centre and spread of the
 most compact share of documents, so that junk cannot pull the estimate towards
 itself. Documents whose Mahalanobis distance from that centre is too large are
-rejected. Everything runs as DataFrame functions.
+rejected. Small sources are held against their whole language, small languages
+against all documents. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ WHITE = "\t\n\x0b\f\r "
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
-#: Fewest documents from which a source's own estimate is made; smaller sources of a language are pooled.
+#: Fewest documents from which a source's or a language's own estimate is made.
 MIN_GROUP = 200
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.7
@@ -94,14 +95,13 @@ def _whitened(model: DataFrame, names: list[str]) -> DataFrame:
         for i in range(j, n):
             total = sum((F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)), F.lit(0.0))
             model = model.withColumn(f"w_{i}_{j}", (F.lit(1.0 if i == j else 0.0) - total) / F.col(f"l_{i}_{i}"))
-    return model.select("lang", "cell", *[f"m_{i}" for i in range(n)], *[f"w_{i}_{j}" for i in range(n) for j in range(i + 1)])
+    return model.select("cell", *[f"m_{i}" for i in range(n)], *[f"w_{i}_{j}" for i in range(n) for j in range(i + 1)])
 
 
 def _distances(points: DataFrame, model: DataFrame, names: list[str]) -> DataFrame:
-    """``points`` with the squared distance ``d2`` under their group's model, null without one."""
+    """``points`` with the squared distance ``d2`` under their group's model."""
     n = len(names)
-    model = model.withColumnsRenamed({"lang": "_lang", "cell": "_cell"})
-    joined = points.join(model, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("cell").eqNullSafe(F.col("_cell")), "left")
+    joined = points.join(model.withColumnRenamed("cell", "_cell"), F.col("cell") == F.col("_cell"))
     gap = [F.col(x) - F.col(f"m_{i}") for i, x in enumerate(names)]
     parts = [sum((F.col(f"w_{i}_{j}") * gap[j] for j in range(i + 1)), F.lit(0.0)) for i in range(n)]
     return joined.select(*points.columns, sum((F.pow(p, F.lit(2)) for p in parts), F.lit(0.0)).alias("d2"))
@@ -109,11 +109,10 @@ def _distances(points: DataFrame, model: DataFrame, names: list[str]) -> DataFra
 
 def _core_model(points: DataFrame, names: list[str]) -> DataFrame:
     """Mean and covariance per group of the share of points with the smallest ``d2``."""
-    cuts = points.groupBy("lang", "cell").agg(F.percentile_approx("d2", CORE).alias("cut"))
-    cuts = materialize(cuts.withColumnsRenamed({"lang": "_lang", "cell": "_cell"}), "quality-cuts")
-    core = points.join(cuts, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("cell").eqNullSafe(F.col("_cell"))).where("d2 <= cut")
+    cuts = points.groupBy(F.col("cell").alias("_cell")).agg(F.percentile_approx("d2", CORE).alias("cut"))
+    core = points.join(materialize(cuts, "quality-cuts"), F.col("cell") == F.col("_cell")).where("d2 <= cut")
     floor = [FEATURES[x][1] ** 2 for x in names]
-    return core.groupBy("lang", "cell").agg(
+    return core.groupBy("cell").agg(
         *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)],
         *[
             (F.covar_pop(x, y) + F.lit(floor[i] if i == j else 0.0)).alias(f"c_{i}_{j}")
@@ -122,35 +121,53 @@ def _core_model(points: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def _groups(stats: DataFrame) -> DataFrame:
+    """``(_lang, _source, cells)``: the groups whose estimates rest on a source's documents.
+
+    A cell names its language and source, or only its language, or neither. The
+    one marked ``judges`` is the smallest with ``MIN_GROUP`` documents, or that of
+    all documents. Wider cells are listed only where they judge some other source.
+    """
+    sizes = materialize(stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")), "quality-sizes")
+    langs = sizes.groupBy(F.col("lang").alias("_lang")).agg((F.sum("n") >= MIN_GROUP).alias("large"), (F.min("n") < MIN_GROUP).alias("mixed"))
+    # Tables with a row per group are written before a join: Spark then knows their size and broadcasts only small ones.
+    langs = materialize(langs, "quality-languages")
+    any_small = not langs.where("NOT large").isEmpty()
+    own = F.col("n") >= MIN_GROUP
+    cell = lambda level, lang, source, judges: F.struct(
+        F.struct(F.lit(level).alias("level"), lang.cast("string").alias("lang"), source.cast("string").alias("source")).alias("cell"), judges.alias("judges")
+    )
+    none = F.lit(None)
+    cells = F.array(
+        F.when(own, cell(0, F.col("lang"), F.col("source"), F.lit(True))),
+        F.when(F.col("large") & F.col("mixed"), cell(1, F.col("lang"), none, ~own)),
+        F.when(F.lit(any_small), cell(2, none, none, ~own & ~F.col("large"))),
+    )
+    groups = sizes.join(langs, F.col("lang").eqNullSafe(F.col("_lang")))
+    return materialize(groups.select("_lang", F.col("source").alias("_source"), F.array_compact(cells).alias("cells")), "quality-groups")
+
+
 def outlier_distances(stats: DataFrame) -> DataFrame:
     """``(doc_id, distance)``: squared robust distance of each row of statistics from its group's centre.
 
     The first core is nearest to the group's medians; every step then refits
     mean and covariance and takes the nearest share anew. Distances are scaled
-    so that their median is that of normally distributed data. Groups of fewer
-    than ``MIN_GROUP`` documents are pooled by language; where even the pool is
-    smaller, the distance is null.
+    so that their median is that of normally distributed data. Sources of fewer
+    than ``MIN_GROUP`` documents are measured by the estimate over their whole
+    language, and languages as small by that over all documents.
     """
     names = list(FEATURES)
-    sizes = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), (F.col("n") >= MIN_GROUP).alias("own"))
-    # Tables with a row per group are written before a join: Spark then knows their size and broadcasts only small ones.
-    sizes = materialize(sizes, "quality-groups")
-    points = stats.join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "lang", F.when(F.col("own"), F.struct("source")).alias("cell"), *[F.expr(f).alias(x) for x, (f, _) in FEATURES.items()]
-    )
+    points = stats.join(_groups(stats), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
+    points = points.select("doc_id", F.inline("cells"), *[F.expr(f).alias(x) for x, (f, _) in FEATURES.items()])
     points = materialize(points, "quality-points")
-    start = points.groupBy("lang", "cell").agg(
-        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)]
-    ).where(F.col("n") >= MIN_GROUP)
+    start = points.groupBy("cell").agg(*[F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)])
     spread = [F.lit(FEATURES[x][1] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j in range(i, len(names))]
     model = materialize(_whitened(start.select("*", *spread), names), "quality-model")
     for _ in range(STEPS):
-        model = materialize(_whitened(_core_model(_distances(points, model, names).where("d2 IS NOT NULL"), names), names), "quality-model")
+        model = materialize(_whitened(_core_model(_distances(points, model, names), names), names), "quality-model")
     far = _distances(points, model, names)
-    scale = far.groupBy("lang", "cell").agg(F.percentile_approx("d2", 0.5).alias("middle"))
-    scale = materialize(scale.withColumnsRenamed({"lang": "_lang", "cell": "_cell"}), "quality-scale")
-    far = far.join(scale, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("cell").eqNullSafe(F.col("_cell")), "left")
+    scale = materialize(far.groupBy(F.col("cell").alias("_cell")).agg(F.percentile_approx("d2", 0.5).alias("middle")), "quality-scale")
+    far = far.where("judges").join(scale, F.col("cell") == F.col("_cell"))
     return far.select("doc_id", (F.col("d2") * CHI2_MEDIAN / F.greatest("middle", F.lit(CHI2_MEDIAN))).alias("distance"))
 
 
@@ -159,7 +176,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than ten words, or more than a fifth of the words lie
     in repeated windows. ``kept`` is false for those and for outliers of their
-    language and source. Null and empty texts fail; null languages and sources
+    source, or of their language or all documents where that is small. Null and empty texts fail; null languages and sources
     form groups of their own. Rows that share a doc_id are judged one by one,
     and where one of them is an outlier, all with that id are dropped. Other
     columns are not read.

@@ -68,6 +68,16 @@ def test_quality_rejects_what_differs_from_its_source(spark):
     assert kept == set(range(400))
 
 
+def test_quality_judges_small_sources_and_languages(spark):
+    rng = random.Random(4)
+    junk = lambda: prose(rng, 60).replace(" ", "## ").upper()
+    rows = [(i, prose(rng, 60), "en", "large") for i in range(300)]
+    rows += [(i, prose(rng, 60) if i % 10 else junk(), lang, None) for i, lang in enumerate(["en"] * 30 + ["fr"] * 30 + [None] * 10, 300)]
+    stats = quality.text_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    far = {r.doc_id: r.distance for r in quality.outlier_distances(stats).collect()}
+    assert set(far) == set(range(370)) and {i for i, d in far.items() if d > quality.MAX_DISTANCE} == set(range(300, 370, 10))
+
+
 def test_simhash_matches_all_pairs(docs, texts):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
