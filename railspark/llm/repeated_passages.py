@@ -2,10 +2,11 @@
 
 A gear hash rolls over each text and cuts it where the hash of the last sixteen
 bytes meets a condition. Cuts depend on nearby content only, so text inserted
-before a passage shifts its chunks without changing them. Chunks are compared by
-digest; of equal chunks the one in the document with the smallest id is kept.
-Neighbouring chunks that the same document keeps join to passages, and short
-ones, such as common phrases, are left alone.
+before a passage shifts its chunks without changing them. What is compared, by
+digest, are stretches of neighbouring chunks just long enough to be a passage, one
+from and one up to every chunk. Any longer passage is covered by such stretches,
+while its short chunks, which other documents hold as common phrases, don't split
+it. Of equal stretches the one in the document with the smallest id is kept.
 """
 
 from __future__ import annotations
@@ -39,7 +40,21 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], starts[cut] + 1])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stretches(edges: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last edge of the shortest runs of chunks with ``least`` characters, from and up to every chunk.
+
+    ``edges`` are the chunks' bounds in characters. Runs found both ways are given once.
+    """
+    n = len(edges)
+    to = np.searchsorted(edges, edges[:-1] + least)
+    begin = np.flatnonzero(to < n)
+    since = np.searchsorted(edges, edges[1:] - least, "right") - 1
+    end = np.flatnonzero(since >= 0) + 1
+    both = np.unique(np.concatenate([begin * n + to[begin], since[end - 1] * n + end]))
+    return both // n, both % n
+
+
+def _digests(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, batch.num_rows, 512):
             ids, digests, begins, ends = [], [], [], []
@@ -50,11 +65,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = np.frombuffer(text, np.uint8)
                 edges = np.append(chunk_starts(data), len(data))
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[edges]  # code points before each edge
-                at = edges.tolist()
-                digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(at, at[1:])]
-                ids.append(np.full(len(at) - 1, doc_id))
-                begins.append(chars[:-1])
-                ends.append(chars[1:])
+                first, last = stretches(chars, max(1, min_chars))
+                digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(edges[first].tolist(), edges[last].tolist())]
+                ids.append(np.full(len(first), doc_id))
+                begins.append(chars[first])
+                ends.append(chars[last])
             if ids:
                 columns = [np.array(digests, np.uint64).view(np.int64), np.concatenate(ids)]
                 columns += [np.concatenate(x).astype(np.int32) for x in (begins, ends)]
@@ -65,22 +80,25 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(doc_id, start, end, kept_in)``: passages that a document with a smaller id holds too.
 
     Offsets are code points, the end exclusive; ``kept_in`` is the document that
-    keeps the passage. ``docs`` needs doc_id and text. Rows
+    keeps the passage. Where passages of several documents overlap, the later one
+    is given without the overlap. ``docs`` needs doc_id and text. Rows
     without either have no passages, and repeats within one document or among
     rows that share an id are left alone. Other columns are not read.
     """
     found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    chunks = materialize(found.mapInArrow(_chunks, "digest bigint, doc_id bigint, start int, end int"), "chunks")
-    kept = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
-    # Written first, so that the join shuffles both sides itself and can split a very common chunk.
-    kept = materialize(kept.where(F.col("kept_in") < F.col("last")).select("digest", "kept_in"), "repeated-chunks")
-    repeated = chunks.join(kept, "digest").where(F.col("doc_id") > F.col("kept_in"))
-    along = Window.partitionBy("doc_id").orderBy("start", "end")
-    follows = (F.lag("end").over(along) == F.col("start")) & (F.lag("kept_in").over(along) == F.col("kept_in"))
-    begins = F.when(follows, 0).otherwise(1)
-    runs = repeated.withColumn("begins", begins).withColumn("run", F.sum("begins").over(along))
+    digests = found.mapInArrow(lambda batches: _digests(batches, min_chars), "digest bigint, doc_id bigint, start int, end int")
+    digests = materialize(digests, "stretches")
+    kept = digests.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
+    # Written first, so that the join shuffles both sides itself and can split a very common stretch.
+    kept = materialize(kept.where(F.col("kept_in") < F.col("last")).select("digest", "kept_in"), "repeated-stretches")
+    repeated = digests.join(kept, "digest").where(F.col("doc_id") > F.col("kept_in"))
+    along = Window.partitionBy("doc_id").orderBy("start", "end", "kept_in")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    follows = (F.col("reached") >= F.col("start")) & (F.lag("kept_in").over(along) == F.col("kept_in"))
+    runs = repeated.withColumn("reached", reached).withColumn("begins", F.when(follows, 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("begins").over(along)).withColumn("start", F.greatest("start", "reached"))
     passages = runs.groupBy("doc_id", "run", "kept_in").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return passages.where(F.col("end") - F.col("start") >= min_chars).select("doc_id", "start", "end", "kept_in")
+    return passages.where(F.col("start") < F.col("end")).select("doc_id", "start", "end", "kept_in")
 
 
 def drop_repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -162,6 +162,21 @@ def test_repeated_passages_survive_insertions(spark):
     assert left == dict(rows) | {2: cut}
 
 
+def test_repeated_passages_hold_phrases_of_other_documents(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 70)
+    data = np.frombuffer(passage.encode(), np.uint8)
+    edges = [*repeated_passages.chunk_starts(data).tolist(), len(data)]
+    chunks = [passage.encode()[a:b].decode() for a, b in zip(edges, edges[1:])]
+    # Every other chunk of the passage occurs in an earlier document, behind the few words that decide where it begins.
+    alone = [" ".join(passage[: passage.index(c)].split(" ")[-5:]) + c for c in chunks[2:-1:2]]
+    rows = [(i, prose(rng, 20) + " " + c + prose(rng, 20)) for i, c in enumerate(alone)]
+    rows += [(100, prose(rng, 30) + " " + passage), (101, passage + " " + prose(rng, 30))]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.kept_in) for r in found] == [(101, 100)]
+    assert found[0].start <= len(chunks[0]) + len(chunks[1]) and found[0].end >= len(passage) - len(chunks[-1])
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"group {i % 40}" if i < 120 else f"alone {i}") for i in range(600)] + [(i, "hot") for i in range(600, 900)] + [(None, None), (900, "")]
     found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 8).collect()
