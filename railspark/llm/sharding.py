@@ -1,9 +1,10 @@
 """Balanced sharding that keeps linked documents together.
 
 Documents with equal texts are linked. They start spread over all shards and then
-move, round by round, to the shard where most of their copies are, as long as its
-quota has room. Documents without links fill what is left, so every shard ends
-with the same number of rows, give or take one.
+move, round by round, to the shard where most of their copies are. Full shards
+swap documents, in pairs or in longer cycles, so that moves need no free room.
+Documents without links fill what is left, so every shard ends with the same
+number of rows, give or take one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from railspark.operators.keys import running_offsets
 from railspark.session import materialize
 
 SHARDS = 16
-ROUNDS = 6
 
 
 def _by_shard(counts: list[int]):
@@ -29,41 +29,90 @@ def _per_shard(df: DataFrame, value, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def _gathered(groups: DataFrame, quota: list[int], rounds: int) -> DataFrame:
-    """Label propagation on ``(digest, origin, n, shard)``: the copies of a text that started in one shard move as one."""
+def possible_moves(wished: list[list[int]], room: list[int]) -> list[list[int]]:
+    """How many of the rows ``wished`` from shard to shard can move at once without filling any beyond its room.
+
+    Moves are taken along cycles of shards, which keep every load, and along
+    paths that end in a shard with room.
+    """
+    shards = range(len(room))
+    left, room, moves = [list(x) for x in wished], list(room), [[0] * len(room) for _ in room]
+    for a in shards:
+        for b in shards:
+            while left[a][b] > 0:
+                came, queue = {b: a}, [b]
+                for x in queue:  # grows while it is read: nearest shards first
+                    for y in shards:
+                        if left[x][y] > 0 and y not in came:
+                            came[y] = x
+                            queue.append(y)
+                end = a if a in came else next((x for x in queue if room[x] > 0), None)
+                if end is None:
+                    break
+                path, x = [], end
+                while not path or x != a:
+                    path.append((came[x], x))
+                    x = came[x]
+                n = min([left[x][y] for x, y in path] + ([] if end == a else [room[end]]))
+                for x, y in path:
+                    left[x][y] -= n
+                    moves[x][y] += n
+                room[end] -= n
+                room[a] += n
+    return moves
+
+
+def _gathered(groups: DataFrame, quota: list[int]) -> DataFrame:
+    """Label propagation on ``(digest, origin, n, shard)``: the copies of a text that started in one shard move as one.
+
+    Every move brings copies to a shard with at least as many, so the rounds come
+    to an end: when neither swaps nor moves into free room are left.
+    """
     shards = len(quota)
     same = Window.partitionBy("digest")
-    for _ in range(rounds):
+    number, idle = 0, 0
+    while idle < 2:
+        number += 1
         load = _per_shard(groups, F.col("n"), shards)
-        room = [max(0, q - x) for q, x in zip(quota, load)]
+        room = [q - x for q, x in zip(quota, load)]
         votes = groups.withColumn("votes", F.sum("n").over(Window.partitionBy("digest", "shard")))
-        votes = votes.withColumn("rank", F.struct("votes", F.xxhash64("digest", "shard").alias("tie"), "shard"))
-        # Only shards that can take any part of the text are wished for.
+        # Ties fall differently in every round, so that copies which found no way to each other try the opposite one.
+        votes = votes.withColumn("rank", F.struct("votes", F.xxhash64("digest", "shard", F.lit(number)).alias("tie"), "shard"))
         votes = votes.withColumn("most", F.max("n").over(same))
-        best = F.max(F.when(_by_shard(room) >= F.col("most"), F.col("rank"))).over(same)
-        wishes = materialize(votes.withColumn("best", best).drop("votes", "most"), "shard-wishes")
-        moving = wishes.where(F.col("best") > F.col("rank")).select("digest", "origin", "n", F.col("best.shard").alias("shard"), F.col("best.votes").alias("votes"))
-        asked = _per_shard(moving, F.col("n"), shards)
-        if not sum(asked):
-            break
-        # A running total per wished shard, largest groups first, ends at the shard's room.
-        order = moving.withColumn("size", -F.col("votes"))
-        order = running_offsets(order, ["shard", "size", "digest", "origin"], -1, F.col("n"), "before")
-        earlier = [sum(asked[:s]) for s in range(shards)]
-        accepted = order.where(F.col("before") - _by_shard(earlier) + F.col("n") <= _by_shard(room))
-        accepted = accepted.select("digest", "origin", F.col("shard").alias("to"))
+        # After a round without moves, only shards that can take any part of the text are wished for.
+        open_to = _by_shard(room) >= F.col("most") if idle else F.lit(True)
+        wishes = votes.withColumn("best", F.max(F.when(open_to, F.col("rank"))).over(same)).drop("most")
+        wishes = materialize(wishes, "shard-wishes")
+        moving = wishes.where(F.col("best") > F.col("rank")).select(
+            "digest", "origin", "n", (F.col("shard") * shards + F.col("best.shard")).alias("way"), (-F.col("best.votes")).alias("size")
+        )
+        wished = [[0] * shards for _ in quota]
+        for way, n in moving.groupBy("way").agg(F.sum("n")).collect():  # one row per pair of shards
+            wished[way // shards][way % shards] = int(n)
+        moves = F.get(F.array(*[F.lit(n).cast("bigint") for x in possible_moves(wished, room) for n in x]), F.col("way"))
+        moving = materialize(moving.withColumn("limit", moves).where(F.col("n") <= F.col("limit")), "shard-moves")
+        asked = {way: int(n) for way, n in moving.groupBy("way").agg(F.sum("n")).collect()}
+        if not asked:
+            idle += 1
+            continue
+        idle = 0
+        # A running total per pair of shards, largest groups first, ends at the pair's limit.
+        order = running_offsets(moving, ["way", "size", "digest", "origin"], -1, F.col("n"), "before")
+        earlier = F.get(F.array(*[F.lit(sum(n for w, n in asked.items() if w < way)).cast("bigint") for way in range(shards**2)]), F.col("way"))
+        accepted = order.where(F.col("before") - earlier + F.col("n") <= F.col("limit"))
+        accepted = accepted.select("digest", "origin", (F.col("way") % shards).alias("to"))
         groups = wishes.join(accepted, ["digest", "origin"], "left").select("digest", "origin", "n", F.coalesce("to", "shard").alias("shard"))
         groups = materialize(groups, "shard-groups")
     return groups
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """A shard and a gapless slot there for every row of ``docs``, which needs doc_id and text.
 
     ``size`` is the text's UTF-8 bytes plus one, ``text_crc32`` its checksum; a
     null text counts as empty. The law is ``rows``: shards differ by at most one
     row. A group of copies larger than a shard is split over as few as the
-    rounds reach. Repeated rows are placed one by one. Other columns are not read.
+    moves reach. Repeated rows are placed one by one. Other columns are not read.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(
@@ -77,7 +126,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
 
     groups = rows.groupBy("digest", "origin").agg(F.count(F.lit(1)).alias("n"))
     groups = groups.withColumn("copies", F.sum("n").over(Window.partitionBy("digest"))).where(F.col("copies") > 1)
-    groups = _gathered(materialize(groups.select("digest", "origin", "n", F.col("origin").alias("shard")), "shard-groups"), quota, rounds)
+    groups = _gathered(materialize(groups.select("digest", "origin", "n", F.col("origin").alias("shard")), "shard-groups"), quota)
 
     placed = rows.join(groups.select("digest", "origin", "shard"), ["digest", "origin"], "left")
     linked = materialize(placed.where("shard IS NOT NULL"), "shard-linked")

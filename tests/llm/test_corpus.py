@@ -189,6 +189,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(homes[f"group {g}"]) > 1 for g in range(40)) <= 4 and len(homes["hot"]) <= 5
 
 
+def test_copies_meet_where_no_document_is_free(spark):
+    rows = [(i, f"pair {i % 1000}") for i in range(2000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 8).collect()
+    assert set(Counter(r.shard for r in found).values()) == {250}
+    homes = {}
+    for r in found:
+        homes.setdefault(r.doc_id % 1000, set()).add(r.shard)
+    assert sum(len(x) > 1 for x in homes.values()) <= 20
+
+
+def test_moves_between_full_shards():
+    assert sharding.possible_moves([[0, 5, 0], [3, 0, 0], [0, 0, 0]], [0, 0, 0]) == [[0, 3, 0], [3, 0, 0], [0, 0, 0]]
+    assert sharding.possible_moves([[0, 5, 0], [0, 0, 4], [2, 0, 0]], [0, 0, 1]) == [[0, 3, 0], [0, 0, 3], [2, 0, 0]]
+
+
 def test_url_verdicts(spark):
     urls = [None, "no scheme", "http://A.Example.com/en/x?y", "http://www.example.com/en/", "https://x.net/es/1#a", "http://bad.org/p", "http://good.org/p", "http://z.com", "ftp://bad.org?q/en/"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, key string")
