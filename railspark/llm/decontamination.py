@@ -3,13 +3,17 @@
 A spaced seed is a fixed mask over neighbouring words: the words under its ones
 are hashed together, those under its zeros are ignored. A changed word therefore
 spoils only the seeds that look at it. Seeds of the benchmark are joined with
-those of every position of every document. Around each hit the whole passage is
-laid over the document, word by word, and the share of equal words decides.
+those of every position of every document. At each hit the passage is laid over
+the document, word by word. A long enough stretch in which most words are equal
+decides, whatever share of the passage it is.
 Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,10 @@ from railspark.operators.keys import BROADCAST_MAX_ROWS, broadcast_if_small
 #: Five words decide in each mask. With a fifth of the words changed at random, over 99 % of 25-word passages still hit.
 MASKS = ("111011", "1101101", "10110011")
 MIN_OVERLAP = 0.8
+#: Words in place that make a stretch count; shorter passages count as a whole.
+MIN_STRETCH = 13
+#: So many words put in or left out may lie between two parts of a stretch.
+MAX_SHIFT = 2
 
 
 def _words(text: Column) -> Column:
@@ -33,6 +41,40 @@ def _seeds(words: str, at: Column) -> Column:
     ])
 
 
+def _in_place(start: Column) -> Column:
+    """For each word of ``passage`` whether ``words`` has it in place, the passage beginning at ``start``.
+
+    Words shifted by up to ``MAX_SHIFT`` count too if two neighbours on one side are shifted alike.
+    """
+    def equal(k: Column, shift: int) -> Column:
+        at = start + k + shift
+        return F.coalesce(F.when((at >= 0) & (k >= 0), F.get("words", at) == F.get("passage", k)), F.lit(False))
+
+    def found(_: Column, k: Column) -> Column:
+        here = equal(k, 0)
+        for shift in (x for n in range(1, MAX_SHIFT + 1) for x in (n, -n)):
+            beside = (equal(k - 1, shift) & (equal(k - 2, shift) | equal(k + 1, shift))) | (equal(k + 1, shift) & equal(k + 2, shift))
+            here = here | (equal(k, shift) & beside)
+        return here
+
+    return F.transform("passage", found)
+
+
+def _has_stretch(gaps: Column, size: Column, min_overlap: float) -> Column:
+    """Whether some stretch has enough words, and its share of words, in place.
+
+    ``gaps`` are the positions of the words out of place, with -1 before them. A
+    stretch with twice as many words in place has a half that will do as well, so
+    few gaps need to be looked across.
+    """
+    across = range(int((1 - min_overlap) / min_overlap * 2 * MIN_STRETCH) + 1)
+    length = lambda x, i, n: F.coalesce(F.get(gaps, i + n + 1), size) - x - 1
+    # Counted in thousandths, so that a share that is just reached is not lost to rounding.
+    enough = lambda x, i, n: (length(x, i, n) - n >= MIN_STRETCH) | (length(x, i, n) == size)
+    good = lambda x, i, n: enough(x, i, n) & (1000 * n <= round(1000 * (1 - min_overlap)) * length(x, i, n))
+    return F.size(F.filter(gaps, lambda x, i: reduce(or_, [good(x, i, n) for n in across]))) > 0
+
+
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP, max_broadcast: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
@@ -41,7 +83,8 @@ def benchmark_overlaps(
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are not read. ``start_word`` is where the passage begins in the document (its
     first words may be cut off, the position is then negative), ``overlap`` the
-    share of the passage's words found in place, at least ``min_overlap``. Null
+    share of the passage's words found in place. ``min_overlap`` is the least such
+    share within a stretch that has ``MIN_STRETCH`` words in place. Null
     and empty texts match nothing, and so do passages shorter than the shortest
     mask. Repeated rows give one result. A benchmark with more than
     ``max_broadcast`` seeds is joined by a shuffle.
@@ -65,10 +108,14 @@ def benchmark_overlaps(
         places_hit = spots.join(seeds, "seed").select("text_hash", "item", start).distinct()
         hits = texts.join(places_hit, "text_hash").select("doc_id", "words", "item", "start_word")
     hits = hits.join(broadcast_if_small(items), "item")
-    same = F.filter("passage", lambda w, k: F.when(F.col("start_word") + k >= 0, F.get("words", F.col("start_word") + k) == w))
-    found = hits.select("doc_id", "item_id", "start_word", (F.size(same) / F.size("passage")).alias("overlap"))
+    apart = F.filter(F.transform(_in_place(F.col("start_word")), lambda x, k: F.when(~x, k)), lambda k: k.isNotNull())
+    # As the element of an array, the gaps are computed once for all that reads them.
+    judged = F.transform(F.array(F.concat(F.array(F.lit(-1)), apart)), lambda gaps: F.struct(
+        _has_stretch(gaps, F.size("passage"), min_overlap).alias("good"), (1 - (F.size(gaps) - 1) / F.size("passage")).alias("overlap")
+    ))
+    found = hits.select("doc_id", "item_id", "start_word", F.inline(F.filter(judged, lambda x: x["good"])))
     best = F.max(F.struct("overlap", (-F.col("start_word")).alias("before")))
-    return found.where(F.col("overlap") >= min_overlap).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), F.col("best.overlap").alias("overlap")
     )
 

@@ -115,6 +115,18 @@ def test_benchmark_passages_with_changed_words(spark, max_broadcast):
     assert {(r.doc_id, r.item_id, r.start_word, round(r.overlap, 2)) for r in found.collect()} == {(1, 0, 30, 1.0), (2, 1, 0, 0.88)}
 
 
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_parts_of_benchmark_passages(spark, max_broadcast):
+    rng = random.Random(12)
+    items = [prose(rng, 60), prose(rng, 20), prose(rng, 300)]
+    part = lambda i, a, b: " ".join(items[i].split(" ")[a:b])
+    rows = [(0, prose(rng, 30) + " " + part(0, 10, 50) + " " + prose(rng, 30)), (1, part(1, 0, 10) + " inserted " + part(1, 10, 20)),
+            (2, prose(rng, 9) + " " + part(2, 280, 300)), (3, prose(rng, 30) + " " + part(0, 10, 18) + " " + prose(rng, 30))]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string"), max_broadcast=max_broadcast)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_personal_data_spans(spark):
     key = "AKIA" + "Q3M7ZX2K9LP4RT8W"  # made up, as are the secrets and addresses below
     rows = ["mail a.b+c@x-y.example.com, or _d@e.f", "10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 4111111111111112", "+1 (555) 010-9999 +12", None, "",
