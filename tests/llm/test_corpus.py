@@ -267,6 +267,15 @@ def test_loser_tree_merges(runs):
     assert list(web_archive.merge_runs(runs)) == sorted(x for run in runs for x in run)
 
 
+def test_one_row_of_near_duplicates_stays(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(5, a), (2, a), (2, a), (None, a), (None, b), (None, b), (7, c)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "")
+    assert left.columns == df.columns and Counter(map(tuple, left.collect())) == Counter([(2, a), (None, b), (7, c)])
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_path):
     spark.createDataFrame([(1, "short")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for table in (docs, docs.where("false")):
