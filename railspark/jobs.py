@@ -5,6 +5,9 @@ schemas, runs one operation of the library and returns the result as a lazy
 DataFrame. Jobs that change data also write their output tables under the
 session's shared folder (``spark.checkpoint.dir``), each run into a fresh
 directory, so a job never overwrites what it reads.
+
+Jobs with a parameter ``out`` write a whole snapshot there. It can be the
+``base`` of the next job, which then takes its change inputs from ``inputs``.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 
 from railspark.model import CHANGE_INPUTS, TABLES
 from railspark.plans import (
-    deletes, entries, generate, integrity, journeys, lookup_names, marks, rebuild, reports, route_changes, staff, stations_changes, timetable,
+    deletes, entries, generate, integrity, journeys, lookup_names, marks, rebuild, reports, route_changes, snapshots, staff, stations_changes,
+    timetable,
 )
 from railspark.session import materialize, new_output_dir
 from railspark.streaming import feeds
@@ -28,6 +32,7 @@ from railspark.sources.tables import (
     load_tables,
     recreate_tables,
     row_counts,
+    table_parts,
     table_path,
     write_clustered,
     write_snapshot,
@@ -35,17 +40,15 @@ from railspark.sources.tables import (
 
 
 def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, base, n) for n in names]
+    return list(load_tables(spark, base, names).values())
 
 
 # Reads and reports ---------------------------------------------------------
 
 
-def load_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Read the eight tables strictly, write the typed snapshot, count rows."""
-    tables = load_tables(spark, base)
-    out = new_output_dir(spark, "snapshot")
-    write_snapshot(tables, out)
+def load_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Read the eight tables strictly, write them with their key marks as the snapshot ``out``, count rows."""
+    out = snapshots.follow_snapshot(spark, base, out or new_output_dir(spark, "snapshot"), replaced=load_tables(spark, base))
     return row_counts(spark, load_tables(spark, out))
 
 
@@ -296,26 +299,24 @@ def insert_stations_skip_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return stations_changes.insert_skip_conflicts(stations, load_change_input(spark, base, "station_requests"))
 
 
-def _register(spark: SparkSession, base: str):
+def _register(spark: SparkSession, base: str, out: str | None, inputs: str | None) -> str:
+    """Writes the outcomes, and the snapshot with the new stations and trains added."""
     stations, trains, train_types = _t(spark, base, "stations", "trains", "train_types")
-    requests = load_change_input(spark, base, "station_requests")
-    outcomes, new_st, new_tr = stations_changes.register_with_trains(stations, trains, train_types, requests)
-    out = new_output_dir(spark, "registered")
+    requests, known = load_change_input(spark, inputs or base, "station_requests"), snapshots.key_marks(spark, base, ["stations", "trains"])
+    outcomes, new_stations, new_trains = stations_changes.register_with_trains(stations, trains, train_types, requests, known)
+    out = out or new_output_dir(spark, "registered")
     outcomes.write.parquet(f"{out}/outcomes.parquet")
-    conform(stations.unionByName(new_st), "stations").write.parquet(f"{out}/stations.parquet")
-    conform(trains.unionByName(new_tr), "trains").write.parquet(f"{out}/trains.parquet")
-    return out
+    return snapshots.follow_snapshot(spark, base, out, added={"stations": new_stations, "trains": new_trains})
 
 
-def register_stations_with_trains(spark: SparkSession, base: str) -> DataFrame:
-    """Register stations with their trains; write the extended tables."""
-    return spark.read.parquet(f"{_register(spark, base)}/outcomes.parquet")
+def register_stations_with_trains(spark: SparkSession, base: str, out: str | None = None, inputs: str | None = None) -> DataFrame:
+    """Register stations with their trains; add them to the tables."""
+    return spark.read.parquet(f"{_register(spark, base, out, inputs)}/outcomes.parquet")
 
 
 def trains_per_station_after_registration(spark: SparkSession, base: str) -> DataFrame:
     """Trains per station name after registering the requested stations and trains."""
-    out = _register(spark, base)
-    return reports.trains_per_station(load_table(spark, out, "stations"), load_table(spark, out, "trains"))
+    return trains_per_station(spark, _register(spark, base, None, None))
 
 
 # Route edits -----------------------------------------------------------------------
@@ -330,16 +331,14 @@ def coerce_route_edit_text(spark: SparkSession, base: str) -> DataFrame:
     return route_changes.coerce_edits(load_change_input(spark, base, "route_edits"))
 
 
-def insert_routes_with_keys(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted inserts with new ids; routes with them appended and the mark are written."""
+def insert_routes_with_keys(spark: SparkSession, base: str, out: str | None = None, inputs: str | None = None) -> DataFrame:
+    """Accepted inserts with new ids; they are added to the routes, and the key mark rises."""
     (routes,) = _t(spark, base, "routes")
-    edits = load_change_input(spark, base, "route_edits")
-    out = new_output_dir(spark, "inserted_routes")
-    new = route_changes.insert_routes(edits, routes, _route_lookups(spark, base))
-    new.write.parquet(f"{out}/inserted.parquet")
+    edits = load_change_input(spark, inputs or base, "route_edits")
+    out, mark = out or new_output_dir(spark, "inserted_routes"), snapshots.key_marks(spark, base, ["routes"])["routes"]
+    route_changes.insert_routes(edits, routes, _route_lookups(spark, base), mark).write.parquet(f"{out}/inserted.parquet")
     inserted = spark.read.parquet(f"{out}/inserted.parquet")
-    conform(routes.unionByName(inserted.drop("edit_id")), "routes").write.parquet(f"{out}/routes.parquet")
-    marks.next_ids({"routes": load_table(spark, out, "routes")}).write.parquet(f"{out}/marks.parquet")
+    snapshots.follow_snapshot(spark, base, out, added={"routes": inserted.drop("edit_id")})
     return inserted
 
 
@@ -364,32 +363,23 @@ def delete_routes_cascade(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report.parquet")
 
 
-def _apply_route_edits(spark: SparkSession, base: str) -> str:
+def _apply_route_edits(spark: SparkSession, base: str, out: str | None, inputs: str | None) -> str:
     routes, route_data = _t(spark, base, "routes", "route_data")
-    edits = load_change_input(spark, base, "route_edits")
-    outcomes, new_routes, new_stops, mark = route_changes.apply_edits(
-        edits, routes, route_data, _route_lookups(spark, base)
-    )
-    out = new_output_dir(spark, "route_edits")
+    edits, mark = load_change_input(spark, inputs or base, "route_edits"), snapshots.key_marks(spark, base, ["routes"])["routes"]
+    outcomes, routes, route_data, mark = route_changes.apply_edits(edits, routes, route_data, _route_lookups(spark, base), mark)
+    out = out or new_output_dir(spark, "route_edits")
     outcomes.write.parquet(f"{out}/outcomes.parquet")
-    conform(new_routes, "routes").write.parquet(f"{out}/routes.parquet")
-    conform(new_stops, "route_data").write.parquet(f"{out}/route_data.parquet")
-    spark.createDataFrame([("routes", mark + 1)], "table_name string, next_id bigint").write.parquet(
-        f"{out}/marks.parquet"
-    )
-    return out
+    return snapshots.follow_snapshot(spark, base, out, replaced={"routes": routes, "route_data": route_data}, marks={"routes": mark})
 
 
-def apply_route_edits(spark: SparkSession, base: str) -> DataFrame:
+def apply_route_edits(spark: SparkSession, base: str, out: str | None = None, inputs: str | None = None) -> DataFrame:
     """Apply the route form's edits in entry order; write routes and stops."""
-    return spark.read.parquet(f"{_apply_route_edits(spark, base)}/outcomes.parquet")
+    return spark.read.parquet(f"{_apply_route_edits(spark, base, out, inputs)}/outcomes.parquet")
 
 
 def departures_after_edits(spark: SparkSession, base: str) -> DataFrame:
     """Routes per departure station name after applying the route form's edits."""
-    out = _apply_route_edits(spark, base)
-    (stations,) = _t(spark, base, "stations")
-    return reports.routes_per_departure(stations, load_table(spark, out, "routes"))
+    return routes_per_departure(spark, _apply_route_edits(spark, base, None, None))
 
 
 # Deletes, marks and truncation -------------------------------------------------------
@@ -401,26 +391,21 @@ def lookup_requested_rows(spark: SparkSession, base: str) -> DataFrame:
     return deletes.matched_rows(parsed, load_tables(spark, base))
 
 
-def apply_delete_requests(spark: SparkSession, base: str) -> DataFrame:
+def apply_delete_requests(spark: SparkSession, base: str, out: str | None = None, inputs: str | None = None) -> DataFrame:
     """Judge and apply delete requests; write the tables without deleted rows."""
-    tables = load_tables(spark, base)
-    out = new_output_dir(spark, "delete_requests")
-    judged = deletes.judge_requests(load_change_input(spark, base, "delete_requests"), tables)
-    judged.write.parquet(f"{out}/judged.parquet")
+    tables, out = load_tables(spark, base), out or new_output_dir(spark, "delete_requests")
+    deletes.judge_requests(load_change_input(spark, inputs or base, "delete_requests"), tables).write.parquet(f"{out}/judged.parquet")
     judged = spark.read.parquet(f"{out}/judged.parquet")
-    changed = deletes.changed_tables(judged)
-    written = write_snapshot(deletes.apply_deletes(judged, tables, changed), f"{out}/tables")
-    # Tables that lose no rows are not copied: the manifest points at their input.
-    manifest = [(n, written.get(n, table_path(base, n))) for n in TABLES]
-    spark.createDataFrame(manifest, "table_name string, path string").write.parquet(f"{out}/manifest.parquet")
+    snapshots.follow_snapshot(spark, base, out, replaced=deletes.apply_deletes(judged, tables, deletes.changed_tables(judged)))
     return judged.select("request_id", "outcome", "rows_removed")
 
 
-def resync_key_marks(spark: SparkSession, base: str) -> DataFrame:
-    """Next id of each generated key, stored beside the snapshot."""
-    path = f"{new_output_dir(spark, 'marks')}/marks.parquet"
-    marks.next_ids(load_tables(spark, base, marks.generated_key_tables())).write.parquet(path)
-    return spark.read.parquet(path)
+def resync_key_marks(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Set each key mark to the table's largest id; the marks are stored with the snapshot ``out`` of the same tables."""
+    out = out or new_output_dir(spark, "marks")
+    found = marks.next_ids(load_tables(spark, base, marks.generated_key_tables())).collect()
+    snapshots.write_manifest(spark, out, table_parts(spark, base, TABLES), {r.table_name: r.next_id for r in found})
+    return spark.read.parquet(table_path(out, "manifest")).where("next_id IS NOT NULL").select("table_name", "next_id")
 
 
 def truncate_cascade(spark: SparkSession, base: str, names: tuple[str, ...] = ("crews",)) -> DataFrame:
@@ -603,38 +588,58 @@ def apply_form_entries(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("table_name"), "*") for n, df in outcomes.items()])
 
 
-def apply_all_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Take in all change inputs, recount staff and check the result; write tables and violations.
+def _take_in(spark: SparkSession, base: str, inputs: dict[str, DataFrame], out: str) -> str:
+    """Take in registrations, the staff feed, route edits and delete requests, and recount staff.
 
-    Each step works on what the one before left: registrations, the staff feed,
-    route edits, delete requests, and last the recount.
+    Each step works on the snapshot that the one before wrote; returns the last one's folder.
     """
-    stored = load_tables(spark, base)
-    inputs = {n: load_change_input(spark, base, n) for n in CHANGE_INPUTS}
-    t, out = dict(stored), new_output_dir(spark, "all_changes")
-
-    def keep(step: str, changed: dict[str, DataFrame]) -> None:
-        write_snapshot(changed, f"{out}/{step}")
-        t.update(load_tables(spark, f"{out}/{step}", changed))
-
+    t, known = load_tables(spark, base), snapshots.key_marks(spark, base)
     _, stations, trains = stations_changes.register_with_trains(
-        t["stations"], t["trains"], t["train_types"], inputs["station_requests"]
+        t["stations"], t["trains"], t["train_types"], inputs["station_requests"], known
     )
-    keep("registered", {"stations": t["stations"].unionByName(stations), "trains": t["trains"].unionByName(trains)})
-    keep("merged", {"staff": staff.merge_staff_changes(t["staff"], inputs["staff_changes"])})
+    merged = staff.merge_staff_changes(t["staff"], inputs["staff_changes"])
+    now = snapshots.follow_snapshot(spark, base, f"{out}/entered", {"stations": stations, "trains": trains}, {"staff": merged}, known)
+
+    t = load_tables(spark, now)
     lookups = {n: t[n] for n in ("stations", "trains", "crews")}
-    _, routes, stops, _ = route_changes.apply_edits(inputs["route_edits"], t["routes"], t["route_data"], lookups)
-    keep("edited", {"routes": routes, "route_data": stops})
+    _, routes, stops, mark = route_changes.apply_edits(inputs["route_edits"], t["routes"], t["route_data"], lookups, known["routes"])
+    now = snapshots.follow_snapshot(spark, now, f"{out}/edited", replaced={"routes": routes, "route_data": stops}, marks={"routes": mark})
+
+    t = load_tables(spark, now)
     judged = materialize(deletes.judge_requests(inputs["delete_requests"], t), "judged_deletes")
-    t.update(deletes.apply_deletes(judged, t))
-    t["stations"] = staff.recount_staff_count(t["stations"], t["staff"])
-    keep("tables", t)
+    left = deletes.apply_deletes(judged, t, deletes.changed_tables(judged))
+    left["stations"] = staff.recount_staff_count(left.get("stations", t["stations"]), left.get("staff", t["staff"]))
+    return snapshots.follow_snapshot(spark, now, f"{out}/tables", replaced=left)
+
 
-    integrity.validate_snapshot(t).write.parquet(f"{out}/violations.parquet")
+def apply_all_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all change inputs, recount staff and check the result; write tables and violations."""
+    out = new_output_dir(spark, "all_changes")
+    after = load_tables(spark, _take_in(spark, base, {n: load_change_input(spark, base, n) for n in CHANGE_INPUTS}, out))
+    integrity.validate_snapshot(after).write.parquet(f"{out}/violations.parquet")
     found = spark.read.parquet(f"{out}/violations.parquet").groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    before = row_counts(spark, stored).withColumnRenamed("row_count", "rows_before")
-    after = row_counts(spark, t).withColumnRenamed("row_count", "rows_after")
-    return before.join(after, "table_name").join(found, "table_name", "left").fillna(0, "violations")
+    before = row_counts(spark, load_tables(spark, base)).withColumnRenamed("row_count", "rows_before")
+    counts = row_counts(spark, after).withColumnRenamed("row_count", "rows_after")
+    return before.join(counts, "table_name").join(found, "table_name", "left").fillna(0, "violations")
+
+
+def apply_changes_by_quarter(spark: SparkSession, base: str) -> DataFrame:
+    """Take in the change inputs quarter by quarter, each from the snapshot and key marks that the quarter before left.
+
+    Inputs belong to the quarter in which they were made; those without a time are left out.
+    """
+    times = {"staff_changes": "changed_at", "station_requests": "submitted_at", "route_edits": "edited_at", "delete_requests": "requested_at"}
+    quarter = {n: F.trunc(F.col(c).cast("date"), "quarter") for n, c in times.items()}
+    inputs = {n: load_change_input(spark, base, n) for n in times}
+    quarters = reduce(DataFrame.union, [df.select(quarter[n].alias("q")) for n, df in inputs.items()]).where("q IS NOT NULL").distinct()
+    now, out, reports_ = base, new_output_dir(spark, "quarters"), []
+    for (day,) in quarters.orderBy("q").collect():  # a row per quarter
+        now = _take_in(spark, now, {n: df.where(quarter[n] == F.lit(day)) for n, df in inputs.items()}, f"{out}/{day}")
+        known = spark.read.parquet(table_path(now, "manifest")).select("table_name", (F.col("next_id") - 1).alias("key_mark"))
+        reports_.append(row_counts(spark, load_tables(spark, now)).join(known, "table_name").select(F.lit(day).alias("quarter"), "table_name", "row_count", "key_mark"))
+    if not reports_:
+        return spark.createDataFrame([], "quarter date, table_name string, row_count bigint, key_mark bigint")
+    return reduce(DataFrame.union, reports_)
 
 
 def stop_numbering_gaps(spark: SparkSession, base: str) -> DataFrame:

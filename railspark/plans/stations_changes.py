@@ -64,13 +64,15 @@ def insert_skip_conflicts(stations: DataFrame, requests: DataFrame) -> DataFrame
 
 
 def register_with_trains(
-    stations: DataFrame, trains: DataFrame, train_types: DataFrame, requests: DataFrame
+    stations: DataFrame, trains: DataFrame, train_types: DataFrame, requests: DataFrame, marks: dict[str, int] | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Register each request's station and its trains, all or nothing per request.
 
+    New ids go on from ``marks``, by default from the largest stored ones.
     Returns ``(outcomes, new station rows, new train rows)``.
     """
-    kept = F.filter("trains", lambda t: (t["train_type_id"] != 0) & (t["name"] != ""))
+    # An entry without a type or name is kept, and fails its request.
+    kept = F.filter("trains", lambda t: F.coalesce((t["train_type_id"] != 0) & (t["name"] != ""), F.lit(True)))
     req = requests.select("request_id", "name", "inn", "address", kept.alias("kept"))
 
     types = broadcast_if_small(train_types.select(F.col("train_type_id").alias("_type")).distinct())
@@ -80,7 +82,7 @@ def register_with_trains(
         .groupBy("request_id")
         .agg(
             F.bool_or(F.col("_type").isNull()).alias("unknown_type"),
-            F.bool_or(F.coalesce(over_length(F.col("t.name"), 100), F.lit(False))).alias("long_train_name"),
+            F.bool_or(F.coalesce(over_length(F.col("t.name"), 100), F.lit(True))).alias("long_train_name"),
         )
     )
     judged = req.join(item_faults, "request_id", "left")
@@ -96,8 +98,8 @@ def register_with_trains(
     stored = stations.where(F.col("inn").isNotNull()).select("inn").distinct()
     accepted = first_per_value(ok.join(stored, "inn", "left_anti"), "inn", "request_id")
 
-    ms = max_key(stations, "station_id")
-    mt = max_key(trains, "train_id")
+    ms = marks["stations"] if marks else max_key(stations, "station_id")
+    mt = marks["trains"] if marks else max_key(trains, "train_id")
     numbered = running_offsets_many(
         accepted, "request_id", [("station_id", ms, None), ("first_train_id", mt, F.size("kept"))]
     ).withColumn("train_count", F.size("kept").cast("int"))
@@ -154,16 +156,16 @@ FROM kept
 
 _REGISTRATION_SQL = """
 WITH r AS (
-  SELECT request_id, name, inn, list_filter(trains, lambda t: t.train_type_id <> 0 AND t.name <> '') AS kept
+  SELECT request_id, name, inn, list_filter(trains, lambda t: COALESCE(t.train_type_id <> 0 AND t.name <> '', true)) AS kept
   FROM station_requests
 ), ok AS (
   SELECT * FROM r
   WHERE name <> '' AND len(kept) > 0 AND length(inn) IN (10, 12)
     AND length(rtrim(name, ' ')) <= 150
-    AND len(list_filter(kept, lambda t: length(rtrim(t.name, ' ')) > 100)) = 0
+    AND len(list_filter(kept, lambda t: COALESCE(length(rtrim(t.name, ' ')) > 100, true))) = 0
     AND NOT EXISTS (
       SELECT 1 FROM (SELECT request_id AS rid, unnest(kept) AS t FROM r) x
-      WHERE x.rid = r.request_id AND x.t.train_type_id NOT IN (SELECT train_type_id FROM train_types)
+      WHERE x.rid = r.request_id AND COALESCE(x.t.train_type_id NOT IN (SELECT train_type_id FROM train_types), true)
     )
     AND inn NOT IN (SELECT inn FROM stations WHERE inn IS NOT NULL)
 ), acc AS (

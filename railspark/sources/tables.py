@@ -2,19 +2,34 @@
 
 Schemas are declared in :mod:`railspark.model` and never inferred: a file whose
 columns or types differ from the declaration is refused before any row is read.
+
+A folder holds a table as ``<name>.parquet``. Where it has a manifest (see
+:mod:`railspark.plans.snapshots`), that lists the folders of each table instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railspark.model import CHANGE_INPUTS, TABLES, schema_of
 
 
+MANIFEST_SCHEMA = "table_name string, parts array<string>, next_id bigint"
+
+#: Up to so many files are checked from here; the footers of more are read by Spark tasks.
+FEW_FILES = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored file does not have the declared columns and types."""
 
@@ -46,27 +61,72 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         )
 
 
-def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table with its declared schema after checking that of every part file.
+def _kinds_of_files(spark: SparkSession, files: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """One of ``files`` (table, file) for each table and schema; tasks read the footers, in one job."""
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for name, file in zip(*[c.to_pylist() for c in batch.columns]):
+                store, path = fs.FileSystem.from_uri(file)
+                with store.open_input_file(path) as f:
+                    found.setdefault((name, from_arrow_schema(pq.read_schema(f), prefer_timestamp_ntz=True).json()), file)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in ([n for n, _ in found], [s for _, s in found], found.values())], ["name", "kind", "file"])
+
+    tasks = min(len(files) // 8 + 1, 4 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(files, "name string, file string").repartition(tasks)
+    kinds = listed.mapInArrow(footers, "name string, kind string, file string").groupBy("name", "kind").agg(F.min("file"))
+    return [(name, file) for name, _, file in kinds.collect()]
+
+
+def _spark_only(file: str) -> bool:
+    """Whether ``file`` lies in a store that only Spark's readers open."""
+    try:
+        fs.FileSystem.from_uri(file)
+    except (pa.ArrowException, OSError):
+        return True
+    return False
+
 
-    Only file footers are read for the check, several at a time.
+def read_declared(spark: SparkSession, parts: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """Tables by name, each from all its ``parts``, after checking the schema of every part file.
+
+    Only footers are read for the check. Of many files, one is checked for each
+    schema that occurs among them.
     """
-    declared = schema_of(name)
-    table = spark.read.schema(declared).parquet(path)
-    files = table.inputFiles() or [path]
+    tables = {name: spark.read.schema(schema_of(name)).parquet(*paths) for name, paths in parts.items()}
+    files = [(name, file) for name, df in tables.items() for file in df.inputFiles() or parts[name]]
+    if len(files) > FEW_FILES and not _spark_only(files[0][1]):
+        files = _kinds_of_files(spark, files)
     with ThreadPoolExecutor(16) as pool:
-        for found in pool.map(lambda file: spark.read.parquet(file).schema, files):
-            check_schema(name, found, declared)
-    return table
+        for (name, _), found in zip(files, pool.map(lambda x: spark.read.parquet(x[1]).schema, files)):
+            check_schema(name, found, schema_of(name))
+    return tables
 
 
-def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_declared(spark, table_path(base, name), name)
+def read_manifest(spark: SparkSession, base: str) -> dict[str, Row]:
+    """``parts`` and ``next_id`` of each table that the manifest in ``base`` lists; none without a manifest."""
+    try:
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(base, "manifest")).collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {r.table_name: r for r in rows}
+
+
+def table_parts(spark: SparkSession, base: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """The folders or files that hold the rows of each table."""
+    listed = read_manifest(spark, base)
+    return {n: list(listed[n].parts) if n in listed else [table_path(base, n)] for n in names}
 
 
 def load_tables(spark: SparkSession, base: str, names=None) -> dict[str, DataFrame]:
-    names = list(TABLES) if names is None else list(names)
-    return {n: load_table(spark, base, n) for n in names}
+    return read_declared(spark, table_parts(spark, base, TABLES if names is None else names))
+
+
+def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return load_tables(spark, base, [name])[name]
 
 
 def load_change_input(spark: SparkSession, base: str, name: str) -> DataFrame:
