@@ -10,6 +10,7 @@ page marks its article, blocks inside look for neighbours only there.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -33,6 +34,26 @@ FRAME_WORDS = frozenset(
     "disclaimer footer login menu modal nav navbar navigation newsletter notice pagination popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hr main menu nav ol p pre section summary table ul".split()
+)
+#: Other elements whose end tags pages leave out: start tags, what these end in turn, and what they don't reach out of.
+ENDS_OTHERS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "option": (("option",), ("select",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("td", "th"), ("tr",), ("table",)),
+    "tbody": (("td", "th"), ("tr",), ("thead", "tbody", "tfoot"), ("table",)),
+    "tfoot": (("td", "th"), ("tr",), ("thead", "tbody", "tfoot"), ("table",)),
+}
+#: Elements of a page's head; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+SECTIONS = ("article", "main", "body")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Frequent function words of English, French, German and Spanish.
@@ -48,7 +69,7 @@ STOP_WORDS = frozenset(
 )
 
 LONG = 70
-STOP_SHARE = 0.15
+STOP_SHARE = 0.15  # known languages have at least a third of it
 LINK_SHARE = 0.4
 
 
@@ -62,11 +83,16 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks; unclosed and stray tags are tolerated."""
+    """Cuts a page into blocks; end tags may be missing or stray.
+
+    ``places`` lists where each tag stands among the open elements, so that
+    finding one doesn't take longer on pages that leave many open.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, bool]] = []  # tag, framed, area, unseen
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.links = self.areas = 0
         self.blocks = [Block(False, 0)]
 
@@ -77,7 +103,27 @@ class _Blocks(HTMLParser):
         framed, area, _ = self._state()
         self.blocks.append(Block(framed, area))
 
+    def _last(self, tags: tuple[str, ...]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def _end(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        """End the innermost open element of ``tags``, and all in it, unless it lies outside one of ``within``."""
+        if (at := self._last(tags)) > self._last(within):
+            for tag, *_ in reversed(self.open[at:]):
+                self.places[tag].pop()
+            del self.open[at:]
+
+    def _end_implied(self, tag: str) -> None:
+        if tag not in IN_HEAD and tag != "head":
+            self._end(("head",))
+        if tag in ENDS_PARAGRAPH:
+            self._end(("p",), ("button", "table"))
+        *ended, within = ENDS_OTHERS.get(tag, ((),))
+        for tags in ended:
+            self._end(tags, within)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_implied(tag)
         if tag == "br":
             self.handle_data(" ")
         if tag == "a":
@@ -92,6 +138,7 @@ class _Blocks(HTMLParser):
             framed = framed or tag in FRAME or tag == "header" and not area
             framed = framed or tag not in ("html", "body", "article", "main") and not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
             hidden = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
+            self.places[tag].append(len(self.open))
             self.open.append((tag, framed, area, unseen or tag in UNSEEN or hidden))
         if tag in BLOCKS:
             self._new_block()
@@ -99,31 +146,36 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if self.open[i][0] in ("article", "main", "body") and tag not in ("body", "html"):
-                break  # a stray end tag closes nothing outside its section
+        # A stray end tag closes nothing outside its section.
+        self._end((tag,), () if tag in ("body", "html", *SECTIONS) else SECTIONS)
         if tag in BLOCKS:
             self._new_block()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end(("head",))
         if not self._state()[2]:
             self.blocks[-1].parts.append(data)
             self.blocks[-1].linked += len(data) * (self.links > 0)
 
 
-def _decided(block: Block) -> bool | None:
-    """True for running text, False for the frame, None where the block alone doesn't tell."""
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
+
+
+def _decided(block: Block, known_language: bool) -> bool | None:
+    """True for running text, False for the frame, None where the block alone doesn't tell.
+
+    In languages without listed stop words, length and link density decide.
+    """
     if block.framed or block.linked > LINK_SHARE * len(block.text):
         return False
     if block.text.startswith(("©", "Copyright")) and not block.area:
         return False
     if len(block.text) < LONG:
         return None
-    words = block.text.lower().split()
-    return True if sum(map(STOP_WORDS.__contains__, words)) >= STOP_SHARE * len(words) else None
+    return True if not known_language or _stop_share(block.text) >= STOP_SHARE else None
 
 
 def main_text(html: str) -> str:
@@ -134,7 +186,9 @@ def main_text(html: str) -> str:
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
     blocks = [b for b in parser.blocks if b.text]
-    labels = [_decided(b) for b in blocks]
+    long = " ".join(b.text for b in blocks if len(b.text) >= LONG)
+    known_language = _stop_share(long) >= STOP_SHARE / 3
+    labels = [_decided(b, known_language) for b in blocks]
     marked = any(b.area and label is not False for b, label in zip(blocks, labels))
     if marked:  # what stands outside the page's own article is not part of it
         labels = [label if b.area else False for b, label in zip(blocks, labels)]

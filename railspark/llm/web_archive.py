@@ -13,11 +13,13 @@ import base64
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta, timezone
 from hashlib import sha1
+from itertools import islice
 from typing import Any, BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,17 @@ from railspark.session import materialize, new_output_dir
 #: Capture time of page 0 where a table has no times: pages are numbered in capture order, one a second.
 FIRST_CAPTURE = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+#: Capture times repeat after so many pages, as dates end with the year 9999.
+LAST_SECOND = 250 * 10**9
+
+#: A task begins a new archive file when one has reached this size.
+ARCHIVE_BYTES = 1 << 30
+#: Index lines that a task merges at a time, some 250 bytes each.
+LINES_PER_RANGE = 200_000
+
 _INDEX = (
-    "url_key string, captured_at string, page_id bigint, payload_bytes bigint, payload_digest string, "
-    "record_type string, refers_to bigint, file string, offset bigint, length bigint"
+    "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
+    "url_key string, captured_at string, file string, offset bigint, length bigint"
 )
 _NAMES = [column.split()[0] for column in _INDEX.split(", ")]
 
@@ -44,7 +54,7 @@ def url_key(url: str | None) -> str:
 def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit has no payload but names the capture that holds it."""
     digest = base64.b32encode(sha1(payload).digest()).decode()
-    time = FIRST_CAPTURE + timedelta(seconds=page_id or 0)
+    time = FIRST_CAPTURE + timedelta(seconds=(page_id or 0) % LAST_SECOND)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     lines = [
@@ -71,21 +81,25 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
     holders = rows.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "holder")
     rows = rows.join(materialize(holders, "payload-holders"), "digest", "left")
-    refers_to = F.when(F.col("holder") != F.coalesce("page_id", F.lit(-1)), F.col("holder"))
+    refers_to = F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = fs.FileSystem.from_uri(folder)
-        name, out = f"{uuid.uuid4().hex}.warc.gz", None
+        names, out = [], None
         for batch in batches:
-            if batch.num_rows and out is None:
-                store.create_dir(top, recursive=True)
-                out = store.open_output_stream(f"{top}/{name}", compression=None)
             for page_id, url, data, other in zip(*[batch.column(i) for i in range(4)]):
+                if out is None:
+                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    store.create_dir(top, recursive=True)
+                    out = store.open_output_stream(f"{top}/{names[-1]}", compression=None)
                 member = zlib.compressobj(wbits=31, level=4)  # a gzip member for each record, so that any can be read alone
                 out.write(member.compress(_record(page_id.as_py(), url.as_py(), data.as_py(), other.as_py())) + member.flush())
+                if out.tell() >= ARCHIVE_BYTES:
+                    out.close()
+                    out = None
         if out is not None:
             out.close()
-            yield pa.RecordBatch.from_arrays([pa.array([name])], ["file"])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
 
     return rows.select("page_id", "url", "payload", refers_to.alias("refers_to")).mapInArrow(write, "file string")
 
@@ -117,7 +131,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         if headers["WARC-Type"] == "response" and (len(payload) != size or base64.b32encode(sha1(payload).digest()).decode() != digest):
             raise ValueError(f"damaged record at {at} in {name}")
         ids = [int(headers[k]) if k in headers else None for k in ("X-Page-ID", "X-Refers-To-Page-ID")]
-        return url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], ids[0], size, digest, headers["WARC-Type"], ids[1], name, at, used
+        return ids[0], size, digest, headers["WARC-Type"], ids[1], url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], name, at, used
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = fs.FileSystem.from_uri(folder)
@@ -133,30 +147,44 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _order(line: tuple) -> tuple:
-    return line[0], line[1], -1 if line[2] is None else line[2], line[7], line[8]
+    """URL key and time; a page without id comes first among captures of one second."""
+    return line[5], line[6], line[0] is not None, line[0] or 0, line[7], line[8]
 
 
 def _batch(lines: list[tuple]) -> pa.RecordBatch:
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*lines), types)], _NAMES)
 
 
-def merge_runs(runs: list[list[Any]], key=lambda x: x) -> Iterator[Any]:
-    """Merge sorted lists with a loser tree: each step replays only the winner's path to the root."""
-    k = len(runs)
-    heads = [(0, key(run[0]), i) if run else (1, None, i) for i, run in enumerate(runs)]  # 1: the run has ended
-    less = lambda a, b: a[0] < b[0] or a[0] == b[0] == 0 and a[1:] < b[1:]
-    at, losers = [0] * k, [-1] * k  # losers[1:] are the inner nodes; leaf i hangs below node (i + k) // 2
+def _lines(batches: list[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 1000):
+            yield from zip(*[c.to_pylist() for c in batch.slice(low, 1000).columns])
+
+
+def merge_runs(runs: Sequence[Iterable[Any]], key: Callable[[Any], Any] = lambda x: x) -> Iterator[Any]:
+    """Merge sorted runs with a loser tree: each step replays only the winner's path to the root.
+
+    Of each run only the next item is held.
+    """
+    k, sources = len(runs), [iter(run) for run in runs]
+
+    def head(i: int) -> tuple:
+        for item in sources[i]:
+            return 0, key(item), i, item
+        return 1, None, i, None  # the run has ended
+
+    heads = [head(i) for i in range(k)]
+    less = lambda a, b: a[0] < b[0] or a[0] == b[0] == 0 and a[1:3] < b[1:3]
+    losers = [-1] * k  # losers[1:] are the inner nodes; leaf i hangs below node (i + k) // 2
     winners = [-1] * k + list(range(k))
     for node in range(k - 1, 0, -1):
         a, b = winners[2 * node], winners[2 * node + 1]
         winners[node], losers[node] = (b, a) if less(heads[b], heads[a]) else (a, b)
     best = winners[1] if k > 1 else 0
     while k and heads[best][0] == 0:
-        yield runs[best][at[best]]
-        at[best] += 1
-        more = at[best] < len(runs[best])
-        heads[best] = (0, key(runs[best][at[best]]), best) if more else (1, None, best)
+        yield heads[best][3]
+        heads[best] = head(best)
         node = (best + k) // 2
         while node:
             if less(heads[losers[node]], heads[best]):
@@ -165,27 +193,27 @@ def merge_runs(runs: list[list[Any]], key=lambda x: x) -> Iterator[Any]:
 
 
 def merge_index(lines: DataFrame) -> DataFrame:
-    """All index lines in global order of URL key and time; partitions follow each other."""
+    """All index lines in global order of URL key and time; partitions follow each other.
+
+    Within a range Spark sorts the lines by run, so that each run arrives whole and
+    in order. They are kept as column batches and read again while they merge.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[tuple]] = {}
+        runs: dict[str, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for line in zip(*[c.to_pylist() for c in batch.columns]):
-                runs.setdefault(line[7], []).append(line)
-        for run in runs.values():
-            run.sort(key=_order)  # linear where the shuffle kept a run's order
-        merged = []
-        for line in merge_runs(list(runs.values()), _order):
-            merged.append(line)
-            if len(merged) == 10_000:
-                yield _batch(merged)
-                merged = []
-        if merged:
-            yield _batch(merged)
-
-    ranges = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = F.coalesce("page_id", F.lit(-1))
-    return lines.repartitionByRange(ranges, "url_key", "captured_at", first, "file", "offset").mapInArrow(merge, _INDEX)
+            names = batch.column("file").dictionary_encode()
+            starts = [0, *(np.flatnonzero(np.diff(names.indices.to_numpy())) + 1).tolist(), batch.num_rows]
+            for low, high in zip(starts, starts[1:]):
+                if high > low:
+                    runs.setdefault(batch.column("file")[low].as_py(), []).append(batch.slice(low, high - low))
+        merged = merge_runs([_lines(run) for run in runs.values()], _order)
+        while part := list(islice(merged, 10_000)):
+            yield _batch(part)
+
+    ranges = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // LINES_PER_RANGE + 1)
+    order = ["url_key", "captured_at", F.col("page_id").asc_nulls_first(), "file", "offset"]
+    return lines.repartitionByRange(ranges, *order).sortWithinPartitions("file", *order).mapInArrow(merge, _INDEX)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -193,7 +221,8 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     One row per row of ``pages``: payload size and digest, whether the record
     holds its payload (``response``) or refers to another page's (``revisit``),
-    and where it lies. A null html is an empty payload; pages without url sort
+    and where it lies. Of equal payloads the largest page_id holds it, in each row
+    where rows share that id. A null html is an empty payload; pages without url sort
     first; an empty table writes nothing. Columns other than page_id, url and
     html are not read. ``folder`` is a path or URI that every executor reaches.
     """

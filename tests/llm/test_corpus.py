@@ -249,6 +249,7 @@ def test_archives_round_trip(spark, tmp_path):
     urls = ["http://b.org/x", "http://a.org/\r\ny", None, "http://b.org/x", "http://a.org", "https://www.a.org/?q", ""]
     pages = spark.createDataFrame([*zip(range(7), urls, html)], "page_id long, url string, html string").repartition(3)
     found = web_archive.archive_pages(pages, str(tmp_path)).collect()
+    assert list(found[0].asDict())[:5] == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     holder = {}
     for i, h in enumerate(html):
         holder[h or ""] = i
@@ -262,6 +263,22 @@ def test_archives_round_trip(spark, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_archives_of_odd_ids_in_many_files_and_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "LINES_PER_RANGE", 7)
+    ids = [2**63 - 1, -(2**63), None, 10**12, 5, 5, -1, *range(100, 160)]
+    rows = [(i, f"http://x.org/{n % 7}", f"page {n % 20}", "clash", 1) for n, i in enumerate(ids)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, file string, offset int").repartition(4)
+    found = web_archive.archive_pages(pages, str(tmp_path)).collect()
+    assert Counter(r.page_id for r in found) == Counter(ids)
+    keys = [(r.url_key, r.captured_at, r.page_id is not None, r.page_id or 0) for r in found]
+    assert keys == sorted(keys)
+    largest = {h: max(i for i, _, g, *_ in rows if g == h and i is not None) for _, _, h, *_ in rows}
+    text = {(i, hashlib.sha1(h.encode()).digest()): h for i, _, h, *_ in rows}
+    for r in found:
+        main = largest[text[r.page_id, base64.b32decode(r.payload_digest)]]
+        assert (r.record_type, r.refers_to) == (("response", None) if main == r.page_id else ("revisit", main))
+
+
 @pytest.mark.parametrize("runs", [[], [[]], [[1, 4], [], [2, 2, 9], [0], [3]], [[5], [5], [5]]])
 def test_loser_tree_merges(runs):
     assert list(web_archive.merge_runs(runs)) == sorted(x for run in runs for x in run)
