@@ -12,6 +12,7 @@ DataFrame functions; what reaches the driver are a few dozen sums.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,29 +32,49 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 ANNOUNCING = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "apikey", "credential", "credentials", "bearer", "auth")
 
 EM_ROUNDS = 12
+#: Lists are folded in parts of this length, and texts cut in such pieces: a fold copies its list at every step, and a substring is counted off from the start.
+PART = 512
+#: Fixed spans that are compared with a candidate together, or not at all.
+STRETCH = 64
 _SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 
-def _spans(text: Column, pattern: str, possible: Column) -> Column:
-    """All leftmost matches with their code point offsets and up to 24 characters before each.
+def _fold(items: Column, found_type: str, add: Callable[[Column, Column], Column]) -> Column:
+    """Folds ``items`` from ``at`` 0 and no ``found``; returns the ``(at, found)`` of each part of the list."""
 
-    The text between the matches gives the offsets: it is split at the pattern,
-    and the lengths of gaps and matches are added up.
+    def next_part(parts: Column, low: Column) -> Column:
+        at = F.coalesce(F.get(parts, F.size(parts) - 1)["at"], F.lit(0))
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{found_type}>").alias("found"))
+        return F.concat(parts, F.array(F.aggregate(F.slice(items, low + 1, PART), start, add)))
+
+    none = F.array().cast(f"array<struct<at:int,found:array<{found_type}>>>")
+    return F.aggregate(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(PART)), none, next_part)
+
+
+def _with(so_far: Column, at: Column, new: Column, item: Column) -> Column:
+    found = F.when(new, F.concat(so_far["found"], F.array(item))).otherwise(so_far["found"])
+    return F.struct(at.alias("at"), found.alias("found"))
+
+
+def _matches(text: Column, pattern: str, possible: Column) -> Column:
+    """All leftmost matches of ``pattern``, each with the text between the one before and itself."""
+    return F.when(possible, F.arrays_zip(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
+
+
+def _spans(matches: str) -> Column:
+    """The matches in a column with their code point offsets and up to 24 characters before each.
+
+    The lengths of gaps and matches are added up.
     """
-    gaps_and_matches = F.arrays_zip(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
 
     def add(so_far: Column, x: Column) -> Column:
         start = so_far["at"] + F.length(x["0"])
         end = start + F.length(x["1"])
         span = F.struct(start.alias("start"), end.alias("end"), x["1"].alias("value"), F.right(x["0"], F.lit(24)).alias("before"))
-        return F.struct(
-            F.coalesce(end, start).alias("at"),
-            F.when(x["1"].isNull(), so_far["found"]).otherwise(F.concat(so_far["found"], F.array(span))).alias("found"),
-        )
+        return _with(so_far, F.coalesce(end, start), x["1"].isNotNull(), span)
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    found = F.aggregate(gaps_and_matches, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda x: x["found"])
-    return F.when(possible, found).otherwise(none)
+    found = F.flatten(F.transform(_fold(F.col(matches), _SPAN, add), lambda part: part["found"]))
+    return F.coalesce(found, F.array().cast(f"array<{_SPAN}>"))
 
 
 def _is_ip(x: Column) -> Column:
@@ -72,22 +93,35 @@ def _is_phone(x: Column) -> Column:
     return F.length(F.regexp_replace(x["value"], r"[^0-9]", "")).between(8, 15)
 
 
-def _found(text: Column) -> Column:
-    """A struct with the spans of every fixed kind and the candidates."""
-    text = F.coalesce(text, F.lit(""))
+def _search(docs: DataFrame, *kept: Column) -> DataFrame:
+    """``kept`` columns of every document, and in ``found`` the spans of every fixed kind and the candidates.
+
+    ``found.fixed`` lists the spans of fixed kinds in order, in stretches with their first and last place.
+    Lists that a fold reads in parts are columns of their own, as a fold would compute them anew for each part.
+    """
+    text = F.coalesce("text", F.lit(""))
     digit = text.rlike("[0-9]")
-    return F.struct(
-        _spans(text, EMAIL, F.contains(text, F.lit("@"))).alias("email"),
-        F.filter(_spans(text, IP, digit), _is_ip).alias("ip"),
-        F.filter(_spans(text, CARD, digit), _is_card).alias("card"),
-        F.filter(_spans(text, PHONE, F.contains(text, F.lit("+"))), _is_phone).alias("phone"),
-        _spans(text, CANDIDATE, digit).alias("candidates"),
+    rows = docs.select(
+        *kept, _matches(text, EMAIL, F.contains(text, F.lit("@"))).alias("_email"), _matches(text, IP, digit).alias("_ip"),
+        _matches(text, CARD, digit).alias("_card"), _matches(text, PHONE, F.contains(text, F.lit("+"))).alias("_phone"),
+        _matches(text, CANDIDATE, digit).alias("_candidates"),
     )
+    kept_names = [c for c in rows.columns if not c.startswith("_")]
+    rows = rows.select(
+        *kept_names, _spans("_email").alias("_email"), F.filter(_spans("_ip"), _is_ip).alias("_ip"), F.filter(_spans("_card"), _is_card).alias("_card"),
+        F.filter(_spans("_phone"), _is_phone).alias("_phone"), _spans("_candidates").alias("_candidates"),
+    )
+    places = lambda kind: F.transform(f"_{kind}", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    rows = rows.withColumn("_places", F.sort_array(F.concat(*[places(k) for k in KINDS[:4]])))
+    lows = F.sequence(F.lit(0), F.greatest(F.size("_places") - 1, F.lit(0)), F.lit(STRETCH))
+    stretch = lambda part: F.struct(F.get(part, F.lit(0))["start"].alias("start"), F.array_max(F.transform(part, lambda s: s["end"])).alias("end"), part.alias("spans"))
+    fixed = F.transform(F.transform(lows, lambda low: F.slice("_places", low + 1, STRETCH)), stretch)
+    return rows.select(*kept_names, F.struct(*[F.col(f"_{k}").alias(k) for k in (*KINDS[:4], "candidates")], fixed.alias("fixed")).alias("found"))
 
 
 def _within_fixed(found: Column, x: Column) -> Column:
     overlaps = lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])
-    return F.exists(F.concat(*[found[k] for k in KINDS[:4]]), overlaps)
+    return F.exists(found["fixed"], lambda part: F.coalesce(overlaps(part) & F.exists(part["spans"], overlaps), F.lit(False)))
 
 
 def _votes(x: Column, fixed: Column) -> list[Column]:
@@ -121,8 +155,8 @@ def train_secret_classifier(found: DataFrame) -> dict[str, float]:
     round turns the labelers' hit and false alarm rates into a probability per
     pattern and sums these up to new rates. Without candidates, nothing is a secret.
     """
-    each = found.select("found", F.explode("found.candidates").alias("x"))
-    each = each.select(F.array(*_votes(F.col("x"), _within_fixed(F.col("found"), F.col("x")))).alias("votes"), F.array(*_features(F.col("x"))).alias("features"))
+    judged = lambda x: F.struct(F.array(*_votes(x, _within_fixed(F.col("found"), x))).alias("votes"), F.array(*_features(x)).alias("features"))
+    each = found.select(F.inline(F.transform("found.candidates", judged)))
     counts = materialize(each.groupBy("votes", "features").agg(F.count(F.lit(1)).alias("n")), "vote-patterns")
     labelers = range(5)
     prior, hits, alarms = 0.3, [0.8] * 5, [0.1] * 5
@@ -175,7 +209,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kinds, ``spans`` also secrets. A null text counts as empty and has none.
     Other columns are not read.
     """
-    found = materialize(docs.select("doc_id", _found(F.col("text")).alias("found")), "personal-data")
+    found = materialize(_search(docs, F.col("doc_id")), "personal-data")
     spans = found.select("doc_id", "found", _with_secrets(F.col("found"), train_secret_classifier(found)).alias("spans"))
     fixed = F.filter("spans", lambda s: s["kind"] != "secret")
     return spans.select(
@@ -191,25 +225,27 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     stay null, and so do all other columns, except that ``n_chars`` is set to the
     new length where the table has it.
     """
-    found = materialize(docs.select(_found(F.col("text")).alias("found")), "personal-data")
-    odds = train_secret_classifier(found)
-    rows = docs.select(F.struct("*").alias("row"), _found(F.col("text")).alias("found"))
+    odds = train_secret_classifier(materialize(_search(docs), "personal-data"))
+    rows = _search(docs, F.struct("*").alias("row"))
     spans = F.transform(_with_secrets(F.col("found"), odds), lambda s: F.struct(s["start"], s["end"], s["kind"]))
     rows = rows.select("row", F.sort_array(spans).alias("spans"))
-    text = F.col("row.text")
+    pieces = F.when(F.size("spans") > 0, F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+    rows = rows.select("row", "spans", pieces.alias("pieces"))
+
+    def between(start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, put together from its pieces."""
+        own = lambda i: F.substring(F.get("pieces", i), F.greatest(start - i * PART, F.lit(0)) + 1, end - F.greatest(start, i * PART))
+        numbers = F.sequence((start / PART).cast("int"), ((end - 1) / PART).cast("int"))
+        return F.when(end > start, F.array_join(F.transform(numbers, own), "")).otherwise("")
 
     def cut(so_far: Column, s: Column) -> Column:
-        new = s["start"] >= so_far["at"]
-        gap = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(so_far["parts"], F.array(gap, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))))
-            .otherwise(so_far["parts"]).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    end = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text)))
-    rows = rows.select("row", F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, end)).otherwise(text).alias("masked"))
+        kept = F.struct(so_far["at"].alias("start"), s["start"].alias("end"), s["kind"].alias("kind"))
+        return _with(so_far, F.greatest(so_far["at"], s["end"]), s["start"] >= so_far["at"], kept)
+
+    rows = rows.select("row", "pieces", _fold(F.col("spans"), "struct<start:int,end:int,kind:string>", cut).alias("parts"))
+    shown = F.transform(F.flatten("parts.found"), lambda k: F.concat(between(k["start"], k["end"]), F.lit("["), F.upper(k["kind"]), F.lit("]")))
+    rest = between(F.get("parts.at", F.size("parts") - 1), F.length("row.text"))
+    rows = rows.select("row", F.when(F.col("pieces").isNull(), F.col("row.text")).otherwise(F.concat(F.array_join(shown, ""), rest)).alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked")}
     return rows.select(*[
         new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col("row").getField(f.name).alias(f.name)

@@ -143,6 +143,33 @@ def test_personal_data_spans(spark):
     assert masked[0] == "mail [EMAIL], or [EMAIL]" and masked[4] is None and masked[9] == rows[9]
 
 
+def test_personal_data_matches_python_patterns(spark):
+    """Made-up characters that form many matches, in texts of up to some thousand matches."""
+    luhn = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(map(int, reversed(d)))) % 10 == 0
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(x) <= 255 for x in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(digits(t)) <= 15),
+    }
+    rng = random.Random(11)
+    parts = ["4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-99", "10.0.0.1", "1.2.3.4.5", "a.b@c-d.ef", "@x.y", "é", "😀", ", ", "\n", " ", ";", "12", "+", ".", "-", "x_9"]
+    rows = ["".join(rng.choice(parts) for _ in range(n)) for n in [*range(60), 2000]]
+    df = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
+    for r in personal_data.find_personal_data(df).collect():
+        text = rows[r.doc_id]
+        want = [f"{k}:{m.start()}:{m.end()}" for k, (p, holds) in kinds.items() for m in re.finditer(p, text) if holds(m[0])]
+        assert [x for x in r.spans.split(",") if x and not x.startswith("secret")] == want
+        out, at = [], 0
+        for start, end, kind in sorted((int(a), int(b), k) for k, a, b in (x.split(":") for x in r.spans.split(",") if x)):
+            if start >= at:
+                out += [text[at:start], f"[{kind.upper()}]"]
+            at = max(at, end)
+        assert masked[r.doc_id] == "".join(out) + text[at:]
+
+
 def test_packing_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
