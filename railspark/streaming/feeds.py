@@ -10,7 +10,8 @@ Three continuous jobs, each the streaming form of a batch job:
   staff table with, per ``inn``, the order of the last change applied and a
   tombstone for removed rows; merging is a "last change wins" maximum, so a
   batch re-run after a failure, a redelivered change or a late change with a
-  lower ``change_id`` all end in the same table.
+  lower ``change_id`` all end in the same table. Batches go to a log, which is
+  merged into the whole state now and then.
 * :func:`route_edits_stream` applies route edits batch by batch, carrying
   routes, stops and the route key mark from one batch to the next. Stops,
   the largest table, are rewritten only by a batch that deletes a route;
@@ -34,7 +35,8 @@ from railspark.plans import route_changes
 from railspark.plans.staff import apply_deltas, change_events, delta_rows
 from railspark.sources.tables import conform
 
-# One row per committed micro-batch: its id, the route key mark after it, and
+# One row per committed micro-batch: its id, the route key mark after it (of the
+# staff merge, the batch whose state is whole), and
 # the batch whose files hold the current stops (-1: the stops read at start).
 _COMMITS = T.StructType(
     [
@@ -125,12 +127,13 @@ def latest_counts(spark: SparkSession, stations: DataFrame, root: str) -> DataFr
 # Staff merge -----------------------------------------------------------------------
 
 _STATE_ORDER = T.LongType()
+#: Batches in the log before the whole staff is written again.
+LOGGED_BATCHES = 20
 
 
-def _merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
+def _last_events(events: DataFrame) -> DataFrame:
     """Last event per inn wins; removed rows stay as tombstones with their order."""
-    both = state.unionByName(events)
-    last = both.groupBy("inn").agg(F.max_by(F.struct("ord", "image"), F.struct("_r", "ord")).alias("w"), F.max("_r").alias("_r"))
+    last = events.groupBy("inn").agg(F.max_by(F.struct("ord", "image"), F.struct("_r", "ord")).alias("w"), F.max("_r").alias("_r"))
     return last.select("inn", F.col("w.ord").alias("ord"), F.col("w.image").alias("image"), "_r")
 
 
@@ -143,6 +146,15 @@ def initial_staff_state(staff: DataFrame) -> DataFrame:
     )
 
 
+def _staff_state(spark: SparkSession, staff: DataFrame, root: str, whole: int, upto: int) -> DataFrame:
+    """The state after batch ``upto``: that written whole after batch ``whole`` (-1: the stored staff), and the log since."""
+    state = initial_staff_state(staff) if whole < 0 else spark.read.parquet(f"{root}/state/batch_id={whole}")
+    if upto == whole:
+        return state
+    log = spark.read.parquet(f"{root}/log").where(F.col("batch_id").between(whole + 1, upto)).drop("batch_id")
+    return _last_events(state.unionByName(log))
+
+
 def merge_staff_stream(
     spark: SparkSession,
     staff: DataFrame,
@@ -151,23 +163,22 @@ def merge_staff_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ):
-    """Upsert each micro-batch into versioned staff state under ``root``."""
+    """Upsert each micro-batch into the staff state under ``root``.
+
+    A batch only writes its own last event per person to a log. After every
+    ``LOGGED_BATCHES`` batches the whole state is written, and the log starts anew.
+    """
     changes = _read_stream(spark, source, STAFF_CHANGES_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         last = _last_commit(spark, root, before=batch_id)
-        state = (
-            initial_staff_state(staff)
-            if last is None
-            else spark.read.parquet(f"{root}/state/batch_id={last[0]}")
-        )
+        whole = -1 if last is None else int(last[1])
         events = change_events(batch, F.col("change_id")).withColumn("_r", F.lit(1))
-        new_state = _merge_state(state, events)
-        new_state.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
-        staff_view(spark.read.parquet(f"{root}/state/batch_id={batch_id}")).write.mode("overwrite").parquet(
-            f"{root}/staff/batch_id={batch_id}"
-        )
-        _commit(spark, root, batch_id)
+        _last_events(events).write.mode("overwrite").parquet(f"{root}/log/batch_id={batch_id}")
+        if batch_id - whole >= LOGGED_BATCHES:
+            _staff_state(spark, staff, root, whole, batch_id).write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+            whole = batch_id
+        _commit(spark, root, batch_id, whole)
 
     return _run(changes.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now)
 
@@ -177,10 +188,11 @@ def staff_view(state: DataFrame) -> DataFrame:
 
 
 def latest_staff(spark: SparkSession, staff: DataFrame, root: str) -> DataFrame:
+    """The staff table after all committed batches."""
     last = _last_commit(spark, root)
     if last is None:
         return staff.dropDuplicates(["inn"])
-    return spark.read.parquet(f"{root}/staff/batch_id={last[0]}")
+    return staff_view(_staff_state(spark, staff, root, int(last[1]), last[0]))
 
 
 # Route edits -------------------------------------------------------------------------

@@ -3,6 +3,7 @@ and the two streams against their batch jobs across a stop and a restart."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -92,7 +93,9 @@ def test_counter_stream_restarts_without_double_counting(spark, tmp_path):
     assert got == want
 
 
-def test_merge_stream_restarts_and_orders_late_changes(spark, tmp_path):
+@pytest.mark.parametrize("logged", [2, 20])
+def test_merge_stream_restarts_and_orders_late_changes(spark, tmp_path, monkeypatch, logged):
+    monkeypatch.setattr(feeds, "LOGGED_BATCHES", logged)
     base = data_dir("sf0.01")
     st = load_table(spark, base, "staff")
     changes = load_change_input(spark, base, "staff_changes")
@@ -104,6 +107,8 @@ def test_merge_stream_restarts_and_orders_late_changes(spark, tmp_path):
     got = sorted(map(tuple, feeds.latest_staff(spark, st, root).collect()), key=repr)
     want = sorted(map(tuple, jobs.merge_staff_changes(spark, base).collect()), key=repr)
     assert got == want
+    whole = {p.name for p in (tmp_path / "state" / "state").glob("batch_id=*")}
+    assert whole == ({"batch_id=1", "batch_id=3", "batch_id=5"} if logged == 2 else set())
 
 
 def test_counter_deltas_follow_the_trigger_rule(spark):
