@@ -7,7 +7,7 @@ at most ``MAX_BITS`` bits apart are linked, and linked documents form a group.
 Comparing all pairs would grow with the square of the corpus. Instead the 64
 bits are cut into blocks, and a table holds, for every value of a block, its
 Hamming distances to many reference fingerprints (the pivots). Fingerprints at
-most ``MAX_BITS`` apart leave ``BLOCKS - MAX_BITS`` blocks untouched, where all
+most ``MAX_BITS`` apart leave all but ``MAX_BITS`` blocks untouched, where all
 their pivot distances agree; rows are joined on those distances. By the triangle
 inequality two fingerprints are at least as far apart as their distances to any
 pivot differ, so pairs with a larger difference are discarded. Survivors are
@@ -17,7 +17,7 @@ verified on their bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 PIVOTS = 16
-#: Two untouched blocks of 10 or 11 bits keep random meetings rare up to some ten million fingerprints.
+#: Fewest blocks; two untouched ones of 10 or 11 bits tell some four million fingerprints apart.
 BLOCKS = 6
 #: Rows of one join key that are compared in one task; more are split into slices.
 SLICE_ROWS = 4096
@@ -78,11 +78,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     )
 
 
+def blocks_for(count: int) -> int:
+    """Blocks that keep chance meetings as rare for ``count`` fingerprints as for few.
+
+    With more blocks more of them stay untouched, which makes longer keys, and
+    each fingerprint has more keys.
+    """
+    return next(n for n in range(BLOCKS, 17) if count <= 2 << (64 * (n - MAX_BITS) // n) or n == 16)
+
+
 @cache
-def _blocks() -> tuple[list[tuple[int, np.ndarray, np.ndarray]], int]:
+def _blocks(count: int) -> tuple[list[tuple[int, np.ndarray, np.ndarray]], int]:
     """Per block: its first bit, the pivot distances of each value, and a number for each distinct row of them."""
     pivots = np.random.default_rng(64).integers(0, 2**64, PIVOTS, dtype=np.uint64)
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
+    edges = [64 * i // count for i in range(count + 1)]
     out = []
     for low, high in zip(edges, edges[1:]):
         values = np.arange(1 << (high - low), dtype=np.uint64)
@@ -92,17 +101,17 @@ def _blocks() -> tuple[list[tuple[int, np.ndarray, np.ndarray]], int]:
     return out, max(high - low for low, high in zip(edges, edges[1:]))
 
 
-def _values(prints: np.ndarray) -> list[np.ndarray]:
-    return [(prints >> np.uint64(low)) & np.uint64(len(table) - 1) for low, table, _ in _blocks()[0]]
+def _values(prints: np.ndarray, count: int) -> list[np.ndarray]:
+    return [(prints >> np.uint64(low)) & np.uint64(len(table) - 1) for low, table, _ in _blocks(count)[0]]
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """A row for each choice of blocks that may be untouched, keyed by the pivot distances there."""
-    blocks, width = _blocks()
+    blocks, width = _blocks(count)
     for batch in batches:
         signed = batch.column(0).to_numpy(zero_copy_only=False)
-        cells = [cell[v] for (_, _, cell), v in zip(blocks, _values(signed.view(np.uint64)))]
-        for number, chosen in enumerate(combinations(range(BLOCKS), BLOCKS - MAX_BITS)):
+        cells = [cell[v] for (_, _, cell), v in zip(blocks, _values(signed.view(np.uint64), count))]
+        for number, chosen in enumerate(combinations(range(count), count - MAX_BITS)):
             key = np.full(len(signed), number, np.int64)
             for b in chosen:
                 key = (key << width) | cells[b]
@@ -112,7 +121,7 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked_runs(keys: np.ndarray, signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what is near within each run of equal keys, without listing every pair."""
     prints = signed.view(np.uint64)
-    distances = sum(table[v] for (_, table, _), v in zip(_blocks()[0], _values(prints)))
+    distances = sum(table[v] for (_, table, _), v in zip(_blocks(BLOCKS)[0], _values(prints, BLOCKS)))
     end = np.searchsorted(keys, keys, side="right")
     root = np.arange(len(keys))
 
@@ -158,7 +167,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     with more than ``SLICE_ROWS`` rows is cut into slices, and each pair of
     slices is compared in a task of its own.
     """
-    keyed = materialize(prints.select("fingerprint").mapInArrow(_keyed, "key bigint, fingerprint bigint"), "simhash-keys")
+    keys = partial(_keyed, count=blocks_for(prints.count()))
+    keyed = materialize(prints.select("fingerprint").mapInArrow(keys, "key bigint, fingerprint bigint"), "simhash-keys")
     crowded = keyed.groupBy("key").count().where(F.col("count") > 1)
     crowded = crowded.select("key", F.ceil(F.col("count") / SLICE_ROWS).cast("int").alias("slices"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")

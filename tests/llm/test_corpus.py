@@ -92,7 +92,17 @@ def test_simhash_matches_all_pairs(docs, texts):
     assert found == {i: (prints[i], group[i]) for i in texts}
 
 
-def test_near_links_of_a_crowded_key(spark, monkeypatch):
+def test_keys_grow_with_the_corpus():
+    sizes = [10**n for n in range(3, 13)]
+    blocks = [simhash.blocks_for(n) for n in sizes]
+    assert blocks[0] == simhash.BLOCKS and blocks == sorted(blocks)
+    # Chance meetings of a fingerprint under one key.
+    assert all(n / 2 ** (64 * (b - simhash.MAX_BITS) // b) <= 2 for n, b in zip(sizes, blocks))
+
+
+@pytest.mark.parametrize("blocks", [6, 8, 11])
+def test_near_links_of_a_crowded_key(spark, monkeypatch, blocks):
+    monkeypatch.setattr(simhash, "blocks_for", lambda count: blocks)
     rng = np.random.default_rng(3)
     flips = [0, *(1 << int(a) | 1 << int(b) for a, b in rng.integers(0, 64, (300, 2)))]
     prints = np.array([f ^ 0x123456789ABCDEF for f in set(flips)] + [int(x) for x in rng.integers(0, 2**63, 300)], np.uint64)
