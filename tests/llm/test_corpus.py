@@ -330,6 +330,18 @@ def test_one_row_of_near_duplicates_stays(spark):
     assert left.columns == df.columns and Counter(map(tuple, left.collect())) == Counter([(2, a), (None, b), (7, c)])
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark, tmp_path):
+    rng = random.Random(13)
+    good, leaked = [prose(rng, 60) for _ in range(3)], prose(rng, 40)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "short", "en", "s"), (None, good[0], "en", "s"), (4, "short", "en", "s"), (4, good[1], "en", "s"), (None, good[2] + " " + leaked, "en", "s")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+    left = {tuple(r) for r in corpus_pipeline.keep_good_quality(spark, df, "").collect()}
+    assert left == {rows[1], rows[3], rows[4]}
+    clean = {tuple(r) for r in corpus_pipeline.drop_benchmark_passages(spark, df, str(tmp_path)).collect()}
+    assert clean == set(rows[:4])
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_path):
     spark.createDataFrame([(1, "short")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for table in (docs, docs.where("false")):
