@@ -20,24 +20,27 @@ from railspark.llm.simhash import near_duplicates
 from railspark.session import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay unless null is dropped too."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped"]), "left_anti")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number per row in ``_row``, and the same with that number as doc_id: ids can repeat or be missing."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    return rows, rows.withColumn("doc_id", F.col("_row"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those whose number is a doc_id in ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _without(docs, judge_quality(docs).where("NOT kept"))
+    rows, judged = _numbered(docs)
+    return _without(rows, judge_quality(judged).where("NOT kept")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each group of near-duplicates, that with the smallest id.
-
-    Ids can repeat or be missing, so the rows are grouped by numbers of their own.
-    """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    """Keeps one row of each group of near-duplicates, that with the smallest id."""
+    rows, judged = _numbered(docs)
+    groups = near_duplicates(judged).select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
@@ -45,7 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a passage of the benchmark."""
-    return _without(docs, benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows, judged = _numbered(docs)
+    return _without(rows, benchmark_overlaps(judged, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))).select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
