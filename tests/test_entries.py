@@ -1,6 +1,7 @@
 """Form entries against a model that applies them one at a time."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -88,7 +89,7 @@ def test_other_tables_take_entries(spark):
     assert sorted(map(tuple, outcomes.collect())) == [
         (1, "applied", "2:2"), (2, "rejected", None), (3, "applied", "2:2"), (4, "skipped", None), (5, "applied", "1:2"),
         (6, "no_op", None), (7, "rejected", None), (8, "rejected", None), (9, "no_op", None)]
-    assert norm_rows(after.collect()) == norm_rows([*NETWORK["route_data"][:2], NETWORK["route_data"][3], (2, 2, 4, at(2.5), at(3))])
+    assert norm_rows(after["route_data"].collect()) == norm_rows([*NETWORK["route_data"][:2], NETWORK["route_data"][3], (2, 2, 4, at(2.5), at(3))])
 
     far = dt.datetime(9999, 1, 1)
     edit = spark.createDataFrame([(1, "edit", 1, *[None] * 5, far, 2)], "entry_id long, action string, " + ", ".join(
@@ -96,4 +97,44 @@ def test_other_tables_take_entries(spark):
     stored = t | {"routes": t["routes"].union(t["routes"].where("route_id = 1"))}
     outcomes, after = entries.change_rows("routes", edit, stored)
     assert [r.outcome for r in outcomes.collect()] == ["applied"]
-    assert [(r.crew_id, r.arrival_time) for r in after.where("route_id = 1").collect()] == [(2, far)] * 2  # both copies
+    assert [(r.crew_id, r.arrival_time) for r in after["routes"].where("route_id = 1").collect()] == [(2, far)] * 2  # both copies
+
+
+def test_used_rows_stay_and_stops_go_with_their_route(spark):
+    t = {n: spark.createDataFrame(NETWORK[n], spec.schema) for n, spec in TABLES.items()}
+    crews = spark.createDataFrame([(1, "delete", 3, None), (2, "delete", 2, None), (3, "delete", 4, None)], "entry_id long, action string, crew_id long, crew_name string")
+    outcomes, after = entries.change_rows("crews", crews, t)
+    assert sorted(map(tuple, outcomes.collect())) == [(1, "rejected", None), (2, "applied", "2"), (3, "rejected", None)]
+    assert sorted(r.crew_id for r in after["crews"].collect()) == [1, 3, 4]
+
+    routes = spark.createDataFrame([(1, "delete", 1, *[None] * 7)], "entry_id long, action string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in TABLES["routes"].schema))
+    _, after = entries.change_rows("routes", routes, t)
+    assert sorted(r.route_id for r in after["routes"].collect()) == [2, 3]
+    assert [tuple(r) for r in after["route_data"].collect()] == [(2, 1, 1, None, at(1))]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_unique_values_are_kept_entry_by_entry(spark, seed):
+    """Random entries on few keys and names, so that refusals depend on each other."""
+    draw = random.Random(seed)
+    held = {i: "ABCDEF"[i] for i in range(5)}
+    typed = [(n, draw.choice(["add", "edit", "edit", "delete"]), draw.randrange(8), draw.choice([*"ABCDEFGH", None])) for n in range(60)]
+    rows, want = dict(held), []
+    for n, action, key, name in typed:
+        taken = name in {v for k, v in rows.items() if k != key}
+        if action == "add":
+            outcome = "rejected" if name is None else "skipped" if key in rows or taken else "applied"
+        elif key not in rows or (action == "edit" and name is None):
+            outcome = "no_op"
+        else:
+            outcome = "rejected" if action == "edit" and taken else "applied"
+        if outcome == "applied":
+            rows[key] = name
+            if action == "delete":
+                del rows[key]
+        want.append((n, outcome, str(key) if outcome == "applied" else None))
+    crews = spark.createDataFrame([*held.items()], TABLES["crews"].schema)
+    outcomes, after = entries.change_rows("crews", spark.createDataFrame(typed, "entry_id long, action string, crew_id long, crew_name string"), {"crews": crews})
+    assert sorted(map(tuple, outcomes.collect())) == want
+    assert dict(map(tuple, after["crews"].collect())) == rows
