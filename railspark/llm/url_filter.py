@@ -4,13 +4,15 @@ A Bloom filter finds every listed key but also takes some others for listed.
 Where all keys that will ever be asked for are known, those mistakes can be
 listed in a second filter, the second's mistakes in a third, and so on until
 none are left. The cascade then answers exactly for every key of the corpus and
-is small enough to go to each task, so that no table of URLs is joined.
+is small enough to go to each task, so that no table of URLs is joined. Longer
+lists are split by the keys' hashes, each part with a cascade of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -33,8 +35,10 @@ BLOCKED_TERMS = ("adult", "porn", "xxx", "casino", "poker", "bet", "bets", "pill
 
 #: Share of other keys that one level may take for listed.
 FALSE_POSITIVES = 0.05
-#: Largest size of all levels together, as they go to every task; some 6.2 bits a listed key in the first level.
-MAX_BYTES = 256 << 20
+#: Most keys that the levels of one cascade hold together. At 6.2 bits a key they take 78 MB in every task.
+MAX_KEYS = 100_000_000
+#: Bits that one task sets; as many bytes divided by eight reach the driver in one piece.
+BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,20 +61,24 @@ def _places(keys: np.ndarray, size: int, hashes: int) -> list[np.ndarray]:
 
 
 def _level(keys: DataFrame, count: int, number: int) -> Level:
-    """A filter over the hashes in ``keys``. Tasks set the bits; one number per byte in use reaches the driver."""
+    """A filter over the hashes in ``keys``. Tasks put its blocks of bits together, and the driver lines them up."""
     size = ceil(-count * log(FALSE_POSITIVES) / log(2) ** 2) + 64 + 2 * number + 1
-    if size > 8 * MAX_BYTES:
-        raise ValueError(f"{count} listed keys need more than {MAX_BYTES} bytes in every task; split the list")
     hashes = max(1, round(-log(FALSE_POSITIVES) / log(2)))
 
-    def places(batches):
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.concatenate(_places(batch["key"].to_numpy(np.int64).view(np.uint64), size, hashes))
-            yield pd.DataFrame({"byte": found >> 3, "bit": (1 << (found & 7)).astype(np.int32)})
-
-    set_bits = keys.mapInPandas(places, "byte bigint, bit int").groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(size // 8 + 1, np.uint8)
-    bits[set_bits["byte"].to_numpy(np.int64)] = set_bits["bits"].to_numpy(np.uint8)
+            found = np.unique(np.concatenate(_places(batch["key"].to_numpy(np.int64).view(np.uint64), size, hashes)))
+            yield pd.DataFrame({"block": (found // BLOCK).astype(np.int32), "bit": (found % BLOCK).astype(np.int32)})
+
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(BLOCK, np.uint8)
+        bits[rows["bit"]] = 1
+        return pd.DataFrame({"block": rows["block"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    blocks = keys.mapInPandas(places, "block int, bit int").groupBy("block").applyInPandas(block, "block int, bits binary")
+    bits = np.zeros(ceil(size / BLOCK) * BLOCK // 8, np.uint8)
+    for row in blocks.toLocalIterator():
+        bits[row.block * BLOCK // 8 : (row.block + 1) * BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
     return Level(bits, size, hashes)
 
 
@@ -105,7 +113,15 @@ def build_cascade(universe: DataFrame) -> list[Level]:
     return levels
 
 
-def judge_urls(pages: DataFrame, blocked_hosts: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def _parts(universe: DataFrame, max_keys: int) -> int:
+    """How many cascades keep each below ``max_keys``, counting the mistakes that their further levels hold."""
+    listed, others = universe.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    return max(1, ceil((listed + FALSE_POSITIVES * others) / (1 - FALSE_POSITIVES) / max_keys))
+
+
+def judge_urls(
+    pages: DataFrame, blocked_hosts: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, max_keys: int = MAX_KEYS
+) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` of every row of ``pages``, which needs page_id and url.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with
@@ -114,6 +130,10 @@ def judge_urls(pages: DataFrame, blocked_hosts: DataFrame, rules: Sequence[tuple
     a host of ``blocked_hosts`` (column host) is blocked and any other allowed.
     A url that is null or has no ``://`` has an empty host and path. Nulls and
     repeats among blocked hosts don't matter. Other columns are not read.
+
+    A list too long for one cascade of ``max_keys`` is split. The pages are then
+    read once per part, and each part's verdicts are written before the next
+    cascade is built, so that only one is held at a time.
     """
     url = F.coalesce("url", F.lit(""))
     after = F.when(F.contains(url, F.lit("://")), F.substring(url, F.locate("://", url) + 3, F.length(url))).otherwise("")
@@ -124,14 +144,27 @@ def judge_urls(pages: DataFrame, blocked_hosts: DataFrame, rules: Sequence[tuple
     listed = blocked_hosts.select(F.xxhash64("host").alias("key"), F.lit(True).alias("blocked")).where("host IS NOT NULL").distinct()
     asked = urls.select(F.xxhash64("host").alias("key")).distinct()
     universe = asked.join(listed, "key", "left").select("key", F.col("blocked").isNotNull().alias("listed"))
-    levels = build_cascade(materialize(universe, "cascade"))
+    universe = materialize(universe, "cascade")
 
     fits = lambda name, start: ((F.col("host") == name) | F.endswith("host", F.lit(f".{name}"))) & F.startswith("path", F.lit(start))
     ordered = sorted(rules, key=lambda r: -len(r[1] + r[2]))
     first = lambda given: F.coalesce(*[F.when(fits(r[1], r[2]), given(r)) for r in ordered], F.lit(None).cast("string"))
-    blocked = in_cascade(F.xxhash64("host"), levels) if levels else F.lit(False)
-    verdict = F.coalesce(first(lambda r: r[0]), F.when(blocked, "block").otherwise("allow"))
-    return urls.select("page_id", "host", "path", first(lambda r: r[1] + r[2]).alias("rule"), verdict.alias("verdict"))
+
+    def judged(urls: DataFrame, levels: list[Level]) -> DataFrame:
+        blocked = in_cascade(F.xxhash64("host"), levels) if levels else F.lit(False)
+        verdict = F.coalesce(first(lambda r: r[0]), F.when(blocked, "block").otherwise("allow"))
+        return urls.select("page_id", "host", "path", first(lambda r: r[1] + r[2]).alias("rule"), verdict.alias("verdict"))
+
+    parts = _parts(universe, max_keys)
+    if parts == 1:
+        return judged(urls, build_cascade(universe))
+    # Hashed once more, as the filters use the bits of the key itself.
+    within = lambda key, part: F.pmod(F.hash(key), F.lit(parts)) == part
+    verdicts = [
+        materialize(judged(urls.where(within(F.xxhash64("host"), part)), build_cascade(universe.where(within(F.col("key"), part)))), "url_verdicts")
+        for part in range(parts)
+    ]
+    return reduce(DataFrame.unionByName, verdicts)
 
 
 def hosts_with_terms(pages: DataFrame, terms: Sequence[str] = BLOCKED_TERMS) -> DataFrame:

@@ -272,6 +272,15 @@ def test_cascade_is_exact_for_its_universe(spark):
     assert url_filter.build_cascade(universe.where("NOT listed")) == []
 
 
+def test_long_block_lists_are_split(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "BLOCK", 1 << 10)  # several blocks a level
+    pages = spark.range(6_000).selectExpr("id AS page_id", "concat('http://h', id % 3000, '.org/') AS url")
+    blocked = spark.range(0, 4_000, 2).selectExpr("concat('h', id, '.org') AS host")
+    found = url_filter.judge_urls(pages, blocked, max_keys=500)
+    assert len(found.inputFiles()) > 3  # written part by part
+    assert sorted((r.page_id, r.verdict) for r in found.collect()) == [(i, "allow" if i % 2 else "block") for i in range(6_000)]
+
+
 def test_main_text_without_article_markup():
     story = "This is the story of a man who was on the road to the sea and of what he had with him in his bag that day."
     html = f"""<body><header>The Daily</header><div class="cookie-notice">We use cookies and this is what they are for, as you will see in the text.</div>
