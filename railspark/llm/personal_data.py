@@ -2,7 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are found by their patterns.
 Passwords, tokens and keys have no common pattern. For them every run of letters,
-digits and underscores that holds a digit is a candidate, on which labelers vote:
+digits and underscores that holds a digit is a candidate, and so is every whole
+value set after a word like ``token =`` or ``password:``. On these, labelers vote:
 patterns, a gazetteer of words that announce a secret, and the context. No labels
 are given. Expectation-maximisation estimates how reliable each labeler is from
 how the votes agree, and the resulting probabilities train a naive Bayes
@@ -12,7 +13,7 @@ DataFrame functions; what reaches the driver are a few dozen sums.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,25 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9_])[A-Za-z_]*+[0-9][A-Za-z0-9_]*+"
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 #: Words that announce a secret right after them.
 ANNOUNCING = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "apikey", "credential", "credentials", "bearer", "auth")
+#: Those after which even a value without digits is a secret; "the key: patience" is none.
+PASSWORD_WORDS = ANNOUNCING[:4]
+
+
+def _set_after(words: Sequence[str]) -> str:
+    """Matches where a value begins that a colon or equals sign gives to one of ``words``. The first look is short, as it is taken everywhere."""
+    return rf"(?<=[:=]\x20?[\"']?)(?<=(?<![A-Za-z])(?i:{'|'.join(words)})[\"']?\x20?[:=]\x20?[\"']?)(?![\x20\"'])"
+
+
+_VALUE = r"[^\s\"'<>,;]{7,}[^\s\"'<>,;.:)\]]"
+CANDIDATE = "|".join((
+    rf"{_set_after(ANNOUNCING)}(?=[^\s\"'<>,;]*[0-9]){_VALUE}",
+    _set_after(PASSWORD_WORDS) + _VALUE,
+    r"(?<![A-Za-z0-9_])[A-Za-z_]*+[0-9][A-Za-z0-9_]*+",
+))
 
 EM_ROUNDS = 12
 #: Lists are folded in parts of this length, and texts cut in such pieces: a fold copies its list at every step, and a substring is counted off from the start.
@@ -104,7 +119,7 @@ def _search(docs: DataFrame, *kept: Column) -> DataFrame:
     rows = docs.select(
         *kept, _matches(text, EMAIL, F.contains(text, F.lit("@"))).alias("_email"), _matches(text, IP, digit).alias("_ip"),
         _matches(text, CARD, digit).alias("_card"), _matches(text, PHONE, F.contains(text, F.lit("+"))).alias("_phone"),
-        _matches(text, CANDIDATE, digit).alias("_candidates"),
+        _matches(text, CANDIDATE, digit | text.rlike(f"(?i:{'|'.join(PASSWORD_WORDS)})")).alias("_candidates"),
     )
     kept_names = [c for c in rows.columns if not c.startswith("_")]
     rows = rows.select(
@@ -139,7 +154,8 @@ def _votes(x: Column, fixed: Column) -> list[Column]:
 def _features(x: Column) -> list[Column]:
     """The classifier's categories: length, make-up and how often letters and digits alternate."""
     value = x["value"]
-    made_of = F.when(value.rlike("^[0-9]+$"), "digits").when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[0-9A-Z]+$"), "upper").otherwise("mixed")
+    made_of = F.when(value.rlike("^[0-9]+$"), "digits").when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[0-9A-Z]+$"), "upper")
+    made_of = made_of.when(~value.rlike("[0-9]"), "no digits").otherwise("mixed")
     runs = F.length(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "9"), "[A-Za-z_]+", "a"))
     return [
         F.concat(F.lit("length "), F.least(F.length(value) / 4, F.lit(6)).cast("int").cast("string")),
@@ -185,7 +201,7 @@ def train_secret_classifier(found: DataFrame) -> dict[str, float]:
 
 
 def _with_secrets(found: Column, odds: dict[str, float]) -> Column:
-    """All spans by kind: ``kind, start, end``; secrets mix letters and digits and touch no fixed span."""
+    """All spans by kind: ``kind, start, end``; secrets have letters and touch no fixed span."""
     known = F.create_map(*[F.lit(v) for item in odds.items() for v in item])
 
     def secret(x: Column) -> Column:
