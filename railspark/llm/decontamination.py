@@ -26,6 +26,8 @@ MIN_OVERLAP = 0.8
 MIN_STRETCH = 13
 #: So many words put in or left out may lie between two parts of a stretch.
 MAX_SHIFT = 2
+#: Texts of fewer words than the shortest mask looks at.
+BRIEF = rf"^[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]*+){{1,{len(MASKS[0]) - 1}}}\z"
 
 
 def _words(text: Column) -> Column:
@@ -85,12 +87,13 @@ def benchmark_overlaps(
     first words may be cut off, the position is then negative), ``overlap`` the
     share of the passage's words found in place. ``min_overlap`` is the least such
     share within a stretch that has ``MIN_STRETCH`` words in place. Null
-    and empty texts match nothing, and so do passages shorter than the shortest
-    mask. Repeated rows give one result. A benchmark with more than
+    and empty texts match nothing. Passages shorter than the shortest mask match
+    only documents that consist of them, as so few words also meet by chance
+    within a text. Repeated rows give one result. A benchmark with more than
     ``max_broadcast`` seeds is joined by a shuffle.
     """
-    items = benchmark.select("item_id", _words(F.col("text")).alias("passage")).where(F.size("passage") >= len(MASKS[0])).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "passage"))
+    passages = benchmark.select("item_id", _words(F.col("text")).alias("passage")).distinct()
+    items = passages.where(F.size("passage") >= len(MASKS[0])).withColumn("item", F.xxhash64("item_id", "passage"))
     places = items.select("item", "passage", F.posexplode("passage").alias("item_at", "_"))
     places = places.where(F.col("item_at") <= F.size("passage") - len(MASKS[0]))
     seeds = places.select("item", "item_at", F.explode(_seeds("passage", F.col("item_at"))).alias("seed"))
@@ -115,9 +118,14 @@ def benchmark_overlaps(
     ))
     found = hits.select("doc_id", "item_id", "start_word", F.inline(F.filter(judged, lambda x: x["good"])))
     best = F.max(F.struct("overlap", (-F.col("start_word")).alias("before")))
-    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    found = found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), F.col("best.overlap").alias("overlap")
     )
+    brief = passages.where(F.size("passage").between(1, len(MASKS[0]) - 1))
+    if brief.isEmpty():  # saves reading the documents once more
+        return found
+    whole = docs.where(F.col("text").rlike(BRIEF)).select("doc_id", _words(F.col("text")).alias("passage")).join(broadcast_if_small(brief), "passage")
+    return found.unionByName(whole.select("doc_id", "item_id", F.lit(0).alias("start_word"), F.lit(1.0).alias("overlap")).distinct())
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,10 +119,11 @@ def test_benchmark_passages_with_changed_words(spark, max_broadcast):
     items = [prose(rng, 25) for _ in range(4)]
     changed = items[1].split(" ")
     changed[4], changed[12], changed[20] = "X", "Y", "Z"
-    rows = [(0, prose(rng, 60)), (1, prose(rng, 30) + " " + items[0] + "! " + prose(rng, 9)), (2, " ".join(changed).upper()), (3, None), (4, " ".join(items[2].split(" ")[:12]))]
+    rows = [(0, prose(rng, 60)), (1, prose(rng, 30) + " " + items[0] + "! " + prose(rng, 9)), (2, " ".join(changed).upper()), (3, None), (4, " ".join(items[2].split(" ")[:12])),
+            (5, " Two, words!\n"), (6, prose(rng, 20) + " two words")]
     found = decontamination.benchmark_overlaps(
-        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items), (9, None), (None, "short")], "item_id long, text string"), max_broadcast=max_broadcast)
-    assert {(r.doc_id, r.item_id, r.start_word, round(r.overlap, 2)) for r in found.collect()} == {(1, 0, 30, 1.0), (2, 1, 0, 0.88)}
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*enumerate(items), (8, "two Words"), (9, None), (None, "short")], "item_id long, text string"), max_broadcast=max_broadcast)
+    assert {(r.doc_id, r.item_id, r.start_word, round(r.overlap, 2)) for r in found.collect()} == {(1, 0, 30, 1.0), (2, 1, 0, 0.88), (5, 8, 0, 1.0)}
 
 
 @pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
@@ -153,6 +154,16 @@ def test_personal_data_spans(spark):
     assert masked[0] == "mail [EMAIL], or [EMAIL]" and masked[4] is None and masked[9] == rows[9]
 
 
+def test_values_set_after_announcing_words_are_secrets(spark):
+    """Made-up passwords and keys among ordinary numbers."""
+    secrets = ["correct-horse-battery", "Tr/0ub4dor+and-3xyz", "wJalr/K7MDENG+bPx2fiCY-ab", "openSesameNow"]
+    rows = [f"password: {secrets[0]}.", f"PWD={secrets[1]}, then", f'api_key = "{secrets[2]}"', f"'passphrase': '{secrets[3]}'",
+            "the key: patience matters", "monkey: wonderful animals", "password:  ", *[f"In {1900 + i} there were {i} of {3 * i} left" for i in range(60)]]
+    found = personal_data.find_personal_data(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")).collect()
+    spans = {r.doc_id: [rows[r.doc_id][int(s.split(":")[1]) : int(s.split(":")[2])] for s in r.spans.split(",") if s] for r in found}
+    assert spans == {i: secrets[i : i + 1] for i in range(len(rows))}
+
+
 def test_personal_data_matches_python_patterns(spark):
     """Made-up characters that form many matches, in texts of up to some thousand matches."""
     luhn = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(map(int, reversed(d)))) % 10 == 0
