@@ -96,22 +96,27 @@ def benchmark_overlaps(
     items = passages.where(F.size("passage") >= len(MASKS[0])).withColumn("item", F.xxhash64("item_id", "passage"))
     places = items.select("item", "passage", F.posexplode("passage").alias("item_at", "_"))
     places = places.where(F.col("item_at") <= F.size("passage") - len(MASKS[0]))
-    seeds = places.select("item", "item_at", F.explode(_seeds("passage", F.col("item_at"))).alias("seed"))
+    seeds = places.select("item", "item_at", F.size("passage").alias("size"), F.explode(_seeds("passage", F.col("item_at"))).alias("seed"))
 
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    start = (F.col("at") - F.col("item_at")).alias("start_word")
+    start = F.col("at") - F.col("item_at")
+
+    def beside(start: Column) -> Column:
+        """The words that the passage can be laid over; a long text with many hits would not fit in memory once for each."""
+        return F.slice("words", F.greatest(start - MAX_SHIFT, F.lit(0)) + 1, F.col("size") + 2 * MAX_SHIFT).alias("words")
+
     if seeds.count() <= max_broadcast:
         spots = texts.select("doc_id", "words", F.posexplode("words").alias("at", "_"))
         spots = spots.select("doc_id", "words", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
-        hits = spots.join(F.broadcast(seeds), "seed").select("doc_id", "words", "item", start)
+        hits = spots.join(F.broadcast(seeds), "seed").select("doc_id", beside(start), "item", start.alias("start_word"))
     else:  # positions are shuffled without their text, which only documents with a hit get back
         texts = texts.withColumn("text_hash", F.xxhash64("doc_id", "words"))
         spots = texts.select("text_hash", "words", F.posexplode("words").alias("at", "_"))
         spots = spots.select("text_hash", "at", F.explode(_seeds("words", F.col("at"))).alias("seed"))
-        places_hit = spots.join(seeds, "seed").select("text_hash", "item", start).distinct()
-        hits = texts.join(places_hit, "text_hash").select("doc_id", "words", "item", "start_word")
+        places_hit = spots.join(seeds, "seed").select("text_hash", "item", "size", start.alias("start_word")).distinct()
+        hits = texts.join(places_hit, "text_hash").select("doc_id", beside(F.col("start_word")), "item", "start_word")
     hits = hits.join(broadcast_if_small(items), "item")
-    apart = F.filter(F.transform(_in_place(F.col("start_word")), lambda x, k: F.when(~x, k)), lambda k: k.isNotNull())
+    apart = F.filter(F.transform(_in_place(F.least("start_word", F.lit(MAX_SHIFT))), lambda x, k: F.when(~x, k)), lambda k: k.isNotNull())
     # As the element of an array, the gaps are computed once for all that reads them.
     judged = F.transform(F.array(F.concat(F.array(F.lit(-1)), apart)), lambda gaps: F.struct(
         _has_stretch(gaps, F.size("passage"), min_overlap).alias("good"), (1 - (F.size(gaps) - 1) / F.size("passage")).alias("overlap")

@@ -138,6 +138,18 @@ def test_parts_of_benchmark_passages(spark, max_broadcast):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_long_text_with_many_benchmark_passages(spark, max_broadcast):
+    """Every passage hits at over a hundred places, each of which may only hold words of its own."""
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [words(50) for _ in range(100)]
+    text = " ".join(" ".join(words(400) + item) for item in items)
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"), max_broadcast=max_broadcast)
+    assert sorted((r.item_id, r.start_word, r.overlap) for r in found.collect()) == [(i, 450 * i + 400, 1.0) for i in range(100)]
+
+
 def test_personal_data_spans(spark):
     key = "AKIA" + "Q3M7ZX2K9LP4RT8W"  # made up, as are the secrets and addresses below
     rows = ["mail a.b+c@x-y.example.com, or _d@e.f", "10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 4111111111111112", "+1 (555) 010-9999 +12", None, "",
