@@ -6,13 +6,15 @@ tiles a pair's place in the tile is the address of its counter; pairs of the man
 sparse tiles are sorted and counted by runs. Frequent pairs are then numbered by
 frequency themselves, and pairs of overlapping pairs give the phrases of three
 words, and so on. A phrase can only be frequent if all its parts are, so each
-level needs only the frequent phrases of the one before.
+level needs only the frequent phrases of the one before. Where these are too many
+to hold in every task, longer phrases are counted by the numbers of their words,
+and a filter of fixed size leaves out most that have a rare part.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -30,8 +32,11 @@ COVERED = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
 
-#: Most phrases of one level that go to every task to number occurrences; with more, occurrences are joined to them.
+#: Most words or phrases of one level that go to every task to number occurrences. With more words, occurrences are
+#: joined to them; with more phrases, longer ones are counted word by word.
 MAX_BROADCAST = 1_000_000
+#: Bits of the filter that tells which phrases can be frequent.
+FILTER_BITS = 1 << 29
 #: Side of a tile, and how many tiles each way can be crowded enough for counters of their own.
 TILE, TILES = 1024, 8
 #: Pairs that a task counts at a time, and distinct words that it holds.
@@ -94,13 +99,11 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found))
 
 
-def _pair_counts(sequences: DataFrame) -> DataFrame:
-    """``(a, b, n)``: frequent pairs of neighbouring numbers."""
+def _frequent(sequences: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, ...]], names: list[str]) -> DataFrame:
+    """``names`` and ``n``: what ``count`` finds in blocks of numbers, where it is frequent in all."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        ids = np.concatenate([*held, [GAP]])
-        pairs = (ids[:-1] != GAP) & (ids[1:] != GAP)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in count_pairs(ids[:-1][pairs], ids[1:][pairs])], ["a", "b", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in count(np.concatenate([*held, [GAP]]))], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -113,8 +116,74 @@ def _pair_counts(sequences: DataFrame) -> DataFrame:
                     held, size = [], 0
         yield counted(held)
 
-    counts = sequences.select("ids").mapInArrow(run, "a bigint, b bigint, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= MIN_COUNT)
+    counts = sequences.select("ids").mapInArrow(run, ", ".join(f"{c} bigint" for c in [*names, "n"]))
+    return counts.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+
+
+def _pair_counts(sequences: DataFrame) -> DataFrame:
+    """``(a, b, n)``: frequent pairs of neighbouring numbers."""
+
+    def count(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        pairs = (ids[:-1] != GAP) & (ids[1:] != GAP)
+        return count_pairs(ids[:-1][pairs], ids[1:][pairs])
+
+    return _frequent(sequences, count, ["a", "b"])
+
+
+def _mixed(columns: list[np.ndarray]) -> np.ndarray:
+    """A hash of each row of ``columns``."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
+    """``FILTER_BITS`` bits, of which those of all ``phrases`` of ``length`` words are set."""
+    bits = FILTER_BITS
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).flatten().to_numpy().reshape(-1, length)
+            at = _mixed(list(words.T)) % np.uint64(bits)
+            mask = np.uint64(1) << (at % np.uint64(64))
+            yield pa.RecordBatch.from_arrays([pa.array((at // np.uint64(64)).astype(np.int64)), pa.array(mask.view(np.int64))], ["slot", "mask"])
+
+    slots = phrases.select("words").mapInArrow(places, "slot bigint, mask bigint").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
+    found = np.zeros(bits // 64, np.uint64)
+    found[slots["slot"].to_numpy(np.int64)] = slots["mask"].to_numpy(np.int64).view(np.uint64)
+    return found
+
+
+def _counts_by_words(sequences: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """``(a, b, n)`` as from :func:`_pair_counts`, for phrases of ``length`` words, from sequences of single words.
+
+    Only distinct phrases are joined with the shorter ``phrases``, never their occurrences.
+    """
+    shared = sequences.sparkSession.sparkContext.broadcast(_phrase_filter(phrases, length - 1))
+
+    def count(ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        ids = np.concatenate([ids, np.full(length, GAP)])
+        at = lambda k, size: [ids[i : len(ids) - k + 1 + i] for i in range(size)]
+        parts = _mixed(at(length - 1, length - 1)) % np.uint64(len(shared.value) * 64)
+        known = shared.value[parts // np.uint64(64)] >> (parts % np.uint64(64)) & np.uint64(1) == 1
+        columns = at(length, length)
+        kept = np.flatnonzero(known[:-1] & known[1:] & np.all([c != GAP for c in columns], axis=0))
+        columns = [c[kept] for c in columns]
+        # Phrases of equal hash may split each other's runs; the parts are added up later.
+        order = np.argsort(_mixed(columns))
+        columns = [c[order] for c in columns]
+        new = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        first = np.flatnonzero(np.concatenate([[True], new])[: len(order)])
+        return *[c[first] for c in columns], np.diff(np.append(first, len(order)))
+
+    names = [f"w{i}" for i in range(length)]
+    counts = _frequent(sequences, count, names)
+    for part, inside in (("a", names[:-1]), ("b", names[1:])):
+        known = phrases.select(F.col("id").alias(part), *[F.get("words", F.lit(i)).alias(c) for i, c in enumerate(inside)])
+        counts = counts.join(known, inside)
+    return counts.select("a", "b", "n")
 
 
 def _sequences(lists: list[np.ndarray], rows: pa.Array) -> pa.RecordBatch:
@@ -167,12 +236,8 @@ def _word_sequences(texts: DataFrame, words: DataFrame, max_broadcast: int) -> D
     return texts.mapInArrow(run, "row bigint, ids array<bigint>")
 
 
-def _next_sequences(sequences: DataFrame, phrases: DataFrame, max_broadcast: int) -> DataFrame:
+def _next_sequences(sequences: DataFrame, phrases: DataFrame) -> DataFrame:
     """``sequences`` with the numbers of longer phrases, each where the first of its two parts stood."""
-    if phrases.count() > max_broadcast:
-        pairs = sequences.select("row", F.posexplode(F.arrays_zip(F.col("ids").alias("a"), F.slice("ids", F.lit(2), F.size("ids")).alias("b"))).alias("at", "x"))
-        return _joined(pairs.select("row", "at", "x.a", "x.b").where(f"a != {GAP} AND b != {GAP}"), phrases, ["a", "b"])
-
     table = phrases.select("a", "b", "id").orderBy("a", "b").toPandas()
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy(np.int64) for c in table))
 
@@ -211,11 +276,12 @@ def _longer(counts: DataFrame, phrases: DataFrame) -> DataFrame:
     ``heads`` lists how often the phrase's first word occurs, its first two, and so
     on to the whole; ``tails`` does so from the end.
     """
-    first = phrases.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("start"), "heads")
-    second = phrases.select(F.col("id").alias("b"), "last", "tails")
+    first = phrases.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("start"), "heads", F.col("words").alias("before"))
+    second = phrases.select(F.col("id").alias("b"), "last", "tails", "words")
     return counts.join(first, "a").join(second, "b").select(
         "a", "b", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "n",
         F.concat("heads", F.array("n")).alias("heads"), F.concat("tails", F.array("n")).alias("tails"),
+        F.concat(F.slice("before", 1, 1), "words").alias("words"),
     )
 
 
@@ -247,13 +313,15 @@ def collocations(docs: DataFrame, longest: int = LONGEST, top: int = TOP, max_br
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.where(F.col("n") >= MIN_COUNT)
     level = _ranked(frequent.select("lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n", F.array("n").alias("heads"), F.array("n").alias("tails")))
-    sequences = materialize(_word_sequences(texts, level, max_broadcast), "word-sequences")
-    levels = []
+    level = level.withColumn("words", F.array("id"))
+    sequences = single = materialize(_word_sequences(texts, level, max_broadcast), "word-sequences")
+    levels, many = [], False
     for length in range(2, longest + 1):
-        level = _ranked(_longer(_pair_counts(sequences), level))
+        level = _ranked(_longer(_counts_by_words(single, level, length) if many else _pair_counts(sequences), level))
         levels.append(level)
-        if length < longest:
-            sequences = materialize(_next_sequences(sequences, level, max_broadcast), "phrase-sequences")
+        many = many or level.count() > max_broadcast
+        if length < longest and not many:
+            sequences = materialize(_next_sequences(sequences, level), "phrase-sequences")
     found = _scored(levels[-1], None, COVERED)
     for phrases, longer in zip(levels, levels[1:]):
         found = found.union(_scored(phrases, longer, COVERED))

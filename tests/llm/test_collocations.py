@@ -57,3 +57,17 @@ def test_pairs_of_crowded_and_sparse_tiles():
     b = np.concatenate([rng.zipf(1.3, 300_000) % 20_000, rng.integers(0, 2**40, 1000), [2**40, 2**40]])
     found = list(zip(*[x.tolist() for x in collocations.count_pairs(a, b)]))
     assert len(found) == len({x[:2] for x in found}) and {x[:2]: x[2] for x in found} == Counter(zip(a.tolist(), b.tolist()))
+
+
+@pytest.mark.parametrize("bits", [128, 1 << 20])
+def test_long_phrases_are_counted_without_numbering_short_ones(spark, monkeypatch, bits):
+    """Also where the filter is so full that it lets most phrases through."""
+    monkeypatch.setattr(collocations, "FILTER_BITS", bits)
+    rng = random.Random(3)
+    texts = [[rng.choice([0, 1, 2, 3, 4, 5, 2**31 - 1, collocations.GAP]) for _ in range(50)] for _ in range(300)]
+    count = lambda k: Counter(p for t in texts for p in zip(*[t[i:] for i in range(k)]) if collocations.GAP not in p)
+    pairs = {p: i for i, p in enumerate(sorted(p for p, n in count(2).items() if n >= 200))}
+    sequences = spark.createDataFrame([(i, [collocations.GAP, *t]) for i, t in enumerate(texts)], "row long, ids array<long>")
+    phrases = spark.createDataFrame([(i, list(p)) for p, i in pairs.items()], "id long, words array<long>")
+    found = {(r.a, r.b): r.n for r in collocations._counts_by_words(sequences, phrases, 3).collect()}
+    assert found and found == {(pairs[p[:2]], pairs[p[1:]]): n for p, n in count(3).items() if n >= 30 and p[:2] in pairs and p[1:] in pairs}
