@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.operators.keys import broadcast_if_small, running_offsets
+from railspark.operators.keys import broadcast_if_small, partitions_for, running_offsets
 from railspark.session import materialize
 
 
@@ -45,16 +45,18 @@ def station_peak_load(route_data: DataFrame) -> DataFrame:
 
     A stop holds its track from arrival up to, not including, departure. All
     that arrive also leave, so a station's changes add up to zero, and one
-    running total over all stations in turn gives each station's own.
+    running total over all stations in turn gives each station's own. Tasks
+    become more with the table, not larger.
     """
-    stops = route_data.where(F.col("departure_time") > F.col("arrival_time")).distinct()
+    parts = partitions_for(route_data.sparkSession, 2 * route_data.count())
+    stops = route_data.where(F.col("departure_time") > F.col("arrival_time")).repartition(parts, "route_id", "stop_number").distinct()
     moves = F.array(
         F.struct(F.col("arrival_time").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("departure_time").alias("at"), F.lit(-1).alias("change")),
     )
-    moves = stops.select("station_id", F.explode(moves).alias("m")).groupBy("station_id", F.col("m.at").alias("at"))
-    moves = moves.agg(F.sum("m.change").alias("change"))
-    loads = running_offsets(moves, ["station_id", "at"], -1, F.col("change"), "before")
+    moves = stops.select("station_id", F.explode(moves).alias("m")).select("station_id", "m.*").repartition(parts, "station_id", "at")
+    moves = moves.groupBy("station_id", "at").agg(F.sum("change").alias("change"))
+    loads = running_offsets(moves, ["station_id", "at"], -1, F.col("change"), "before", parts)
     peak = F.min(F.struct((-F.col("before") - F.col("change")).alias("empty"), "at")).alias("peak")
     return loads.groupBy("station_id").agg(peak).select(
         "station_id", (-F.col("peak.empty")).alias("peak_trains"), F.col("peak.at").alias("peak_from")

@@ -1,11 +1,15 @@
 """Results that do not depend on partitioning, and plans that stay distributed."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from railspark import jobs
+from railspark.model import schema_of
+from railspark.operators import keys
+from railspark.plans import timetable
 from tests.conftest import data_dir, norm_rows
 
 JOBS = [
@@ -59,3 +63,14 @@ def test_plans_hold_no_python_and_no_single_partition_step(spark, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "SinglePartition" not in plan
     assert "Scan parquet" in plan
+
+
+def test_station_loads_are_summed_in_more_tasks_as_stops_grow(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 10)
+    used = []
+    monkeypatch.setattr(timetable, "running_offsets", lambda *args: used.append(keys.running_offsets(*args)) or used[0])
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    stops = spark.createDataFrame([(i, 1, i % 3, at(i % 9), at(i % 9 + 2)) for i in range(90)], schema_of("route_data"))
+    found = {tuple(r) for r in timetable.station_peak_load(stops).collect()}
+    assert found == {(k, 10, at(k)) for k in range(3)}
+    assert used[0].rdd.getNumPartitions() == 18
