@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.operators.keys import broadcast_if_small
+from railspark.operators.keys import broadcast_if_small, partitions_for
 from railspark.session import materialize, reuse
 
 #: Places of a route's first and last call in the order of its stop numbers, which are 32-bit.
@@ -15,7 +15,12 @@ START, END = -(2**40), 2**40
 
 
 def route_calls(routes: DataFrame, route_data: DataFrame) -> DataFrame:
-    """``(route_id, place, station_id, arrival_time, departure_time)`` for every call of every stored route."""
+    """``(route_id, place, station_id, arrival_time, departure_time)`` for every call of every stored route.
+
+    The calls are dealt by route, over more tasks the more there are.
+    """
+    parts = partitions_for(routes.sparkSession, 2 * routes.count() + route_data.count())
+    routes, route_data = (t.repartition(parts, "route_id") for t in (routes, route_data))
     no_time = F.lit(None).cast("timestamp_ntz")
     ends = F.array(
         F.struct(F.lit(START).alias("place"), F.col("departure_station_id").alias("station_id"), no_time.alias("arrival_time"), "departure_time"),
@@ -24,7 +29,7 @@ def route_calls(routes: DataFrame, route_data: DataFrame) -> DataFrame:
     stops = route_data.join(routes.select("route_id").distinct(), "route_id", "left_semi").select(
         "route_id", F.col("stop_number").cast("bigint").alias("place"), "station_id", "arrival_time", "departure_time"
     )
-    return routes.select("route_id", F.explode(ends).alias("c")).select("route_id", "c.*").unionByName(stops).distinct()
+    return routes.select("route_id", F.explode(ends).alias("c")).select("route_id", "c.*").unionByName(stops).repartition(parts, "route_id").distinct()
 
 
 def earliest_arrivals(routes: DataFrame, route_data: DataFrame, start_station: int, start_time: dt.datetime) -> DataFrame:
@@ -35,7 +40,7 @@ def earliest_arrivals(routes: DataFrame, route_data: DataFrame, start_station: i
     that arrives no earlier than that departure. The calls stay dealt by route
     between the rounds, so only the best arrival per station is shuffled.
     """
-    calls = reuse(route_calls(routes, route_data).repartition("route_id"))
+    calls = reuse(route_calls(routes, route_data))
     start = calls.sparkSession.range(1).select(
         F.lit(start_station).cast("bigint").alias("station_id"), F.lit(start_time.isoformat(" ")).cast("timestamp_ntz").alias("arrives_at")
     )

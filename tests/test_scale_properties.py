@@ -9,7 +9,7 @@ import pytest
 from railspark import jobs
 from railspark.model import schema_of
 from railspark.operators import keys
-from railspark.plans import timetable
+from railspark.plans import journeys, timetable
 from tests.conftest import data_dir, norm_rows
 
 JOBS = [
@@ -74,3 +74,12 @@ def test_station_loads_are_summed_in_more_tasks_as_stops_grow(spark, monkeypatch
     found = {tuple(r) for r in timetable.station_peak_load(stops).collect()}
     assert found == {(k, 10, at(k)) for k in range(3)}
     assert used[0].rdd.getNumPartitions() == 18
+
+
+def test_calls_are_dealt_over_more_tasks_as_routes_grow(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 10)
+    at = lambda hour: dt.datetime(2026, 1, 1, hour)
+    routes = spark.createDataFrame([(i, 1, 1, 1, 2, at(1), at(5), None) for i in range(90)], schema_of("routes"))
+    stops = spark.createDataFrame([(i, 1, 3, at(2), at(3)) for i in range(90)], schema_of("route_data"))
+    calls = journeys.route_calls(routes, stops)
+    assert calls.count() == 270 and calls.rdd.getNumPartitions() == 27
