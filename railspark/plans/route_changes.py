@@ -309,7 +309,7 @@ def apply_edits(
         F.col("route_id").alias("key"), F.col("edit_id").alias("seq"), F.col("action").alias("event"),
         F.lit(None).cast("long").alias("copies"), *VALUE_FIELDS, *_OK,
     )
-    touched = ins_events.select("key").unionByName(ud_events.select("key")).distinct()
+    touched = broadcast_if_small(ins_events.select("key").unionByName(ud_events.select("key")).distinct())
 
     stored = (
         routes.join(touched, routes["route_id"] == touched["key"], "left_semi")
@@ -356,18 +356,14 @@ def apply_edits(
     # route that still exists takes the route's final values (a join, so any
     # number of copies stays spread over tasks); inserted routes come from the fold.
     final = folded.where(F.col("kind") == "route")
-    touched_ids = final.select(F.col("route_id").alias("_k"))
-    kept_routes = routes.join(touched_ids, routes["route_id"] == touched_ids["_k"], "left_anti")
-    alive = final.where(F.col("exists") & ~F.col("inserted")).select(
-        F.col("route_id").alias("_k"), *[F.col(f).alias(f"_v_{f}") for f in VALUE_FIELDS]
-    )
-    alive = broadcast_if_small(alive)
-    restated = routes.select("route_id").join(alive, F.col("route_id") == alive["_k"]).select(
-        "route_id", *[F.col(f"_v_{f}").alias(f) for f in VALUE_FIELDS]
+    states = broadcast_if_small(
+        final.select(F.col("route_id").alias("_k"), (F.col("exists") & ~F.col("inserted")).alias("_alive"), *[F.col(f).alias(f"_v_{f}") for f in VALUE_FIELDS])
     )
+    kept = routes.join(states, F.col("route_id") == F.col("_k"), "left").where(F.coalesce("_alive", F.lit(True)))
+    kept = kept.select("route_id", *[F.when(F.col("_k").isNull(), F.col(f)).otherwise(F.col(f"_v_{f}")).alias(f) for f in VALUE_FIELDS])
     created = final.where(F.col("exists") & F.col("inserted")).select(*ROUTES.columns)
-    new_routes = kept_routes.unionByName(restated).unionByName(created)
-    deleted = final.where("deleted").select("route_id")
+    new_routes = kept.unionByName(created)
+    deleted = broadcast_if_small(final.where("deleted").select("route_id"))
     new_stops = route_data.join(deleted, "route_id", "left_anti")
     new_mark = inserted.agg(F.max("route_id")).first()[0]
     return outcomes, new_routes, new_stops, max(mark, int(new_mark) if new_mark is not None else mark)

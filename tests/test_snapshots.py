@@ -71,6 +71,18 @@ def test_quarters_build_on_each_other(spark, tmp_path):
     assert [seen[m, "stations"] for m in (1, 4, 7)] == [(4, 4), (4, 4), (5, 5)] and seen[7, "trains"] == (5, 5)
 
 
+def test_a_quarter_writes_routes_and_stops_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "new_output_dir", lambda _, job: f"{tmp_path}/{job}")
+    changes = {
+        "route_edits": [edit(1, "insert", 2), edit(2, "delete", 5, "4")],
+        "delete_requests": [(1, "routes", "1", "", day(2)), (2, "routes", "2", "", day(5)), (3, "routes", "4", "", day(5))],
+    }
+    found = jobs.apply_changes_by_quarter(spark, store(spark, tmp_path / "in", NETWORK | changes)).where("table_name = 'routes'").collect()
+    assert {(r.quarter.month, r.row_count, r.key_mark) for r in found} == {(1, 3, 4), (4, 1, 4)}
+    for name in ("routes", "route_data"):
+        assert len(list((tmp_path / "quarters").rglob(f"{name}.parquet"))) == 2
+
+
 @pytest.mark.parametrize("few", [0, 100])
 def test_every_part_file_is_checked(spark, tmp_path, monkeypatch, few):
     monkeypatch.setattr(tables, "FEW_FILES", few)
